@@ -59,3 +59,15 @@ def rating_is_valid(c: str | Column = "averageRating") -> Column:
     """A change-feed rating is usable when present and within 1.0..10.0."""
     v = col_of(c)
     return v.isNotNull() & v.between(1.0, 10.0)
+
+
+def decimal_mean(c: str | Column, scale: int = 4) -> Column:
+    """Mean of the non-NULL values, summed as exact decimals and divided once.
+
+    A floating-point sum depends on the order rows arrive in, which changes with the
+    partitioning; an exact sum makes the mean repeatable. Values are taken at
+    ``scale`` decimal places (ratings have one, counts and years none).
+    """
+    v = col_of(c)
+    total = F.sum(v.cast(f"decimal(38,{int(scale)})"))
+    return F.try_divide(total.cast("double"), F.count(v))

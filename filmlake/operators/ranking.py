@@ -51,3 +51,28 @@ def top_k_overall(df: DataFrame, score: str, k: int, rank_col: str = "rank") ->
     return (cut.join(F.broadcast(ranks), F.col(score).eqNullSafe(F.col("_score")), "inner")
                .drop("_score")
                .where(F.col(rank_col) <= F.lit(k)))
+
+
+def rank_by_counting(df: DataFrame, by: Sequence[str], score: str, rank_col: str = "rank") -> DataFrame:
+    """Competition rank of ``score`` descending within ``by``, for every row, without
+    sorting a whole group in one task.
+
+    Rows are first counted per (group, score) with a map-side combine; the running
+    count over those distinct scores gives each score's rank (1 + rows strictly
+    higher; NULL last at 1 + the group's non-NULL rows). The small (group, score,
+    rank) table is joined back, which adaptive execution broadcasts when it is small
+    and splits when one (group, score) pair is hot. A group holding a third of all
+    rows therefore never lands whole on one task, as it would under a plain window.
+    """
+    counts = df.groupBy(*by, score).agg(F.count(F.lit(1)).alias("_n"))
+    w = (Window.partitionBy(*by).orderBy(F.col(score).desc_nulls_last())
+         .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = counts.select(
+        *[F.col(b).alias(f"_by_{i}") for i, b in enumerate(by)],
+        F.col(score).alias("_score"),
+        (F.lit(1) + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("int").alias(rank_col))
+    cond = F.col(score).eqNullSafe(F.col("_score"))
+    for i, b in enumerate(by):
+        cond = cond & F.col(b).eqNullSafe(F.col(f"_by_{i}"))
+    out = df.join(ranks, cond, "inner")
+    return out.drop("_score", *[f"_by_{i}" for i in range(len(by))])

@@ -38,18 +38,32 @@ def tmp_out():
     return tempfile.mkdtemp(prefix="filmlake-out-")
 
 
-def _norm(v, digits=9):
+def _key(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+        return "nan" if math.isnan(v) else round(v, 6)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_key(x) for x in v)
     return v
 
 
+def _sorted(rows):
+    return sorted((tuple(r) for r in rows), key=lambda r: repr(tuple(_key(x) for x in r)))
+
+
+def _close(a, b, rel=1e-9):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return _sorted(df.collect())
 
 
 def duck_rows(sql: str, base: str, tables=None):
@@ -60,11 +74,12 @@ def duck_rows(sql: str, base: str, tables=None):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet')")
     out = con.execute(sql).fetchall()
     con.close()
-    return sorted((tuple(_norm(x) for x in r) for r in out), key=repr)
+    return _sorted(out)
 
 
-def assert_same_rows(df, sql, base, digits=9):
+def assert_same_rows(df, sql, base):
     got = rows_of(df)
     want = duck_rows(sql, base)
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not bad, bad[:5]
