@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -46,8 +47,15 @@ def _key(v):
     return v
 
 
+def _plain(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _sorted(rows):
-    return sorted((tuple(r) for r in rows), key=lambda r: repr(tuple(_key(x) for x in r)))
+    rows = [tuple(_plain(x) for x in r) for r in rows]
+    return sorted(rows, key=lambda r: repr(tuple(_key(x) for x in r)))
 
 
 def _close(a, b, rel=1e-9):
