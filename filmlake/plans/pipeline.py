@@ -156,3 +156,17 @@ def summary_of(df: DataFrame) -> DataFrame:
     """Rows of a refresh result in table order."""
     order = F.array_position(F.array(*[F.lit(t) for t in ALL_TABLES]), F.col("table"))
     return df.orderBy(order)
+
+
+def resume_refresh(spark: SparkSession, feeds: Feeds, dest: str, max_year: int | None = None,
+                   k: int = 5, limit: int = 20, gate: str = "enforce",
+                   rule: str = "strict") -> DataFrame:
+    """Rerun a refresh into a destination where an earlier run stopped part-way.
+
+    Nothing needs repairing first: an unfinished snapshot has no completion mark, so
+    latest-version reads never return it, and new snapshots are numbered above it.
+    Every table is rewritten from the same inputs, which leaves each one's latest
+    committed version equal to a clean run; running it again changes contents of no
+    table, only version numbers.
+    """
+    return refresh_all(spark, feeds, dest, max_year=max_year, k=k, limit=limit, gate=gate, rule=rule)

@@ -92,3 +92,12 @@ def inferred_types(df: DataFrame) -> DataFrame:
 def good_rows(df: DataFrame, corrupt_column: str) -> DataFrame:
     """Rows of a permissive read that parsed cleanly, without the corrupt column."""
     return df.where(F.col(corrupt_column).isNull()).drop(corrupt_column)
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON lines with types inferred from the data (whole numbers as BIGINT).
+
+    Columns are the union of keys, in the alphabetical order inference gives them;
+    a key missing from an object reads as NULL.
+    """
+    return spark.read.json(path)
