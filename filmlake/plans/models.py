@@ -10,13 +10,15 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.columns import trim_blank
 
 GENRE_DIMS = 64
+# Width of the hashed token space of the rating model (types, genres, buckets).
+TOKEN_DIMS = 1024
 
 
 def rating_labels(title_basics: DataFrame, title_ratings: DataFrame) -> DataFrame:
@@ -32,8 +34,13 @@ def title_features(title_basics: DataFrame) -> DataFrame:
     """Numeric and hashed categorical features from the title columns alone."""
     year = F.col("startYear").cast("double")
     runtime = F.col("runtimeMinutes").cast("double")
+    runtime_bucket = F.when(runtime.isNull(), F.lit("none")).otherwise(
+        F.least(F.floor(runtime / 30), F.lit(8)).cast("string"))
     tokens = F.concat(
-        F.array(F.concat(F.lit("type="), F.coalesce(trim_blank("titleType"), F.lit("?")))),
+        F.array(F.concat(F.lit("type="), F.coalesce(trim_blank("titleType"), F.lit("?"))),
+                F.concat(F.lit("runtime="), runtime_bucket),
+                F.concat(F.lit("decade="), F.coalesce((F.floor(year / 10) * 10).cast("string"), F.lit("?"))),
+                F.concat(F.lit("adult="), F.coalesce(F.col("isAdult").cast("string"), F.lit("?")))),
         F.transform(F.coalesce(F.split(F.lower(trim_blank("genres")), ",", -1), F.array()),
                     lambda g: F.concat(F.lit("genre="), g)))
     return title_basics.select(
@@ -46,14 +53,20 @@ def title_features(title_basics: DataFrame) -> DataFrame:
         tokens.alias("f_tokens"))
 
 
-def rating_model_pipeline(seed: int = 7) -> Pipeline:
-    hashed = HashingTF(inputCol="f_tokens", outputCol="f_hashed", numFeatures=GENRE_DIMS, binary=True)
+def rating_model_pipeline(reg: float = 0.1) -> Pipeline:
+    """Ridge regression on hashed indicator tokens plus the raw numbers.
+
+    Indicators (type, runtime bucket, decade, adult flag, each genre) let a linear
+    model follow effects that are not straight lines, such as runtime; the ridge
+    penalty keeps rare tokens from being fitted to noise. Training is deterministic.
+    """
+    hashed = HashingTF(inputCol="f_tokens", outputCol="f_hashed", numFeatures=TOKEN_DIMS, binary=True)
     assemble = VectorAssembler(
         inputCols=["f_year", "f_year_missing", "f_runtime", "f_runtime_missing", "f_adult", "f_hashed"],
         outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="raw_prediction",
-                       maxIter=60, maxDepth=5, stepSize=0.1, subsamplingRate=0.8, seed=seed)
-    return Pipeline(stages=[hashed, assemble, gbt])
+    ridge = LinearRegression(featuresCol="features", labelCol="label", predictionCol="raw_prediction",
+                             regParam=reg, elasticNetParam=0.0, standardization=True)
+    return Pipeline(stages=[hashed, assemble, ridge])
 
 
 def is_held_out(tconst: str = "tconst"):
@@ -61,12 +74,12 @@ def is_held_out(tconst: str = "tconst"):
     return F.col(tconst).endswith("0")
 
 
-def predict_ratings(title_basics: DataFrame, title_ratings: DataFrame, seed: int = 7) -> DataFrame:
+def predict_ratings(title_basics: DataFrame, title_ratings: DataFrame, reg: float = 0.1) -> DataFrame:
     """Fit on training titles only and score the held-out ones: (tconst, actual, predicted)."""
     data = title_features(title_basics).join(rating_labels(title_basics, title_ratings), "tconst")
     train = data.where(~is_held_out())
     test = data.where(is_held_out())
-    model = rating_model_pipeline(seed).fit(train)
+    model = rating_model_pipeline(reg).fit(train)
     scored = model.transform(test)
     return scored.select("tconst", F.col("label").alias("actual"),
                          F.least(F.greatest(F.col("raw_prediction"), F.lit(1.0)), F.lit(10.0))

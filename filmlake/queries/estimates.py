@@ -37,12 +37,12 @@ def stratified_title_sample(spark: SparkSession, base: str, fraction: float = 0.
     return keyed_sample(read_landed(spark, base, "title_basics"), "tconst", fraction, seed)
 
 
-def predict_title_rating(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
+def predict_title_rating(spark: SparkSession, base: str, reg: float = 0.1) -> DataFrame:
     """Held-out predictions; the error report is committed beside them."""
     tb = read_landed(spark, base, "title_basics")
     tr = read_landed(spark, base, "title_ratings")
     out = fs.fresh_dir(spark, "rating-model")
-    models.predict_ratings(tb, tr, seed).write.parquet(fs.join(out, "predictions"))
+    models.predict_ratings(tb, tr, reg).write.parquet(fs.join(out, "predictions"))
     preds = spark.read.parquet(fs.join(out, "predictions"))
     models.held_out_error(tb, tr, preds).write.json(fs.join(out, "error"))
     return preds

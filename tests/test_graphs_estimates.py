@@ -173,15 +173,18 @@ def test_stratified_sample_bounds_and_repeatable(spark):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
-def test_rating_model_beats_constant(spark):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rating_model_beats_constant(spark, scale):
     from filmlake.plans import models
     from filmlake.sources.feeds import read_landed
-    base = sf_dir("sf0.1")
+    base = sf_dir(scale)
     tb, tr = read_landed(spark, base, "title_basics"), read_landed(spark, base, "title_ratings")
     preds = models.predict_ratings(tb, tr).cache()
     rep = models.held_out_error(tb, tr, preds).first()
     assert preds.where("predicted IS NULL OR predicted < 1 OR predicted > 10").count() == 0
     assert rep.rmse <= 0.98 * rep.baseline_rmse, rep
+    again = models.predict_ratings(tb, tr)
+    assert sorted(preds.collect()) == sorted(again.collect())
 
 
 def test_approx_distinct_within_five_percent(spark):
