@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions.columns import decade, decimal_mean, trim_blank
-from filmlake.functions.text import titles_really_differ
+from filmlake.functions.text import normalise_title, titles_really_differ
 from filmlake.operators.lists import explode_list
 from filmlake.operators.python_filter import filter_python
 from filmlake.operators.ranking import rank_by_counting, rank_within
@@ -232,3 +232,20 @@ SELECT a.genres AS genre_a, b.genres AS genre_b, count(*) AS titles
 FROM p a JOIN p b ON a.titleId = b.titleId AND a.genres < b.genres
 GROUP BY 1, 2
 """
+
+
+def duplicate_title_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Titles sharing a normalised title, type and start year with at least one other.
+
+    Group sizes come from a map-side-combined count joined back on the group key, so
+    a large group is never gathered into one task.
+    """
+    tb = read_landed(spark, base, "title_basics").where(
+        F.col("primaryTitle").isNotNull() & F.col("startYear").isNotNull())
+    keyed = tb.select("tconst", normalise_title("primaryTitle").alias("match_key"),
+                      "titleType", "startYear")
+    keyed = keyed.persist()
+    sizes = (keyed.groupBy("match_key", "titleType", "startYear")
+             .agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2))
+    out = keyed.join(sizes, ["match_key", "titleType", "startYear"], "inner")
+    return out.select("tconst", "match_key", "titleType", "startYear", "group_size")
