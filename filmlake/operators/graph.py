@@ -95,28 +95,34 @@ def pagerank(links: DataFrame, node: str = "nconst", via: str = "tconst", dampin
 
     s(v) = (1 - d)/N + d * (sum over neighbours u of s(u)/deg(u) + dangling/N), where
     dangling is the score of nodes with no link. Iterates until the L1 change is
-    below ``tol``. Returns (node, score); scores are positive and sum to 1.
+    below ``tol``. Each round is one job (scatter scores along links, gather per
+    node, checkpoint) plus one small aggregate over the checkpoint for the change and
+    the next dangling mass. Returns (node, score); scores are positive and sum to 1.
     """
     nodes = _checkpoint(links.select(F.col(node).alias("n")).distinct())
     n_nodes = nodes.count()
     edges = co_links(links, node, via)
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    out_w = _checkpoint(edges.join(deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
+    # Links are laid out by source once; every round then shuffles only the scores.
+    out_w = _checkpoint(edges.join(deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w"))
+                        .repartition("src"))
     has_links = deg.select(F.col("src").alias("n"), F.lit(True).alias("linked"))
     ranks = _checkpoint(nodes.join(has_links, "n", "left")
                         .select("n", F.coalesce("linked", F.lit(False)).alias("linked"),
                                 F.lit(1.0 / n_nodes).alias("s")))
     base = (1.0 - damping) / n_nodes
+    dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("linked"), F.col("s"))), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("linked")).agg(F.coalesce(F.sum("s"), F.lit(0.0))).first()[0]
         contrib = (out_w.join(ranks.select(F.col("n").alias("src"), "s"), "src")
                    .groupBy("dst").agg(F.sum(F.col("s") * F.col("w")).alias("c")))
-        new = (ranks.join(contrib, ranks["n"] == contrib["dst"], "left")
-               .select("n", "linked", "s",
-                       (F.lit(base) + damping * (F.coalesce("c", F.lit(0.0)) + dangling / n_nodes))
-                       .alias("s_new")))
-        new = _checkpoint(new)
-        delta = new.agg(F.sum(F.abs(F.col("s_new") - F.col("s")))).first()[0]
+        new = _checkpoint(
+            ranks.join(contrib, ranks["n"] == contrib["dst"], "left")
+            .select("n", "linked", "s",
+                    (F.lit(base) + damping * (F.coalesce("c", F.lit(0.0)) + dangling / n_nodes))
+                    .alias("s_new")))
+        delta, dangling = new.agg(
+            F.sum(F.abs(F.col("s_new") - F.col("s"))),
+            F.coalesce(F.sum(F.when(~F.col("linked"), F.col("s_new"))), F.lit(0.0))).first()
         ranks = new.select("n", "linked", F.col("s_new").alias("s"))
         if delta < tol:
             break
