@@ -53,7 +53,8 @@ def top_k_overall(df: DataFrame, score: str, k: int, rank_col: str = "rank") ->
                .where(F.col(rank_col) <= F.lit(k)))
 
 
-def rank_by_counting(df: DataFrame, by: Sequence[str], score: str, rank_col: str = "rank") -> DataFrame:
+def rank_by_counting(df: DataFrame, by: Sequence[str], score: str, rank_col: str = "rank",
+                     descending: bool = True) -> DataFrame:
     """Competition rank of ``score`` descending within ``by``, for every row, without
     sorting a whole group in one task.
 
@@ -65,8 +66,8 @@ def rank_by_counting(df: DataFrame, by: Sequence[str], score: str, rank_col: str
     rows therefore never lands whole on one task, as it would under a plain window.
     """
     counts = df.groupBy(*by, score).agg(F.count(F.lit(1)).alias("_n"))
-    w = (Window.partitionBy(*by).orderBy(F.col(score).desc_nulls_last())
-         .rowsBetween(Window.unboundedPreceding, -1))
+    order = F.col(score).desc_nulls_last() if descending else F.col(score).asc_nulls_last()
+    w = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(
         *[F.col(b).alias(f"_by_{i}") for i, b in enumerate(by)],
         F.col(score).alias("_score"),

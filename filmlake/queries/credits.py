@@ -247,3 +247,57 @@ UNION ALL
 SELECT tconst, ordering, nconst, 'title' FROM c
 WHERE tconst NOT IN (SELECT tconst FROM title_basics)
 """
+
+
+def crew_missing_people(spark: SparkSession, base: str) -> DataFrame:
+    """Director and writer ids in the crew feed that name no person in the people feed."""
+    crew = read_landed(spark, base, "title_crew")
+    roles = (explode_list(crew, "tconst", "directors", out_col="person").withColumn("role", F.lit("director"))
+             .unionByName(explode_list(crew, "tconst", "writers", out_col="person")
+                          .withColumn("role", F.lit("writer"))))
+    people = read_landed(spark, base, "name_basics").select(F.col("nconst").alias("_n"))
+    return (roles.where(F.col("person") != "").distinct()
+            .join(people, F.col("person") == F.col("_n"), "left_anti")
+            .select("tconst", "role", "person"))
+
+
+def season_rating_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per series and season (NULL season a group): episodes, rated episodes, mean and
+    vote-weighted episode rating."""
+    ep = read_landed(spark, base, "title_episode").select("tconst", "parentTconst", "seasonNumber")
+    r = cat.ratings(read_landed(spark, base, "title_ratings"))
+    j = ep.join(r, ep["tconst"] == r["titleId"], "left")
+    both = F.col("averageRating").isNotNull() & F.col("numVotes").isNotNull()
+    w_votes = F.sum(F.when(both, F.col("numVotes")))
+    w_sum = F.sum(F.when(both, F.col("averageRating").cast("decimal(38,4)") * F.col("numVotes")))
+    return j.groupBy("parentTconst", "seasonNumber").agg(
+        F.count_distinct("tconst").alias("episodes"),
+        F.count_distinct("titleId").alias("rated_episodes"),
+        decimal_mean("averageRating").alias("mean_rating"),
+        F.try_divide(w_sum.cast("double"), F.when(w_votes != 0, w_votes)).alias("weighted_rating"))
+
+
+CREW_MISSING_PEOPLE_SQL = """
+WITH r AS (
+  SELECT DISTINCT tconst, 'director' AS role, unnest(string_split(directors, ',')) AS person
+  FROM title_crew WHERE nullif(trim(directors, ' ' || chr(9)), '') IS NOT NULL
+  UNION
+  SELECT DISTINCT tconst, 'writer', unnest(string_split(writers, ','))
+  FROM title_crew WHERE nullif(trim(writers, ' ' || chr(9)), '') IS NOT NULL)
+SELECT DISTINCT tconst, role, person FROM r
+WHERE person <> '' AND person NOT IN (SELECT nconst FROM name_basics)
+"""
+
+SEASON_RATING_SUMMARY_SQL = f"""
+WITH r AS ({LOAD_RATINGS_SQL})
+SELECT e.parentTconst, e.seasonNumber, count(DISTINCT e.tconst) AS episodes,
+       count(DISTINCT r.titleId) AS rated_episodes,
+       CAST(sum(CAST(r.averageRating AS DECIMAL(38,4))) AS DOUBLE) / nullif(count(r.averageRating), 0)
+         AS mean_rating,
+       CAST(sum(CASE WHEN r.averageRating IS NOT NULL AND r.numVotes IS NOT NULL
+                     THEN CAST(r.averageRating AS DECIMAL(38,4)) * r.numVotes END) AS DOUBLE)
+         / nullif(sum(CASE WHEN r.averageRating IS NOT NULL AND r.numVotes IS NOT NULL
+                           THEN r.numVotes END), 0) AS weighted_rating
+FROM title_episode e LEFT JOIN r ON e.tconst = r.titleId
+GROUP BY e.parentTconst, e.seasonNumber
+"""

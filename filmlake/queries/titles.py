@@ -249,3 +249,32 @@ def duplicate_title_candidates(spark: SparkSession, base: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2))
     out = keyed.join(sizes, ["match_key", "titleType", "startYear"], "inner")
     return out.select("tconst", "match_key", "titleType", "startYear", "group_size")
+
+
+def title_rating_percentile(spark: SparkSession, base: str) -> DataFrame:
+    """Each rated title's percentile of averageRating within its type and start year.
+
+    percentile = (rank - 1) / (rows - 1) with rank ascending (ties share the lowest
+    rank), 0 for a group of one; NULL ratings take no part. Ranks and group sizes
+    come from counts, so a large (type, year) group is never sorted in one task.
+    """
+    j = (_ratings(spark, base).where(F.col("averageRating").isNotNull())
+         .join(_titles(spark, base).select("titleId", "titleType", "startYear"), "titleId"))
+    ranked = rank_by_counting(j, ["titleType", "startYear"], "averageRating", "_rank", descending=False)
+    sizes = j.groupBy("titleType", "startYear").agg(F.count(F.lit(1)).alias("_n"))
+    out = ranked.join(sizes, (ranked["titleType"].eqNullSafe(sizes["titleType"]))
+                      & (ranked["startYear"].eqNullSafe(sizes["startYear"])))
+    pct = F.when(F.col("_n") > 1, (F.col("_rank") - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+    return out.select("titleId", ranked["titleType"], ranked["startYear"], "averageRating",
+                      pct.cast("double").alias("percentile"))
+
+
+TITLE_RATING_PERCENTILE_SQL = f"""
+SELECT r.titleId, t.titleType, t.startYear, r.averageRating,
+       CASE WHEN count(*) OVER w > 1
+            THEN (rank() OVER (w ORDER BY r.averageRating) - 1) / (count(*) OVER w - 1)
+            ELSE 0.0 END AS percentile
+FROM ({LOAD_RATINGS_SQL}) r JOIN ({LOAD_TITLES_SQL}) t ON r.titleId = t.titleId
+WHERE r.averageRating IS NOT NULL
+WINDOW w AS (PARTITION BY t.titleType, t.startYear)
+"""

@@ -57,3 +57,17 @@ def test_matches_sql(spark, job, sql, scale):
 def test_year_dependent_matches_sql(spark, job, sql, scale):
     base = sf_dir(scale)
     assert_same_rows(job(spark, base, max_year=MAX_YEAR), people.with_max_year(sql, MAX_YEAR), base)
+
+
+ADDED = [
+    (titles.title_rating_percentile, titles.TITLE_RATING_PERCENTILE_SQL),
+    (credits.crew_missing_people, credits.CREW_MISSING_PEOPLE_SQL),
+    (credits.season_rating_summary, credits.SEASON_RATING_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", ADDED, ids=[c[0].__name__ for c in ADDED])
+def test_added_reports_match_sql(spark, job, sql, scale):
+    base = sf_dir(scale)
+    assert_same_rows(job(spark, base), sql, base)
