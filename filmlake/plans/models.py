@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.columns import trim_blank
+from filmlake.storage.fs import work_root
 
 GENRE_DIMS = 64
 # Width of the hashed token space of the rating model (types, genres, buckets).
@@ -120,10 +121,15 @@ def artist_genre_mix(title_principals: DataFrame, title_basics: DataFrame) -> Da
 
 def cluster_artists(title_principals: DataFrame, title_basics: DataFrame, k: int = 8,
                     seed: int = 7) -> DataFrame:
-    """K-means clusters of people by genre mix: (nconst, cluster, genre_pieces, main_genre)."""
-    mix = artist_genre_mix(title_principals, title_basics)
+    """K-means clusters of people by genre mix: (nconst, cluster, genre_pieces, main_genre).
+
+    The mix vectors are checkpointed once to the shared checkpoint folder: every
+    k-means pass and the final assignment read them instead of redoing the joins.
+    """
+    work_root(title_principals.sparkSession)
+    mix = artist_genre_mix(title_principals, title_basics).checkpoint(eager=True)
     model = KMeans(k=int(k), seed=seed, featuresCol="features", predictionCol="cluster",
-                   maxIter=30).fit(mix)
+                   maxIter=20, initSteps=2, tol=1e-4).fit(mix)
     return model.transform(mix).select("nconst", F.col("cluster").cast("int"),
                                        F.col("pieces").cast("bigint").alias("genre_pieces"),
                                        "main_genre")
