@@ -178,3 +178,35 @@ SELECT rating_keys, joined_rows, orphan_keys, duplicate_keys,
        orphan_keys = 0 AND duplicate_keys = 0 AS strict_pass
 FROM counts
 """
+
+LOAD_ARTISTS_SQL = """
+SELECT nconst AS artistId, nullif(trim(primaryName, ' ' || chr(9)), '') AS primaryName,
+       CASE WHEN birthYear BETWEEN 1000 AND {max_year} THEN birthYear END AS birthYear,
+       CASE WHEN deathYear BETWEEN 1000 AND {max_year} THEN deathYear END AS deathYear
+FROM name_basics
+"""
+
+
+def _refresh_sql(versions: dict[str, int]) -> str:
+    counts = {
+        "artists_prmry_profession": f"SELECT count(*) FROM ({ARTIST_PROFESSIONS_SQL})",
+        "artists_knwnfor_titles": f"SELECT count(*) FROM ({ARTIST_KNOWN_FOR_TITLES_SQL})",
+        "artists": "SELECT count(*) FROM name_basics",
+        "titles": "SELECT count(*) FROM title_basics",
+        "titles_genres": f"SELECT count(*) FROM ({TITLE_GENRES_SQL})",
+        "title_ratings": "SELECT count(*) FROM title_ratings",
+        "top_5_movies_by_year": f"SELECT count(*) FROM ({TOP_5_MOVIES_BY_YEAR_SQL})",
+        "titles_genres_ratings": f"SELECT count(*) FROM ({TITLES_GENRES_RATINGS_SQL})",
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS \"table\", CAST({versions.get(t, 0)} AS BIGINT) AS version, ({q}) AS rows"
+        for t, q in counts.items())
+
+
+# What a refresh into an empty destination commits: version 0 of every table.
+REFRESH_ALL_SQL = _refresh_sql({})
+
+# What the rerun commits where a stopped refresh left the three artist tables at
+# version 0 and an unfinished version 0 of the titles.
+RESUME_REFRESH_SQL = _refresh_sql({"artists_prmry_profession": 1, "artists_knwnfor_titles": 1,
+                                   "artists": 1, "titles": 1})
