@@ -1,6 +1,10 @@
-"""Near-duplicate sets by MinHash locality-sensitive hashing.
+"""Near-duplicate sets: an exact prefix-filtered similarity join, and MinHash LSH.
 
-Each set gets a signature of ``bands x rows`` minimum hashes, computed in one
+:func:`similar_sets_exact` finds every pair above a Jaccard threshold and suits small
+sets (a title's principal credits). :func:`similar_sets` is the approximate route
+for large sets, where prefixes grow long.
+
+For MinHash, each set gets a signature of ``bands x rows`` minimum hashes, computed in one
 map-side-combined aggregation. Sets agreeing on every hash of some band become
 candidate pairs; only candidates have their exact Jaccard similarity computed, from
 their (small) member arrays. A pair of similarity s is a candidate with
@@ -45,3 +49,40 @@ def similar_sets(members: DataFrame, set_col: str, item_col: str, min_items: int
         "a", "b", (F.size(F.array_intersect("ia", "ib")).cast("double")
                    / F.size(F.array_union("ia", "ib"))).alias("jaccard"))
     return scored.where(F.col("jaccard") >= float(min_jaccard))
+
+
+def similar_sets_exact(members: DataFrame, set_col: str, item_col: str, min_items: int = 3,
+                       min_jaccard: float = 0.6) -> DataFrame:
+    """All pairs (a, b), a < b, of sets with Jaccard similarity >= ``min_jaccard``, exactly.
+
+    Prefix filtering: order every set's items by how many sets hold them (rarest
+    first, ties by item). If J(A, B) >= t, the first |A| - ceil(t|A|) + 1 items of A
+    and the first |B| - ceil(t|B|) + 1 items of B share an item, so candidates are
+    pairs sharing a prefix item whose sizes allow similarity t; each is then checked
+    exactly. Frequent items sort last and almost never sit in a prefix, so an item
+    held by half of all sets does not pair those sets up, as it would as a bucket
+    key. Nothing similar is missed and nothing below the threshold is returned.
+    """
+    t = float(min_jaccard)
+    m = members.select(F.col(set_col).alias("s"), F.col(item_col).alias("i")).distinct()
+    freq = m.groupBy("i").agg(F.count(F.lit(1)).alias("f"))
+    ordered = (m.join(freq, "i").groupBy("s")
+               .agg(F.array_sort(F.collect_list(F.struct("f", "i"))).alias("o"))
+               .where(F.size("o") >= int(min_items)))
+    n = F.size("o")
+    prefix_len = n - F.ceil(F.lit(t) * n - F.lit(1e-9)).cast("int") + 1
+    sets = ordered.select("s", n.alias("n"),
+                          F.array_sort(F.transform("o", lambda x: x["i"])).alias("items"),
+                          F.slice(F.transform("o", lambda x: x["i"]), 1, prefix_len).alias("prefix"))
+    tokens = sets.select("s", "n", F.explode("prefix").alias("tok"))
+    x, y = tokens.alias("x"), tokens.alias("y")
+    sizes_ok = ((F.col("y.n") >= F.lit(t) * F.col("x.n") - F.lit(1e-9))
+                & (F.col("x.n") >= F.lit(t) * F.col("y.n") - F.lit(1e-9)))
+    cand = (x.join(y, (F.col("x.tok") == F.col("y.tok")) & (F.col("x.s") < F.col("y.s")) & sizes_ok)
+             .select(F.col("x.s").alias("a"), F.col("y.s").alias("b")).distinct())
+    ia = sets.select(F.col("s").alias("a"), F.col("items").alias("ia"))
+    ib = sets.select(F.col("s").alias("b"), F.col("items").alias("ib"))
+    scored = cand.join(ia, "a").join(ib, "b").select(
+        "a", "b", (F.size(F.array_intersect("ia", "ib")).cast("double")
+                   / F.size(F.array_union("ia", "ib"))).alias("jaccard"))
+    return scored.where(F.col("jaccard") >= t)

@@ -96,29 +96,39 @@ def test_pagerank_matches_power_iteration(spark, credits):
     assert max(abs(got[p] - s[p]) / s[p] for p in nodes) < 1e-6
 
 
-def test_similar_pairs_recall_and_precision(spark, credits):
+def _credit_sets(scale):
+    t = pq.read_table(os.path.join(sf_dir(scale), "title_principals.parquet"),
+                      columns=["tconst", "nconst"]).to_pylist()
+    by_title = defaultdict(set)
+    for r in t:
+        by_title[r["tconst"]].add(r["nconst"])
+    return by_title
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_similar_pairs_recall_and_precision(spark, scale):
+    credits = _credit_sets(scale)
     sets = {t: ps for t, ps in credits.items() if len(ps) >= 3}
-    index = defaultdict(list)
+    # Jaccard >= 0.6 between sets of 3 or more needs at least two shared people, so
+    # every such pair shares some pair of people: index titles by their people pairs.
+    by_pair = defaultdict(list)
     for t, ps in sets.items():
-        for p in ps:
-            index[p].append(t)
+        for pair in combinations(sorted(ps), 2):
+            by_pair[pair].append(t)
     truth = {}
-    for t, ps in sets.items():
-        cands = set()
-        for p in ps:
-            if len(index[p]) < 2000:
-                cands.update(index[p])
-        for u in cands:
-            if t < u:
-                j = len(ps & sets[u]) / len(ps | sets[u])
-                if j >= 0.8:
-                    truth[(t, u)] = j
-    got = {(r.title_a, r.title_b): r.jaccard for r in graphs.similar_title_pairs(spark, sf_dir(SCALE)).collect()}
+    for ts in by_pair.values():
+        for a, b in combinations(sorted(ts), 2):
+            if (a, b) not in truth:
+                j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+                if j >= 0.6:
+                    truth[(a, b)] = j
+    got = {(r.title_a, r.title_b): r.jaccard for r in graphs.similar_title_pairs(spark, sf_dir(scale)).collect()}
     for (a, b), j in got.items():
         exact = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
         assert math.isclose(j, exact) and exact >= 0.6
-    if truth:
-        assert len(set(truth) & set(got)) >= 0.9 * len(truth)
+    assert set(got) == set(truth)
+    if scale == "sf0.1":
+        assert truth
 
 
 def test_heavy_hitters_bounds(spark, credits):
