@@ -32,7 +32,9 @@ PARTITIONS = {"artists": ("birthYear",), "titles": ("startYear",),
               "current_top_movies": ("startYear",)}
 
 GATE_MODES = ("enforce", "report")
-GATE_RULES = ("strict", "reference")
+# Verdict column of the join-completeness report each rule reads: "count" compares
+# distinct keys with distinct joined rows, "strict" forbids orphans and duplicates.
+GATE_RULES = {"strict": "strict_pass", "count": "reference_pass"}
 
 
 @dataclass(frozen=True)
@@ -64,9 +66,9 @@ def check_join(ratings_df: DataFrame, titles_df: DataFrame, gate: str = "enforce
                rule: str = "strict") -> dict:
     """Run the join-completeness gate; stop on failure unless ``gate == 'report'``."""
     if gate not in GATE_MODES or rule not in GATE_RULES:
-        raise ValueError(f"gate must be one of {GATE_MODES}, rule one of {GATE_RULES}")
+        raise ValueError(f"gate must be one of {GATE_MODES}, rule one of {tuple(GATE_RULES)}")
     report = join_completeness_report(ratings_df, titles_df, "titleId").first().asDict()
-    if gate == "enforce" and not report[f"{rule}_pass"]:
+    if gate == "enforce" and not report[GATE_RULES[rule]]:
         raise GateFailed(f"join-completeness gate failed ({rule} rule): {report}")
     return report
 

@@ -156,3 +156,15 @@ def test_bridge_rows_equal_summed_list_lengths(spark):
     df = spark.createDataFrame(rows, "nconst STRING, primaryProfession STRING")
     assert cat.artist_professions(df).count() == 2 + 3 + 2
     assert cat.artist_professions(df).where(F.col("primaryProfession") == "").count() == 2
+
+
+def test_gate_rules_choose_the_verdict(spark, feeds):
+    copy = feeds.title_ratings.unionByName(
+        spark.createDataFrame([("tt1", 9.0, 10)], "tconst STRING, averageRating DOUBLE, numVotes INT"))
+    ratings, titles_df = cat.ratings(copy), cat.titles(feeds.title_basics)
+    assert pl.check_join(ratings, titles_df, rule="count")["reference_pass"]
+    with pytest.raises(GateFailed):
+        pl.check_join(ratings, titles_df, rule="strict")
+    assert not pl.check_join(ratings, titles_df, gate="report")["strict_pass"]
+    with pytest.raises(ValueError):
+        pl.check_join(ratings, titles_df, rule="other")
