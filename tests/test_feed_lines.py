@@ -1,6 +1,7 @@
 """Line parsing checked against a plain-Python reading of the same rules."""
 
 import re
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -148,3 +149,68 @@ def test_inferred_types_flag_stray_tokens(spark):
     got = {(r.feed, r.column): r.type for r in q.infer_feed_schema(spark, sf_dir("sf0.01")).collect()}
     assert got[("name.basics", "nconst")] == "STRING"
     assert set(got) >= {("title.ratings", "averageRating"), ("title.basics", "startYear")}
+
+
+def _infer_py(rows, feed):
+    files = sorted({r["file_name"] for r in rows if r["feed"] == feed})
+    header = next(r["line"] for r in rows if r["feed"] == feed and r["file_name"] == files[0]
+                  and r["line_no"] == 1)
+    names = header.lstrip("\ufeff").split("\t")
+    names[-1] = names[-1][:-1] if names[-1].endswith("\r") else names[-1]
+    cols = defaultdict(list)
+    for r in rows:
+        if r["feed"] != feed or r["line_no"] == 1:
+            continue
+        body = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        if body == "":
+            continue
+        for i, f in enumerate(body.split("\t")):
+            v = _clean(f)
+            if v is not None and i < len(names):
+                cols[i].append(v)
+    out = {}
+    for i, name in enumerate(names):
+        vals = cols[i]
+        whole = all(re.fullmatch(r"[+-]?[0-9]+", v) for v in vals)
+        if not vals:
+            t = "STRING"
+        elif whole and all(INT_MIN <= int(v) <= INT_MAX for v in vals):
+            t = "INT"
+        elif whole and all(-(2 ** 63) <= int(v) < 2 ** 63 for v in vals):
+            t = "BIGINT"
+        elif all(re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", v) for v in vals):
+            t = "DOUBLE"
+        else:
+            t = "STRING"
+        out[(feed, i + 1)] = (name, t)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_inferred_types_match_python(spark, scale):
+    rows = _lines(scale)
+    want = {}
+    for feed in FEED_COLUMNS:
+        want.update(_infer_py(rows, feed))
+    got = {(r.feed, r.position): (r.column, r.type) for r in q.infer_feed_schema(spark, sf_dir(scale)).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_file_report_matches_python(spark, scale):
+    from filmlake.sources.lines import expected_header
+    rows = _lines(scale)
+    want = {}
+    for feed in FEED_COLUMNS:
+        parsed, bad = classify_py(rows, feed)
+        for fname in {r["file_name"] for r in rows if r["feed"] == feed}:
+            mine = [r for r in rows if r["file_name"] == fname]
+            head = [r["line"] for r in mine if r["line_no"] == 1]
+            blank = sum(1 for r in mine if r["line_no"] != 1
+                        and (r["line"][:-1] if r["line"].endswith("\r") else r["line"]) == "")
+            want[fname] = (feed, len(mine), blank, sum(1 for p in parsed if p[0] == fname),
+                           sum(1 for b in bad if b[2] == fname),
+                           bool(head) and head[0].lstrip("\ufeff") == expected_header(feed))
+    got = {r.file_name: (r.feed, r.lines, r.blank, r.parsed, r.quarantined, r.header_ok)
+           for r in q.feed_file_report(spark, sf_dir(scale)).collect()}
+    assert got == want

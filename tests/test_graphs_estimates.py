@@ -204,3 +204,13 @@ def test_approx_distinct_within_five_percent(spark):
     assert set(got) == set(exact)
     for k, v in exact.items():
         assert abs(got[k] - v) <= 0.05 * v
+
+
+def test_artist_clusters_cover_everyone_once(spark):
+    base = sf_dir(SCALE)
+    a = estimates.cluster_artists_by_genre(spark, base).collect()
+    b = estimates.cluster_artists_by_genre(spark, base).collect()
+    assert len({r.nconst for r in a}) == len(a)
+    assert all(0 <= r.cluster < 8 and r.genre_pieces > 0 for r in a)
+    assert sorted(a) == sorted(b)
+    assert len({r.cluster for r in a}) > 1
