@@ -100,10 +100,3 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     path = join(work_root(spark), f"filmlake-{label}-{uuid.uuid4().hex[:12]}")
     mkdirs(spark, path)
     return path
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created in the same run (never a caller's path)."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

@@ -11,6 +11,7 @@ from filmlake.plans import catalogue as cat
 from filmlake.plans import pipeline as pl
 from filmlake.sources.feeds import schema_of, read_tsv
 
+# Feeds made up for the test: a quote, padding, a year below 1000 and a dangling id.
 NAME_FEED = """nconst|primaryName|birthYear|deathYear|primaryProfession|knownForTitles
 nm1|Ada Vale|1950|\\N|actor,writer|tt1,tt2
 nm2|  Bo Reed  |999|1000|director|\\N
