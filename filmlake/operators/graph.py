@@ -103,9 +103,13 @@ def pagerank(links: DataFrame, node: str = "nconst", via: str = "tconst", dampin
     n_nodes = nodes.count()
     edges = co_links(links, node, via)
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    # Links are laid out by source once; every round then shuffles only the scores.
-    out_w = _checkpoint(edges.join(deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w"))
-                        .repartition("src"))
+    # Links are laid out by source once and kept cached in that layout (a cache keeps
+    # its partitioning, a checkpoint does not), so each round shuffles only the scores.
+    # They are rebuilt from the credits if an executor holding them is lost.
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out_w = (edges.join(deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w"))
+             .repartition(parts, "src").persist())
+    out_w.count()
     has_links = deg.select(F.col("src").alias("n"), F.lit(True).alias("linked"))
     ranks = _checkpoint(nodes.join(has_links, "n", "left")
                         .select("n", F.coalesce("linked", F.lit(False)).alias("linked"),
@@ -127,4 +131,5 @@ def pagerank(links: DataFrame, node: str = "nconst", via: str = "tconst", dampin
         if delta < tol:
             break
     total = ranks.agg(F.sum("s")).first()[0]
+    out_w.unpersist()
     return ranks.select(F.col("n").alias(node), (F.col("s") / F.lit(total)).alias("score"))
