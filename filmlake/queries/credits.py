@@ -103,9 +103,7 @@ def character_names(spark: SparkSession, base: str) -> DataFrame:
                .where(F.col("characters").isNotNull())
                .select("tconst", "ordering", "nconst", "characters").distinct())
     parsed = credits.select("tconst", "ordering", "nconst",
-                            F.from_json("characters", "array<string>",
-                                        {"mode": "PERMISSIVE", "allowNumericLeadingZeros": "false"})
-                            .alias("roles"))
+                            F.from_json("characters", "array<string>").alias("roles"))
     return parsed.select("tconst", "ordering", "nconst",
                          F.posexplode("roles").alias("pos", "character")).select(
         "tconst", "ordering", "nconst", (F.col("pos") + 1).cast("int").alias("position"), "character")
