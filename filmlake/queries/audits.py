@@ -42,23 +42,27 @@ def _union(frames):
 
 
 def orphan_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Rating rows whose title id matches no title; NULL ids never match, so they are listed."""
     r = cat.ratings(read_landed(spark, base, "title_ratings"))
     t = cat.titles(read_landed(spark, base, "title_basics"))
     return orphans(r, t, "titleId")
 
 
 def reconcile_rating_join(spark: SparkSession, base: str) -> DataFrame:
+    """Row and key counts on each side of the ratings-to-titles join and after it, showing loss and fan-out."""
     r = cat.ratings(read_landed(spark, base, "title_ratings")).select("titleId")
     t = cat.titles(read_landed(spark, base, "title_basics")).select("titleId")
     return reconcile(r, t, "titleId")
 
 
 def duplicate_key_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per keyed feed: rows, NULL keys, distinct keys, exact repeats and keys with conflicting rows."""
     return _union([duplicate_report(read_landed(spark, base, t), t, keys)
                    for t, keys in FEED_KEYS.items()])
 
 
 def describe_numeric_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum of every numeric feed column, typed."""
     return _union([numeric_profile(read_landed(spark, base, t), t, cols)
                    for t, cols in NUMERIC_COLUMNS.items()])
 

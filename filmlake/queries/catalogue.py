@@ -17,18 +17,21 @@ from filmlake.storage.fs import fresh_dir
 
 
 def feeds_from(spark: SparkSession, base: str) -> pl.Feeds:
+    """The three feeds a refresh reads, from a folder of landed tables."""
     return pl.Feeds(read_landed(spark, base, "name_basics"),
                     read_landed(spark, base, "title_basics"),
                     read_landed(spark, base, "title_ratings"))
 
 
 def load_artists(spark: SparkSession, base: str, max_year: int | None = None) -> DataFrame:
+    """Gate the people feed, write artists and both bridges as new versions, return the artists."""
     dest = fresh_dir(spark, "artists")
     pl.load_artists(read_landed(spark, base, "name_basics"), dest, max_year)
     return pl.read_table(spark, dest, "artists")
 
 
 def artist_professions(spark: SparkSession, base: str) -> DataFrame:
+    """Write the artist-to-profession bridge as a new version and return it."""
     dest = fresh_dir(spark, "professions")
     pl.write_table(cat.artist_professions(read_landed(spark, base, "name_basics")), dest,
                    "artists_prmry_profession")
@@ -36,6 +39,7 @@ def artist_professions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def artist_known_for_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Write the artist-to-known-for-title bridge as a new version and return it."""
     dest = fresh_dir(spark, "known-for")
     pl.write_table(cat.artist_known_for_titles(read_landed(spark, base, "name_basics")), dest,
                    "artists_knwnfor_titles")
@@ -43,18 +47,21 @@ def artist_known_for_titles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Write the titles (partitioned by start year) and their genre bridge, return the titles."""
     dest = fresh_dir(spark, "titles")
     pl.load_titles(read_landed(spark, base, "title_basics"), dest)
     return pl.read_table(spark, dest, "titles")
 
 
 def title_genres(spark: SparkSession, base: str) -> DataFrame:
+    """Write the title-to-genre bridge as a new version and return it."""
     dest = fresh_dir(spark, "genres")
     pl.write_table(cat.title_genres(read_landed(spark, base, "title_basics")), dest, "titles_genres")
     return pl.read_table(spark, dest, "titles_genres")
 
 
 def load_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Write the ratings fact table as a new version and return it."""
     dest = fresh_dir(spark, "ratings")
     pl.load_ratings(read_landed(spark, base, "title_ratings"), dest)
     return pl.read_table(spark, dest, "title_ratings")
@@ -75,6 +82,7 @@ def top_5_movies_by_year(spark: SparkSession, base: str, k: int = 5,
 
 
 def titles_genres_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Load titles and ratings, write the genre-by-year summary and return it."""
     dest = fresh_dir(spark, "genre-year")
     pl.load_titles(read_landed(spark, base, "title_basics"), dest)
     pl.load_ratings(read_landed(spark, base, "title_ratings"), dest)
@@ -84,15 +92,18 @@ def titles_genres_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, base: str, max_year: int | None = None, k: int = 5,
                 gate: str = "report") -> DataFrame:
+    """Full refresh of the eight stored tables into a fresh folder; one row per commit."""
     dest = fresh_dir(spark, "refresh")
     return pl.refresh_all(spark, feeds_from(spark, base), dest, max_year=max_year, k=k, gate=gate)
 
 
 def bad_year_gate(spark: SparkSession, base: str, limit: int = 20) -> DataFrame:
+    """The people-feed year gate's report: values below 1000 per column against the limit."""
     return bad_year_report(read_landed(spark, base, "name_basics"), limit=limit)
 
 
 def join_completeness_gate(spark: SparkSession, base: str) -> DataFrame:
+    """Whether every rating joins exactly one title, under the count rule and the strict rule."""
     f = feeds_from(spark, base)
     return join_completeness_report(cat.ratings(f.title_ratings), cat.titles(f.title_basics), "titleId")
 

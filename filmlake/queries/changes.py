@@ -33,14 +33,17 @@ def merge_rating_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rating_history_scd2(spark: SparkSession, base: str) -> DataFrame:
+    """One validity interval per kept (title, dump): the full history of each title's rating."""
     return ch.rating_history(read_landed(spark, base, "rating_changes"))
 
 
 def daily_vote_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Vote gain of each title between consecutive kept daily changes; corrections show as negative gains."""
     return ch.vote_growth(read_landed(spark, base, "rating_changes"))
 
 
 def trending_titles_7d(spark: SparkSession, base: str, days: int = 7, k: int = 10) -> DataFrame:
+    """The k titles gaining most votes over the last ``days`` dumps, ties at the cut kept."""
     gains = ch.window_gain(read_landed(spark, base, "rating_changes"), days)
     top = top_k_overall(gains, "gain", k)
     names = read_landed(spark, base, "title_basics").select(
@@ -50,14 +53,17 @@ def trending_titles_7d(spark: SparkSession, base: str, days: int = 7, k: int = 1
 
 
 def late_rating_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Change rows landing on or after the day after their dump, with whole hours late."""
     return ch.late_rows(read_landed(spark, base, "rating_changes"))
 
 
 def dump_coverage_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per dump day: rows, distinct titles, redeliveries, late and invalid rows."""
     return ch.dump_coverage(read_landed(spark, base, "rating_changes"))
 
 
 def rating_jumps(spark: SparkSession, base: str, threshold: float = 1.0) -> DataFrame:
+    """Title-days whose rating moved by at least ``threshold`` from the title's previous change."""
     return ch.rating_jumps(read_landed(spark, base, "rating_changes"), threshold)
 
 

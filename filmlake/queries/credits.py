@@ -18,6 +18,7 @@ SERIES_TYPES = ("tvSeries", "tvMiniSeries")
 
 
 def director_mean_rating(spark: SparkSession, base: str) -> DataFrame:
+    """Per director: rated titles, plain mean rating and total votes."""
     pairs = explode_list(read_landed(spark, base, "title_crew"), "tconst", "directors",
                          out_col="director").distinct()
     r = cat.ratings(read_landed(spark, base, "title_ratings"))
@@ -51,6 +52,7 @@ def costar_pair_counts(spark: SparkSession, base: str, min_shared: int = 2) -> D
 
 
 def series_episode_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per series id: episodes, seasons and the first and last years its episodes started."""
     ep = read_landed(spark, base, "title_episode")
     tb = read_landed(spark, base, "title_basics")
     years = tb.select(F.col("tconst").alias("_ep"), F.col("startYear"))
@@ -66,6 +68,7 @@ def series_episode_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def series_rating_from_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Each series' own mean rating beside the vote-weighted rating of its episodes."""
     ep = read_landed(spark, base, "title_episode").select("tconst", "parentTconst")
     r = cat.ratings(read_landed(spark, base, "title_ratings"))
     j = ep.join(r, ep["tconst"] == r["titleId"], "inner")
@@ -84,6 +87,7 @@ def series_rating_from_episodes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def episodes_missing_parent(spark: SparkSession, base: str) -> DataFrame:
+    """Episodes whose parent is missing from the titles or is not a series."""
     ep = read_landed(spark, base, "title_episode").select("tconst", "parentTconst")
     parents = read_landed(spark, base, "title_basics").select(
         F.col("tconst").alias("_p"), trim_blank("titleType").alias("_type"))
@@ -110,6 +114,7 @@ def character_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 def writer_director_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Titles on which one person is listed both as director and as writer."""
     crew = read_landed(spark, base, "title_crew")
     d = explode_list(crew, "tconst", "directors", out_col="person").where(F.col("person") != "")
     w = explode_list(crew, "tconst", "writers", out_col="person").where(F.col("person") != "")
@@ -117,6 +122,7 @@ def writer_director_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def credit_category_by_decade(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct credits and people per credit category and decade of the title."""
     credits = read_landed(spark, base, "title_principals").distinct()
     years = read_landed(spark, base, "title_basics").select("tconst", "startYear")
     j = credits.join(years, "tconst", "inner")
@@ -126,6 +132,7 @@ def credit_category_by_decade(spark: SparkSession, base: str) -> DataFrame:
 
 
 def known_for_without_credit(spark: SparkSession, base: str) -> DataFrame:
+    """Known-for titles that exist but on which the artist holds no principal credit."""
     pairs = cat.artist_known_for_titles(read_landed(spark, base, "name_basics")).distinct()
     titles = read_landed(spark, base, "title_basics").select(F.col("tconst").alias("_t"))
     existing = pairs.join(titles, pairs["knownForTitles"] == titles["_t"], "left_semi")
@@ -136,12 +143,14 @@ def known_for_without_credit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def multi_role_credits(spark: SparkSession, base: str) -> DataFrame:
+    """People credited on one title in two or more categories, with the sorted categories."""
     p = read_landed(spark, base, "title_principals").select("tconst", "nconst", "category").distinct()
     agg = p.groupBy("tconst", "nconst").agg(F.array_sort(F.collect_list("category")).alias("categories"))
     return agg.where(F.size("categories") >= 2)
 
 
 def dangling_credits(spark: SparkSession, base: str) -> DataFrame:
+    """Credits whose person or title is missing, one row per missing side."""
     credits = read_landed(spark, base, "title_principals").select("tconst", "ordering", "nconst").distinct()
     people = read_landed(spark, base, "name_basics").select(F.col("nconst").alias("_n")).distinct()
     titles = read_landed(spark, base, "title_basics").select(F.col("tconst").alias("_t"))
@@ -153,6 +162,7 @@ def dangling_credits(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dangling_known_for_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Artists' known-for title ids that name no existing title."""
     pairs = cat.artist_known_for_titles(read_landed(spark, base, "name_basics")).distinct()
     titles = read_landed(spark, base, "title_basics").select(F.col("tconst").alias("_t"))
     return pairs.join(titles, pairs["knownForTitles"] == titles["_t"], "left_anti")

@@ -28,12 +28,14 @@ def approx_rating_quantiles_by_genre(spark: SparkSession, base: str, accuracy: i
 
 
 def approx_heavy_hitter_credits(spark: SparkSession, base: str, support: float = 0.01) -> DataFrame:
+    """People holding at least ``support`` of all credit rows, from one pass of mergeable sketches."""
     hh = heavy_hitters(read_landed(spark, base, "title_principals"), "nconst", support)
     return hh.select("nconst", F.col("count").alias("credits"))
 
 
 def stratified_title_sample(spark: SparkSession, base: str, fraction: float = 0.01,
                             seed: int = 42) -> DataFrame:
+    """A repeatable sample of titles: each kept with probability ``fraction`` from the seed and its id alone."""
     return keyed_sample(read_landed(spark, base, "title_basics"), "tconst", fraction, seed)
 
 
@@ -49,5 +51,6 @@ def predict_title_rating(spark: SparkSession, base: str, reg: float = 0.1) -> Da
 
 
 def cluster_artists_by_genre(spark: SparkSession, base: str, k: int = 8, seed: int = 7) -> DataFrame:
+    """K-means groups of people by the genre mix of their credited titles, for similar-artist browsing."""
     return models.cluster_artists(read_landed(spark, base, "title_principals"),
                                   read_landed(spark, base, "title_basics"), k, seed)

@@ -22,30 +22,37 @@ def _union(frames):
 
 
 def parse_name_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Well-formed people records from the landed lines, typed by the declared schema."""
     return ln.parsed_records(_classified(spark, base, "name.basics"), "name.basics")
 
 
 def parse_title_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Well-formed title records from the landed lines, typed by the declared schema."""
     return ln.parsed_records(_classified(spark, base, "title.basics"), "title.basics")
 
 
 def parse_rating_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Well-formed rating records from the landed lines, typed by the declared schema."""
     return ln.parsed_records(_classified(spark, base, "title.ratings"), "title.ratings")
 
 
 def parse_name_feed_quoted(spark: SparkSession, base: str) -> DataFrame:
+    """People records read with double quotes enclosing fields (tabs inside quotes belong to the value)."""
     return ln.parsed_records(_classified(spark, base, "name.basics", quoted=True), "name.basics")
 
 
 def quarantine_feed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every malformed data line of the three feeds, raw, with the reason it was set aside."""
     return _union([ln.quarantined(_classified(spark, base, f)) for f in FEEDS])
 
 
 def feed_file_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per landed file: lines, blank, parsed and quarantined counts, and whether its header is the declared one."""
     return _union([ln.file_report(_classified(spark, base, f), f) for f in FEEDS])
 
 
 def infer_feed_schema(spark: SparkSession, base: str) -> DataFrame:
+    """The column types each feed's data implies, showing where stray tokens break typed loading."""
     src = read_landed(spark, base, "feed_lines")
     return _union([ln.infer_types(src, f) for f in FEEDS])
 

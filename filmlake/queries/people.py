@@ -19,6 +19,7 @@ ACTING_CATEGORIES = ("actor", "actress")
 
 
 def artist_known_for_rating(spark: SparkSession, base: str) -> DataFrame:
+    """Per artist: rated known-for titles, their plain mean rating and total votes."""
     pairs = cat.artist_known_for_titles(read_landed(spark, base, "name_basics")).distinct()
     r = cat.ratings(read_landed(spark, base, "title_ratings"))
     j = pairs.join(r, pairs["knownForTitles"] == r["titleId"], "inner")
@@ -29,6 +30,7 @@ def artist_known_for_rating(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profession_population(spark: SparkSession, base: str, max_year: int | None = None) -> DataFrame:
+    """Per profession: distinct artists, those with a known birth year and those who have died."""
     nb = read_landed(spark, base, "name_basics")
     flags = cat.artists(nb, max_year).groupBy("artistId").agg(
         F.max(F.col("birthYear").isNotNull().cast("int")).alias("_born"),
@@ -65,6 +67,7 @@ def most_credited_artists(spark: SparkSession, base: str, k: int = 100) -> DataF
 
 
 def artist_career_span(spark: SparkSession, base: str) -> DataFrame:
+    """Per credited person: distinct titles and the first and last start year among them."""
     credits = read_landed(spark, base, "title_principals").select("nconst", "tconst").distinct()
     years = read_landed(spark, base, "title_basics").select("tconst", "startYear")
     j = credits.join(years, "tconst", "left")

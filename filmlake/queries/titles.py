@@ -41,10 +41,12 @@ def feed_row_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_title_types(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct (trimmed) title types, NULL included, with how many titles each has."""
     return _titles(spark, base).groupBy("titleType").agg(F.count(F.lit(1)).alias("titles"))
 
 
 def rated_title_count(spark: SparkSession, base: str) -> DataFrame:
+    """Rating rows, distinct rated title ids and rows without an id."""
     r = _ratings(spark, base)
     return r.agg(F.count(F.lit(1)).alias("rating_rows"),
                  F.count_distinct("titleId").alias("rated_titles"),
@@ -52,6 +54,7 @@ def rated_title_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedupe_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings with exact repeated rows removed; conflicting rows for one title all stay."""
     return _ratings(spark, base).distinct()
 
 
@@ -72,6 +75,11 @@ def first_titles_by_id(spark: SparkSession, base: str, n: int = 100) -> DataFram
 
 
 def retitled_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Titles whose primary and original names differ beyond case, spacing and Unicode form.
+
+    The comparison needs NFKC and full case folding, which run as an Arrow-batched
+    Python predicate; identical names are filtered out before it by a plain comparison.
+    """
     tb = read_landed(spark, base, "title_basics").where(
         F.col("primaryTitle").isNotNull() & F.col("originalTitle").isNotNull()
         & (F.col("primaryTitle") != F.col("originalTitle")))
@@ -80,6 +88,7 @@ def retitled_titles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def titles_without_year(spark: SparkSession, base: str) -> DataFrame:
+    """Titles with no start year: the rows stored in the NULL-year partition."""
     return (read_landed(spark, base, "title_basics").where(F.col("startYear").isNull())
             .select("tconst", "titleType", "primaryTitle"))
 
@@ -101,6 +110,7 @@ def genre_year_trend(spark: SparkSession, base: str) -> DataFrame:
 
 
 def title_type_year_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Titles and rated titles per type and start year (NULL year a group)."""
     rated_ids = (_ratings(spark, base).where(F.col("titleId").isNotNull())
                  .select("titleId").distinct().withColumn("_rated", F.lit(1)))
     t = _titles(spark, base).join(rated_ids, "titleId", "left")
@@ -126,6 +136,7 @@ def runtime_by_genre(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_genres_by_decade(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """The k most common genres of each decade by title count, ties kept."""
     tb = read_landed(spark, base, "title_basics").where(F.col("startYear").isNotNull())
     g = explode_list(tb.withColumn("decade", decade("startYear")), "decade", "genres")
     counts = g.groupBy("decade", "genres").agg(F.count(F.lit(1)).alias("titles"))
@@ -134,6 +145,7 @@ def top_genres_by_decade(spark: SparkSession, base: str, k: int = 3) -> DataFram
 
 
 def adult_share_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Share of titles flagged adult (exactly 1) per start year."""
     tb = read_landed(spark, base, "title_basics")
     agg = tb.groupBy("startYear").agg(F.count(F.lit(1)).alias("titles"),
                                       F.count_if(F.col("isAdult") == 1).alias("adult"))
