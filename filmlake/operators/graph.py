@@ -117,7 +117,10 @@ def pagerank(links: DataFrame, node: str = "nconst", via: str = "tconst", dampin
     base = (1.0 - damping) / n_nodes
     dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("linked"), F.col("s"))), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
-        contrib = (out_w.join(ranks.select(F.col("n").alias("src"), "s"), "src")
+        # Hash joins on the per-node side: the cached links stream through without a
+        # sort, and each task holds only its own partition of the scores.
+        scores = ranks.select(F.col("n").alias("src"), "s").hint("shuffle_hash")
+        contrib = (out_w.join(scores, "src")
                    .groupBy("dst").agg(F.sum(F.col("s") * F.col("w")).alias("c")))
         new = _checkpoint(
             ranks.join(contrib, ranks["n"] == contrib["dst"], "left")
