@@ -71,7 +71,7 @@ def next_version(spark: SparkSession, path: str) -> int:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  mode: str = "overwrite", max_records_per_file: int = 5_000_000) -> None:
+                  mode: str = "errorifexists", max_records_per_file: int = 5_000_000) -> None:
     """Write ``df`` as Parquet at ``path``.
 
     With partition columns, rows are first rebalanced on them. ``REBALANCE`` lets

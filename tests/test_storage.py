@@ -59,7 +59,7 @@ def test_overwrite_replaces_every_partition(spark, tmp_out):
     old = spark.createDataFrame([("x", 1990, 1.0), ("y", 1991, 2.0)], SCHEMA)
     new = spark.createDataFrame([("a", 2000, 3.0), ("b", None, 4.0)], SCHEMA)
     write_parquet(old, path, ["startYear"])
-    write_parquet(new, path, ["startYear"])
+    write_parquet(new, path, ["startYear"], mode="overwrite")
     back = read_parquet(spark, path, new.schema)
     assert back.columns == new.columns
     assert sorted(back.collect()) == sorted(new.collect())
