@@ -54,7 +54,11 @@ def join_completeness_report(child: DataFrame, parent: DataFrame, key: str = "ti
     per_child_key = (child.groupBy(*child_cols).agg(F.count(F.lit(1)).alias("_copies"))
                      .groupBy(key).agg(F.count(F.lit(1)).alias("_distinct_rows"),
                                        F.sum("_copies").alias("_rows")))
-    per_parent_key = (parent.select(key, *parent_cols).distinct()
+    # Only parent keys that some child row carries can contribute, so the parent is
+    # cut down to those keys before its whole rows are de-duplicated.
+    child_keys = per_child_key.select(key).where(F.col(key).isNotNull())
+    per_parent_key = (parent.select(key, *parent_cols).join(child_keys, key, "left_semi")
+                      .distinct()
                       .groupBy(key).agg(F.count(F.lit(1)).alias("_parent_rows")))
     j = per_child_key.join(per_parent_key, key, "left")
     return j.agg(
