@@ -123,7 +123,10 @@ def writer_director_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 def credit_category_by_decade(spark: SparkSession, base: str) -> DataFrame:
     """Distinct credits and people per credit category and decade of the title."""
-    credits = read_landed(spark, base, "title_principals").distinct()
+    # Both figures are distinct counts, so repeated credit rows need no separate
+    # de-duplication; only the four columns used are read.
+    credits = read_landed(spark, base, "title_principals").select("tconst", "ordering", "nconst",
+                                                                 "category")
     years = read_landed(spark, base, "title_basics").select("tconst", "startYear")
     j = credits.join(years, "tconst", "inner")
     return j.groupBy(decade("startYear").alias("decade"), "category").agg(
