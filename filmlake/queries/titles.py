@@ -290,3 +290,44 @@ FROM ({LOAD_RATINGS_SQL}) r JOIN ({LOAD_TITLES_SQL}) t ON r.titleId = t.titleId
 WHERE r.averageRating IS NOT NULL
 WINDOW w AS (PARTITION BY t.titleType, t.startYear)
 """
+
+
+def votes_concentration_by_year(spark: SparkSession, base: str, top_share: float = 0.01) -> DataFrame:
+    """How concentrated each year's votes are: the share taken by its most-voted titles.
+
+    A title's votes are the largest numVotes among its rating rows. Per start year
+    (NULL a group): rated titles, total votes, ``top_titles`` = ceil(top_share x
+    titles) and ``top_votes_share`` = votes of titles ranked within that many (ties at
+    the cut included) over all votes. Ranks come from (year, votes) counts, so a
+    crowded year is never sorted in one task.
+    """
+    votes = (_ratings(spark, base).where(F.col("titleId").isNotNull() & F.col("numVotes").isNotNull())
+             .groupBy("titleId").agg(F.max("numVotes").cast("bigint").alias("votes")))
+    per_title = votes.join(_titles(spark, base).select("titleId", "startYear"), "titleId")
+    ranked = rank_by_counting(per_title, ["startYear"], "votes", "_rank")
+    years = per_title.groupBy("startYear").agg(
+        F.count(F.lit(1)).alias("titles"), F.sum("votes").alias("total_votes"))
+    years = years.withColumn("top_titles", F.ceil(F.col("titles") * F.lit(float(top_share))).cast("bigint"))
+    top = (ranked.join(years.select(F.col("startYear").alias("_y"), "top_titles"),
+                       F.col("startYear").eqNullSafe(F.col("_y")))
+           .where(F.col("_rank") <= F.col("top_titles"))
+           .groupBy("startYear").agg(F.sum("votes").alias("_top_votes")))
+    out = years.join(top, years["startYear"].eqNullSafe(top["startYear"]), "left").select(
+        years["startYear"].cast("int").alias("startYear"), "titles", "total_votes", "top_titles",
+        F.try_divide(F.coalesce("_top_votes", F.lit(0)).cast("double"),
+                     F.col("total_votes").cast("double")).alias("top_votes_share"))
+    return out
+
+
+VOTES_CONCENTRATION_BY_YEAR_SQL = f"""
+WITH v AS (SELECT titleId, CAST(max(numVotes) AS BIGINT) AS votes FROM ({LOAD_RATINGS_SQL})
+           WHERE titleId IS NOT NULL AND numVotes IS NOT NULL GROUP BY titleId),
+p AS (SELECT v.titleId, v.votes, t.startYear FROM v JOIN ({LOAD_TITLES_SQL}) t ON v.titleId = t.titleId),
+r AS (SELECT *, rank() OVER (PARTITION BY startYear ORDER BY votes DESC) AS rk,
+             count(*) OVER (PARTITION BY startYear) AS n FROM p)
+SELECT startYear, count(*) AS titles, CAST(sum(votes) AS BIGINT) AS total_votes,
+       CAST(ceil(count(*) * 0.01) AS BIGINT) AS top_titles,
+       CAST(sum(votes) FILTER (WHERE rk <= ceil(n * 0.01)) AS DOUBLE) / CAST(sum(votes) AS DOUBLE)
+         AS top_votes_share
+FROM r GROUP BY startYear
+"""

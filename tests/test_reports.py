@@ -63,6 +63,7 @@ ADDED = [
     (titles.title_rating_percentile, titles.TITLE_RATING_PERCENTILE_SQL),
     (credits.crew_missing_people, credits.CREW_MISSING_PEOPLE_SQL),
     (credits.season_rating_summary, credits.SEASON_RATING_SUMMARY_SQL),
+    (titles.votes_concentration_by_year, titles.VOTES_CONCENTRATION_BY_YEAR_SQL),
 ]
 
 
