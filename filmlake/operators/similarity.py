@@ -56,10 +56,10 @@ def similar_sets_exact(members: DataFrame, set_col: str, item_col: str, min_item
     """All pairs (a, b), a < b, of sets with Jaccard similarity >= ``min_jaccard``, exactly.
 
     Prefix filtering: order every set's items by how many sets hold them (rarest
-    first, ties by item). If J(A, B) >= t, the first |A| - ceil(t|A|) + 1 items of A
-    and the first |B| - ceil(t|B|) + 1 items of B share an item, so candidates are
-    pairs sharing a prefix item whose sizes allow similarity t; each is then checked
-    exactly. Frequent items sort last and almost never sit in a prefix, so an item
+    first, ties by item). If J(A, B) >= t the sets share at least o items, o bounded
+    from below by their sizes, so the first |A| - o + 1 items of A and the first
+    |B| - o + 1 items of B share an item; candidates are pairs sharing a prefix item
+    whose sizes allow similarity t, and each is then checked exactly. Frequent items sort last and almost never sit in a prefix, so an item
     held by half of all sets does not pair those sets up, as it would as a bucket
     key. Nothing similar is missed and nothing below the threshold is returned.
     """
@@ -69,8 +69,14 @@ def similar_sets_exact(members: DataFrame, set_col: str, item_col: str, min_item
     ordered = (m.join(freq, "i").groupBy("s")
                .agg(F.array_sort(F.collect_list(F.struct("f", "i"))).alias("o"))
                .where(F.size("o") >= int(min_items)))
+    # A partner of a set of n items holds at least max(min_items, t * n) items, so the
+    # two share at least o = ceil(t / (1 + t) * (n + that size)) items, and the first
+    # n - o + 1 items of each hold a shared one. Counting the partner's least size
+    # keeps prefixes short for the smallest sets.
     n = F.size("o")
-    prefix_len = n - F.ceil(F.lit(t) * n - F.lit(1e-9)).cast("int") + 1
+    partner = F.greatest(F.lit(int(min_items)), F.ceil(F.lit(t) * n - F.lit(1e-9)))
+    overlap = F.ceil(F.lit(t / (1.0 + t)) * (n + partner) - F.lit(1e-9))
+    prefix_len = (n - overlap + 1).cast("int")
     sets = ordered.select("s", n.alias("n"),
                           F.array_sort(F.transform("o", lambda x: x["i"])).alias("items"),
                           F.slice(F.transform("o", lambda x: x["i"]), 1, prefix_len).alias("prefix"))
