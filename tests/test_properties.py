@@ -54,3 +54,45 @@ def test_results_do_not_depend_on_partitioning(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+# Made-up membership lists: a few sets over a small universe with one item in most sets.
+membership = st.lists(
+    st.tuples(st.integers(0, 14), st.sampled_from(["hub", "a", "b", "c", "d", "e", "f", "g"])),
+    min_size=0, max_size=60)
+
+
+@SETTINGS
+@given(membership, st.sampled_from([0.5, 0.6, 0.8, 1.0]))
+def test_exact_similarity_join_matches_all_pairs(spark, rows, threshold):
+    from itertools import combinations
+
+    from filmlake.operators.similarity import similar_sets_exact
+    sets = {}
+    for s, item in rows:
+        sets.setdefault(f"s{s:02d}", set()).add(item)
+    sets = {k: v for k, v in sets.items() if len(v) >= 3}
+    want = set()
+    for a, b in combinations(sorted(sets), 2):
+        if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold:
+            want.add((a, b))
+    df = spark.createDataFrame([(f"s{s:02d}", i) for s, i in rows] or [("s99", "x")],
+                               "s STRING, i STRING")
+    got = {(r.a, r.b) for r in similar_sets_exact(df, "s", "i", 3, threshold).collect()}
+    assert got == want
+
+
+scored_rows = st.lists(st.tuples(st.sampled_from(["Drama", "Comedy", None]),
+                                 st.one_of(st.none(), st.sampled_from([1.0, 5.5, 7.0, 9.9]))),
+                       min_size=0, max_size=40)
+
+
+@SETTINGS
+@given(scored_rows)
+def test_ranks_from_counts_equal_window_ranks(spark, rows):
+    from filmlake.operators.ranking import rank_by_counting, rank_within
+    df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(rows)] or [(0, None, None)],
+                               "id INT, g STRING, v DOUBLE")
+    by_counts = {r.id: r["rank"] for r in rank_by_counting(df, ["g"], "v").collect()}
+    by_window = {r.id: r["rank"] for r in rank_within(df, ["g"], "v").collect()}
+    assert by_counts == by_window
