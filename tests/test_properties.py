@@ -96,3 +96,40 @@ def test_ranks_from_counts_equal_window_ranks(spark, rows):
     by_counts = {r.id: r["rank"] for r in rank_by_counting(df, ["g"], "v").collect()}
     by_window = {r.id: r["rank"] for r in rank_within(df, ["g"], "v").collect()}
     assert by_counts == by_window
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(0, 6)), min_size=0, max_size=30), st.integers(1, 8))
+def test_global_top_k_keeps_ties(spark, scores, k):
+    from filmlake.operators.ranking import top_k_overall
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(scores)] or [(0, None)],
+                               "id INT, v INT")
+    rows = [(i, v) for i, v in enumerate(scores)] or [(0, None)]
+    present = [v for _, v in rows if v is not None]
+    want = {}
+    for i, v in rows:
+        rank = 1 + sum(1 for x in present if x > v) if v is not None else 1 + len(present)
+        if rank <= k:
+            want[i] = rank
+    got = {r.id: r["rank"] for r in top_k_overall(df, "v", k).collect()}
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.sampled_from(["p0", "p0", "p0", "p1", "p2", "p3", "p4", "p5", "p6", "p7"]),
+                min_size=1, max_size=300), st.integers(1, 6))
+def test_heavy_hitter_bounds_with_few_counters(spark, people, parts):
+    from collections import Counter
+
+    from filmlake.operators.sketches import heavy_hitters
+    counters, support = 4, 0.3
+    df = spark.createDataFrame([(p,) for p in people], "nconst STRING").repartition(parts)
+    got = {r.nconst: r["count"] for r in heavy_hitters(df, "nconst", support, counters).collect()}
+    n, exact = len(people), Counter(people)
+    slack = n / (counters + 1)
+    for p, c in exact.items():
+        if c >= support * n:
+            assert p in got
+        if p in got:
+            assert exact[p] - slack <= got[p] <= exact[p]
+            assert exact[p] >= support * n - slack
