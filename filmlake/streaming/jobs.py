@@ -9,7 +9,7 @@ in a checkpoint folder, and can be stopped and restarted at any point:
 * the keyed upsert keeps the newest row per key with an order-independent maximum,
   so replaying a batch into the table changes nothing;
 * the daily counter uses a watermark and Spark's own state store, emitting each
-  (day, title) group once, when its day has closed.
+  day's counts once, when the day has closed.
 """
 
 from __future__ import annotations
@@ -128,23 +128,27 @@ def mark_late(changes: DataFrame, close_after_hours: int = 48) -> DataFrame:
 
 def start_daily_counts(changes_stream: DataFrame, out_dir: str, checkpoint: str,
                        close_after_hours: int = 48, available_now: bool = True) -> list[StreamingQuery]:
-    """Count changed titles per dump day, emitting each day's groups once it closes.
+    """Count changed titles per dump day, emitting each day's result once, when it closes.
 
     Rows landing at or after their day's close are too late: they go to
     ``out_dir/dropped`` instead of being lost. The others feed a session window per
-    (day, title) whose gap reaches exactly to the day's close, so with a watermark on
-    arrival time each group is final, and appended to ``out_dir/closed``, as soon as
-    arrivals pass that close. State is one small row per open (day, title).
+    (day, title) whose gap reaches exactly to the day's close; a second, chained
+    aggregation counts those groups per day. With a watermark on arrival time both
+    are final as soon as arrivals pass the close, and the day's row (titles, rows) is
+    appended to ``out_dir/closed`` once. State is one small row per open (day, title)
+    and per open day.
     """
     marked = mark_late(changes_stream, close_after_hours)
-    on_time = (marked.where(F.col("_open_s") > 0)
-               .withWatermark("landed_at", "0 seconds")
-               .groupBy("dump_date", "tconst",
-                        F.session_window("landed_at", F.make_interval(secs=F.col("_open_s"))))
-               .agg(F.count(F.lit(1)).alias("rows"))
-               .select("dump_date", "tconst", "rows"))
+    per_title = (marked.where(F.col("_open_s") > 0)
+                 .withWatermark("landed_at", "0 seconds")
+                 .groupBy("dump_date", "tconst",
+                          F.session_window("landed_at", F.make_interval(secs=F.col("_open_s"))))
+                 .agg(F.count(F.lit(1)).alias("rows")))
+    per_day = (per_title.groupBy("dump_date", F.window(F.window_time("session_window"), "1 day"))
+               .agg(F.count(F.lit(1)).alias("titles"), F.sum("rows").alias("rows"))
+               .select("dump_date", F.col("titles").cast("bigint"), F.col("rows").cast("bigint")))
     dropped = marked.where(F.col("_open_s") <= 0).select("tconst", "dump_date", "landed_at")
-    q1 = _run(on_time.writeStream.format("parquet").outputMode("append")
+    q1 = _run(per_day.writeStream.format("parquet").outputMode("append")
               .option("path", fs.join(out_dir, "closed"))
               .option("checkpointLocation", fs.join(checkpoint, "closed")), available_now)
     q2 = _run(dropped.writeStream.format("parquet").outputMode("append")
@@ -157,26 +161,24 @@ def daily_counts(spark: SparkSession, out_dir: str, landed: DataFrame | None = N
                  close_after_hours: int = 48) -> DataFrame:
     """Per dump day: distinct titles and rows counted, and rows dropped as too late.
 
-    Days close in dump-date order and all groups of a day close together, so the
-    days not yet emitted are exactly those after the newest emitted one. When a
-    finite replay ends before arrivals pass their close (or before the stream runs
-    the batch that evicts them), pass the ``landed`` rows: only those later days are
-    read from them and counted by the same rule.
+    Days close in dump-date order, so the days not yet emitted are exactly those after
+    the newest emitted one. When a finite replay ends before arrivals pass their
+    close (or before the stream runs the batch that evicts them), pass the ``landed``
+    rows: only those later days are read from them and counted by the same rule.
     """
-    closed = spark.read.schema("dump_date DATE, tconst STRING, rows BIGINT").parquet(
+    closed = spark.read.schema("dump_date DATE, titles BIGINT, rows BIGINT").parquet(
         fs.join(out_dir, "closed"))
     if landed is not None:
         newest_closed = closed.select(F.max("dump_date")).scalar()
         later = landed.where(F.col("dump_date") > newest_closed) if closed.take(1) else landed
         pending = (mark_late(later, close_after_hours).where(F.col("_open_s") > 0)
-                   .groupBy("dump_date", "tconst").agg(F.count(F.lit(1)).alias("rows")))
+                   .groupBy("dump_date").agg(F.count_distinct("tconst").alias("titles"),
+                                             F.count(F.lit(1)).alias("rows")))
         closed = closed.unionByName(pending)
     dropped = spark.read.schema("tconst STRING, dump_date DATE, landed_at TIMESTAMP").parquet(
         fs.join(out_dir, "dropped"))
-    counted = closed.groupBy("dump_date").agg(F.count(F.lit(1)).alias("titles"),
-                                              F.sum("rows").alias("rows"))
     late = dropped.groupBy("dump_date").agg(F.count(F.lit(1)).alias("dropped"))
-    j = counted.join(late, "dump_date", "full_outer")
+    j = closed.join(late, "dump_date", "full_outer")
     return j.select("dump_date", F.coalesce("titles", F.lit(0)).cast("bigint").alias("titles"),
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                     F.coalesce("dropped", F.lit(0)).cast("bigint").alias("dropped"))
