@@ -2,9 +2,10 @@
 
 People are linked when credited on the same title. The person-person graph is
 never materialised for components and distances: both run on the bipartite
-person-title graph, whose size is the number of credits. Each round is a pair of
-joins and map-side-combined aggregations; the loop state is checkpointed to the
-session's shared checkpoint folder every round, so lineage stays one round deep
+person-title graph, whose size is the number of credits. The static links are
+cached once per join key in that key's layout, so a round shuffles only the per-node
+state and combined aggregates, never the links; the loop state is checkpointed to
+the session's shared checkpoint folder every round, so lineage stays one round deep
 and a lost executor costs at most that round.
 
 A person credited on half of all titles makes the join on the person key skewed;
@@ -25,6 +26,16 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _laid_out_by(df: DataFrame, col: str) -> DataFrame:
+    """Cache ``df`` hash-partitioned on ``col`` (a cache keeps its layout, so joins on
+    ``col`` in later rounds shuffle only the other side). Rebuilt from lineage if an
+    executor holding it is lost."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = df.repartition(parts, col).persist()
+    out.count()
+    return out
+
+
 def connected_components(links: DataFrame, node: str = "nconst", via: str = "tconst",
                          max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
@@ -34,11 +45,12 @@ def connected_components(links: DataFrame, node: str = "nconst", via: str = "tco
     no label changes. Returns (node, component, size).
     """
     edges = links.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
-    edges = _checkpoint(edges)
-    labels = _checkpoint(edges.select("n").distinct().withColumn("label", F.col("n")))
+    by_node, by_via = _laid_out_by(edges, "n"), _laid_out_by(edges, "v")
+    labels = _checkpoint(by_node.select("n").distinct().withColumn("label", F.col("n")))
     for _ in range(max_rounds):
-        via_label = (edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl")))
-        offered = (edges.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("offer")))
+        via_label = (by_node.join(labels.hint("shuffle_hash"), "n")
+                     .groupBy("v").agg(F.min("label").alias("vl")))
+        offered = (by_via.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("offer")))
         new = (labels.join(offered, "n", "left")
                .select("n", F.least("label", F.coalesce("offer", "label")).alias("label"),
                        (F.coalesce("offer", "label") < F.col("label")).alias("_changed")))
@@ -49,6 +61,8 @@ def connected_components(links: DataFrame, node: str = "nconst", via: str = "tco
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    by_node.unpersist()
+    by_via.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("n").alias(node), F.col("label").alias("component"), F.col("size").cast("bigint"))
@@ -61,19 +75,22 @@ def hop_distances(links: DataFrame, source: str, node: str = "nconst", via: str
     Each round moves the frontier to the via values it touches and back to their
     nodes, dropping nodes already reached. Returns (node, distance).
     """
-    edges = _checkpoint(links.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct())
-    start = edges.where(F.col("n") == source).select("n").distinct()
+    edges = links.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
+    by_node, by_via = _laid_out_by(edges, "n"), _laid_out_by(edges, "v")
+    start = by_node.where(F.col("n") == source).select("n").distinct()
     reached = _checkpoint(start.withColumn("distance", F.lit(0)))
     frontier = reached.select("n")
     for d in range(1, max_rounds + 1):
-        vias = edges.join(frontier, "n", "left_semi").select("v").distinct()
-        nxt = (edges.join(vias, "v", "left_semi").select("n").distinct()
+        vias = by_node.join(frontier, "n", "left_semi").select("v").distinct()
+        nxt = (by_via.join(vias, "v", "left_semi").select("n").distinct()
                .join(reached.select("n"), "n", "left_anti"))
         nxt = _checkpoint(nxt)
         if nxt.limit(1).count() == 0:
             break
         reached = _checkpoint(reached.unionByName(nxt.withColumn("distance", F.lit(d))))
         frontier = nxt
+    by_node.unpersist()
+    by_via.unpersist()
     return reached.select(F.col("n").alias(node), F.col("distance").cast("int"))
 
 
@@ -103,13 +120,9 @@ def pagerank(links: DataFrame, node: str = "nconst", via: str = "tconst", dampin
     n_nodes = nodes.count()
     edges = co_links(links, node, via)
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    # Links are laid out by source once and kept cached in that layout (a cache keeps
-    # its partitioning, a checkpoint does not), so each round shuffles only the scores.
-    # They are rebuilt from the credits if an executor holding them is lost.
-    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out_w = (edges.join(deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w"))
-             .repartition(parts, "src").persist())
-    out_w.count()
+    # Links are laid out by source once, so each round shuffles only the scores.
+    out_w = _laid_out_by(edges.join(deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")),
+                         "src")
     has_links = deg.select(F.col("src").alias("n"), F.lit(True).alias("linked"))
     ranks = _checkpoint(nodes.join(has_links, "n", "left")
                         .select("n", F.coalesce("linked", F.lit(False)).alias("linked"),
