@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: adaptive execution (runtime re-planning, partition
-# coalescing and skew-join splitting), UTC timestamps, Arrow for Pandas UDFs.
+# coalescing and skew-join splitting), UTC timestamps, Arrow for Pandas UDFs. Jobs
+# run unattended, so no web UI is started; stage times come from event logs.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
