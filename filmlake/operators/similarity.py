@@ -1,15 +1,8 @@
-"""Near-duplicate sets: an exact prefix-filtered similarity join, and MinHash LSH.
+"""Near-duplicate sets by an exact, prefix-filtered similarity join.
 
-:func:`similar_sets_exact` finds every pair above a Jaccard threshold and suits small
-sets (a title's principal credits). :func:`similar_sets` is the approximate route
-for large sets, where prefixes grow long.
-
-For MinHash, each set gets a signature of ``bands x rows`` minimum hashes, computed in one
-map-side-combined aggregation. Sets agreeing on every hash of some band become
-candidate pairs; only candidates have their exact Jaccard similarity computed, from
-their (small) member arrays. A pair of similarity s is a candidate with
-probability 1 - (1 - s^rows)^bands: about 0.98 at s = 0.8 for 10 bands of 5 rows,
-and about 0.003 at s = 0.2, so all pairs are never compared.
+Pairs are only ever formed between sets that share a rare item near the front of
+both, so an item held by a large share of all sets never becomes a join key on its
+own, and every pair above the threshold is found and scored exactly.
 """
 
 from __future__ import annotations
@@ -18,39 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def minhash_signatures(members: DataFrame, set_col: str, item_col: str, n_hashes: int) -> DataFrame:
-    """(set, h0..h{n-1}, items): per-set minimum of n seeded 64-bit hashes, and its members."""
-    hashes = [F.min(F.xxhash64(F.lit(i), F.col(item_col))).alias(f"h{i}") for i in range(n_hashes)]
-    return members.groupBy(set_col).agg(*hashes, F.array_sort(F.collect_set(item_col)).alias("items"))
-
-
-def similar_sets(members: DataFrame, set_col: str, item_col: str, min_items: int = 3,
-                 min_jaccard: float = 0.8, bands: int = 10, rows: int = 5) -> DataFrame:
-    """Pairs (a, b), a < b, of sets with exact Jaccard similarity >= ``min_jaccard``.
-
-    Approximate in recall only: every reported pair and its similarity are exact.
-    """
-    m = members.select(set_col, item_col).distinct()
-    sig = minhash_signatures(m, set_col, item_col, bands * rows).where(F.size("items") >= int(min_items))
-    band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"h{b * rows + r}") for r in range(rows)]).alias("key"))
-        for b in range(bands)])
-    buckets = sig.select(F.col(set_col).alias("s"), F.explode(band_keys).alias("bk")).select(
-        "s", "bk.band", "bk.key")
-    x, y = buckets.alias("x"), buckets.alias("y")
-    cand = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key"))
-                   & (F.col("x.s") < F.col("y.s")))
-             .select(F.col("x.s").alias("a"), F.col("y.s").alias("b")).distinct())
-    items = sig.select(F.col(set_col).alias("s"), "items")
-    ia = items.select(F.col("s").alias("a"), F.col("items").alias("ia"))
-    ib = items.select(F.col("s").alias("b"), F.col("items").alias("ib"))
-    scored = cand.join(ia, "a").join(ib, "b").select(
-        "a", "b", (F.size(F.array_intersect("ia", "ib")).cast("double")
-                   / F.size(F.array_union("ia", "ib"))).alias("jaccard"))
-    return scored.where(F.col("jaccard") >= float(min_jaccard))
-
-
 def similar_sets_exact(members: DataFrame, set_col: str, item_col: str, min_items: int = 3,
                        min_jaccard: float = 0.6) -> DataFrame:
     """All pairs (a, b), a < b, of sets with Jaccard similarity >= ``min_jaccard``, exactly.
