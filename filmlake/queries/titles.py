@@ -12,6 +12,7 @@ from filmlake.operators.python_filter import filter_python
 from filmlake.operators.ranking import rank_by_counting, rank_within
 from filmlake.plans import catalogue as cat
 from filmlake.sources.feeds import LANDED_TABLES, read_landed
+from filmlake.storage.fs import work_root
 
 from filmlake.queries.catalogue import (LOAD_RATINGS_SQL, LOAD_TITLES_SQL,
                                         TITLE_GENRES_SQL, TITLES_GENRES_RATINGS_SQL)
@@ -250,13 +251,17 @@ def duplicate_title_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Titles sharing a normalised title, type and start year with at least one other.
 
     Group sizes come from a map-side-combined count joined back on the group key, so
-    a large group is never gathered into one task.
+    a large group (thousands of episodes titled alike in one year) is never gathered
+    into one task, as it would be under a window.
     """
     tb = read_landed(spark, base, "title_basics").where(
         F.col("primaryTitle").isNotNull() & F.col("startYear").isNotNull())
     keyed = tb.select("tconst", normalise_title("primaryTitle").alias("match_key"),
                       "titleType", "startYear")
-    keyed = keyed.persist()
+    # The normalised key is computed once (in Python, batched) and kept in the shared
+    # checkpoint folder: both the group count and the join back read it.
+    work_root(spark)
+    keyed = keyed.checkpoint(eager=True)
     sizes = (keyed.groupBy("match_key", "titleType", "startYear")
              .agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2))
     out = keyed.join(sizes, ["match_key", "titleType", "startYear"], "inner")

@@ -53,3 +53,12 @@ def test_full_rank_is_computed_from_counts(spark):
 
 def test_python_only_where_needed(spark):
     assert "ArrowEvalPython" in plan_of(titles.retitled_titles(spark, sf_dir("sf0.01")))
+
+
+def test_first_page_keeps_n_rows_per_task(spark):
+    assert "TakeOrderedAndProject" in plan_of(titles.first_titles_by_id(spark, sf_dir("sf0.01")))
+
+
+def test_global_top_k_broadcasts_only_the_k_bounded_ranks(spark):
+    plan = plan_of(people.most_credited_artists(spark, sf_dir("sf0.01")))
+    assert "TakeOrderedAndProject" in plan and "BroadcastExchange" in plan
