@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmlake.plans.landing import QUARANTINE_TABLE, landed_table, load_feed_lines
 from filmlake.sources import lines as ln
 from filmlake.sources.feeds import read_landed
+from filmlake.storage.fs import fresh_dir
 
 FEEDS = tuple(ln.FEED_COLUMNS)
 
@@ -42,8 +44,14 @@ def parse_name_feed_quoted(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_feed_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Every malformed data line of the three feeds, raw, with the reason it was set aside."""
-    return _union([ln.quarantined(_classified(spark, base, f)) for f in FEEDS])
+    """Every malformed data line of the three feeds, raw, with the reason it was set aside.
+
+    The lines are landed: each feed's parsed table and the quarantine are committed
+    side by side, and the committed quarantine is returned.
+    """
+    dest = fresh_dir(spark, "landing")
+    load_feed_lines(read_landed(spark, base, "feed_lines"), dest)
+    return landed_table(spark, dest, QUARANTINE_TABLE)
 
 
 def feed_file_report(spark: SparkSession, base: str) -> DataFrame:

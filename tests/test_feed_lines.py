@@ -214,3 +214,15 @@ def test_file_report_matches_python(spark, scale):
     got = {r.file_name: (r.feed, r.lines, r.blank, r.parsed, r.quarantined, r.header_ok)
            for r in q.feed_file_report(spark, sf_dir(scale)).collect()}
     assert got == want
+
+
+def test_landing_commits_parsed_tables_beside_the_quarantine(spark, tmp_out):
+    from filmlake.plans.landing import PARSED_TABLES, QUARANTINE_TABLE, landed_table, load_feed_lines
+    base = sf_dir("odd")
+    lines = spark.read.parquet(f"{base}/feed_lines.parquet")
+    commits = dict(load_feed_lines(lines, tmp_out))
+    assert set(commits) == set(PARSED_TABLES.values()) | {QUARANTINE_TABLE}
+    assert rows_of(landed_table(spark, tmp_out, "parsed_name_basics")) == rows_of(q.parse_name_feed(spark, base))
+    total = sum(c.rows for c in commits.values())
+    data_lines = lines.where("line_no > 1 AND regexp_replace(line, '\\\\r$', '') <> ''").count()
+    assert total == data_lines
