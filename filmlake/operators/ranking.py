@@ -55,23 +55,39 @@ def top_k_overall(df: DataFrame, score: str, k: int, rank_col: str = "rank") ->
 
 def rank_by_counting(df: DataFrame, by: Sequence[str], score: str, rank_col: str = "rank",
                      descending: bool = True) -> DataFrame:
-    """Competition rank of ``score`` descending within ``by``, for every row, without
-    sorting a whole group in one task.
+    """Competition rank of ``score`` within ``by`` for every row, without sorting a
+    whole group in one task.
 
-    Rows are first counted per (group, score) with a map-side combine; the running
-    count over those distinct scores gives each score's rank (1 + rows strictly
-    higher; NULL last at 1 + the group's non-NULL rows). The small (group, score,
-    rank) table is joined back, which adaptive execution broadcasts when it is small
-    and splits when one (group, score) pair is hot. A group holding a third of all
-    rows therefore never lands whole on one task, as it would under a plain window.
+    Rows are first counted per (group, score) with a map-side combine. A rank is 1 +
+    the rows of the group ordered strictly before the score (NULL scores last, at 1 +
+    the group's non-NULL rows), which is a running sum over those counts. The running
+    sum is computed in range-partitioned pieces: each piece sums its own slice of a
+    group, and a small table of piece totals (at most pieces x groups rows) supplies
+    the offset of every earlier piece. The (group, score, rank) table is then joined
+    back. So neither a group holding a third of all rows nor a score column with as
+    many values as rows ever lands whole on one task.
     """
     counts = df.groupBy(*by, score).agg(F.count(F.lit(1)).alias("_n"))
     order = F.col(score).desc_nulls_last() if descending else F.col(score).asc_nulls_last()
-    w = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select(
+    pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (counts.repartitionByRange(pieces, *[F.col(b).asc_nulls_first() for b in by], order)
+              .withColumn("_piece", F.spark_partition_id()))
+    before_here = Window.partitionBy("_piece", *by).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_local", F.coalesce(F.sum("_n").over(before_here), F.lit(0)))
+    earlier_pieces = Window.partitionBy(*by).orderBy("_piece").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_piece", *by).agg(F.sum("_n").alias("_total"))
+               .withColumn("_offset", F.coalesce(F.sum("_total").over(earlier_pieces), F.lit(0)))
+               .select(F.col("_piece").alias("_op"), *[F.col(b).alias(f"_ob_{i}") for i, b in enumerate(by)],
+                       "_offset"))
+    piece_cond = F.col("_piece") == F.col("_op")
+    for i, b in enumerate(by):
+        piece_cond = piece_cond & F.col(b).eqNullSafe(F.col(f"_ob_{i}"))
+    ranks = ranged.join(offsets, piece_cond, "inner").select(
         *[F.col(b).alias(f"_by_{i}") for i, b in enumerate(by)],
         F.col(score).alias("_score"),
-        (F.lit(1) + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("int").alias(rank_col))
+        (F.lit(1) + F.col("_offset") + F.col("_local")).cast("int").alias(rank_col))
     cond = F.col(score).eqNullSafe(F.col("_score"))
     for i, b in enumerate(by):
         cond = cond & F.col(b).eqNullSafe(F.col(f"_by_{i}"))
