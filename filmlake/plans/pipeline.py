@@ -8,6 +8,7 @@ load writes nothing at all.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,13 @@ def write_table(df: DataFrame, dest: str, table: str) -> Commit:
     return write_snapshot(df, table_dir(dest, table), PARTITIONS.get(table, ()))
 
 
+def write_tables(frames: dict[str, DataFrame], dest: str, parallel: int = 4) -> dict[str, Commit]:
+    """Write independent tables as concurrent jobs; every table commits on its own."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
+        futures = {name: pool.submit(write_table, df, dest, name) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def read_table(spark: SparkSession, dest: str, table: str, version: int | None = None) -> DataFrame:
     return read_snapshot(spark, table_dir(dest, table), version)
 
@@ -77,14 +85,16 @@ def load_artists(name_basics: DataFrame, dest: str, max_year: int | None = None,
                  limit: int = 20) -> list[Commit]:
     """Gate on years below 1000, then write the artist dimension and both bridges."""
     check_bad_years(name_basics, limit)
-    return [write_table(cat.artist_professions(name_basics), dest, "artists_prmry_profession"),
-            write_table(cat.artist_known_for_titles(name_basics), dest, "artists_knwnfor_titles"),
-            write_table(cat.artists(name_basics, max_year), dest, "artists")]
+    done = write_tables({"artists_prmry_profession": cat.artist_professions(name_basics),
+                         "artists_knwnfor_titles": cat.artist_known_for_titles(name_basics),
+                         "artists": cat.artists(name_basics, max_year)}, dest)
+    return list(done.values())
 
 
 def load_titles(title_basics: DataFrame, dest: str) -> list[Commit]:
-    return [write_table(cat.titles(title_basics), dest, "titles"),
-            write_table(cat.title_genres(title_basics), dest, "titles_genres")]
+    done = write_tables({"titles": cat.titles(title_basics),
+                         "titles_genres": cat.title_genres(title_basics)}, dest)
+    return list(done.values())
 
 
 def load_ratings(title_ratings: DataFrame, dest: str) -> list[Commit]:
@@ -133,19 +143,25 @@ def refresh_all(spark: SparkSession, feeds: Feeds, dest: str, max_year: int | No
     report = check_join(cat.ratings(feeds.title_ratings), cat.titles(feeds.title_basics), gate, rule)
     record_gate(spark, dest, "join_completeness_gate", report)
 
-    commits: list[Commit] = []
-    commits += [write_table(cat.artist_professions(feeds.name_basics), dest, "artists_prmry_profession"),
-                write_table(cat.artist_known_for_titles(feeds.name_basics), dest, "artists_knwnfor_titles"),
-                write_table(cat.artists(feeds.name_basics, max_year), dest, "artists")]
-    commits += load_titles(feeds.title_basics, dest)
-    commits += load_ratings(feeds.title_ratings, dest)
+    # Tables that do not read each other are written as concurrent Spark jobs; each
+    # still commits on its own, and the summaries read the committed snapshots.
+    loads = {
+        "artists_prmry_profession": cat.artist_professions(feeds.name_basics),
+        "artists_knwnfor_titles": cat.artist_known_for_titles(feeds.name_basics),
+        "artists": cat.artists(feeds.name_basics, max_year),
+        "titles": cat.titles(feeds.title_basics),
+        "titles_genres": cat.title_genres(feeds.title_basics),
+        "title_ratings": cat.ratings(feeds.title_ratings),
+    }
+    done = write_tables(loads, dest)
     titles_df = read_table(spark, dest, "titles")
     ratings_df = read_table(spark, dest, "title_ratings")
     genres_df = read_table(spark, dest, "titles_genres")
-    commits.append(write_table(cat.top_movies_by_year(titles_df, ratings_df, k), dest,
-                               "top_5_movies_by_year"))
-    commits.append(write_table(cat.genre_year_ratings(titles_df, ratings_df, genres_df), dest,
-                               "titles_genres_ratings"))
+    done.update(write_tables({
+        "top_5_movies_by_year": cat.top_movies_by_year(titles_df, ratings_df, k),
+        "titles_genres_ratings": cat.genre_year_ratings(titles_df, ratings_df, genres_df),
+    }, dest))
+    commits = [done[t] for t in ALL_TABLES]
     named = list(zip(ALL_TABLES, commits))
     return commits_frame(spark, named)
 
