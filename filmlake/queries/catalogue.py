@@ -23,6 +23,13 @@ def feeds_from(spark: SparkSession, base: str) -> pl.Feeds:
                     read_landed(spark, base, "title_ratings"))
 
 
+def _store_titles_and_ratings(spark: SparkSession, base: str, dest: str) -> None:
+    """Commit titles, their genre bridge and the ratings, as concurrent writes."""
+    tb = read_landed(spark, base, "title_basics")
+    pl.write_tables({"titles": cat.titles(tb), "titles_genres": cat.title_genres(tb),
+                     "title_ratings": cat.ratings(read_landed(spark, base, "title_ratings"))}, dest)
+
+
 def load_artists(spark: SparkSession, base: str, max_year: int | None = None) -> DataFrame:
     """Gate the people feed, write artists and both bridges as new versions, return the artists."""
     dest = fresh_dir(spark, "artists")
@@ -75,8 +82,7 @@ def top_5_movies_by_year(spark: SparkSession, base: str, k: int = 5,
     registered job records the gate's verdict (``gate='report'``) instead of stopping.
     """
     dest = fresh_dir(spark, "top-movies")
-    pl.load_titles(read_landed(spark, base, "title_basics"), dest)
-    pl.load_ratings(read_landed(spark, base, "title_ratings"), dest)
+    _store_titles_and_ratings(spark, base, dest)
     pl.process_top_movies(spark, dest, k=k, gate=gate)
     return pl.read_table(spark, dest, "top_5_movies_by_year")
 
@@ -84,8 +90,7 @@ def top_5_movies_by_year(spark: SparkSession, base: str, k: int = 5,
 def titles_genres_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Load titles and ratings, write the genre-by-year summary and return it."""
     dest = fresh_dir(spark, "genre-year")
-    pl.load_titles(read_landed(spark, base, "title_basics"), dest)
-    pl.load_ratings(read_landed(spark, base, "title_ratings"), dest)
+    _store_titles_and_ratings(spark, base, dest)
     pl.process_genre_summary(spark, dest)
     return pl.read_table(spark, dest, "titles_genres_ratings")
 
