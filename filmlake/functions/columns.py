@@ -7,6 +7,7 @@ code generation and never leave the JVM.
 from __future__ import annotations
 
 import datetime
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,8 +46,12 @@ def clean_year(c: str | Column, max_year: int | None = None) -> Column:
 
 
 def split_list(c: str | Column, sep: str = ",") -> Column:
-    """Split comma-joined text on every separator; pieces are kept exactly as written."""
-    return F.split(col_of(c), sep, -1)
+    """Split joined text on every separator; pieces are kept exactly as written.
+
+    ``sep`` is plain text (it is escaped before Spark reads it as a pattern), and a
+    limit of -1 keeps trailing empty pieces.
+    """
+    return F.split(col_of(c), re.escape(sep), -1)
 
 
 def decade(c: str | Column) -> Column:
