@@ -169,3 +169,12 @@ def test_gate_rules_choose_the_verdict(spark, feeds):
     assert not pl.check_join(ratings, titles_df, gate="report")["strict_pass"]
     with pytest.raises(ValueError):
         pl.check_join(ratings, titles_df, rule="other")
+
+
+def test_list_separator_is_plain_text(spark):
+    from filmlake.operators.lists import explode_list
+    df = spark.createDataFrame([("k1", "a|b||c"), ("k2", "a.b")], "k STRING, v STRING")
+    got = sorted(tuple(r) for r in explode_list(df, "k", "v", sep="|").collect())
+    assert got == [("k1", ""), ("k1", "a"), ("k1", "b"), ("k1", "c"), ("k2", "a.b")]
+    dots = sorted(r.v for r in explode_list(df, "k", "v", sep=".").where("k = 'k2'").collect())
+    assert dots == ["a", "b"]
