@@ -7,6 +7,8 @@ pass; both are committed as versions beside each other.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.sources import lines as ln
@@ -20,15 +22,25 @@ QUARANTINE_TABLE = "feed_quarantine"
 
 
 def load_feed_lines(lines: DataFrame, dest: str, quoted: bool = False) -> list[tuple[str, Commit]]:
-    """Write every feed's parsed records and one quarantine of all malformed lines."""
-    spark = lines.sparkSession
-    fs.work_root(spark)
-    commits, bad = [], None
-    for feed, table in PARSED_TABLES.items():
+    """Write every feed's parsed records and one quarantine of all malformed lines.
+
+    Feeds are independent, so each is classified, checkpointed and written as its own
+    concurrent job; the quarantine is written from the three checkpoints.
+    """
+    fs.work_root(lines.sparkSession)
+
+    def land_feed(feed: str, table: str):
         classified = ln.classify(lines, feed, quoted).checkpoint(eager=True)
-        commits.append((table, write_snapshot(ln.parsed_records(classified, feed), fs.join(dest, table))))
-        part = ln.quarantined(classified)
-        bad = part if bad is None else bad.unionByName(part)
+        commit = write_snapshot(ln.parsed_records(classified, feed), fs.join(dest, table))
+        return (table, commit), ln.quarantined(classified)
+
+    with ThreadPoolExecutor(max_workers=len(PARSED_TABLES)) as pool:
+        landed = [f.result() for f in [pool.submit(land_feed, feed, table)
+                                       for feed, table in PARSED_TABLES.items()]]
+    bad = landed[0][1]
+    for _, part in landed[1:]:
+        bad = bad.unionByName(part)
+    commits = [c for c, _ in landed]
     commits.append((QUARANTINE_TABLE, write_snapshot(bad, fs.join(dest, QUARANTINE_TABLE))))
     return commits
 
