@@ -78,8 +78,9 @@ def top_5_movies_by_year(spark: SparkSession, base: str, k: int = 5,
                          gate: str = "report") -> DataFrame:
     """Load titles and ratings, gate the join, write the top-k table and return it.
 
-    The landed sample data carries orphan and duplicate ratings on purpose, so the
-    registered job records the gate's verdict (``gate='report'``) instead of stopping.
+    Landed ratings routinely carry orphan, id-less and repeated rows, so by default
+    this job records the gate's verdict beside the tables (``gate='report'``) and
+    ranks what joins; ``gate='enforce'`` stops the load instead and writes nothing.
     """
     dest = fresh_dir(spark, "top-movies")
     _store_titles_and_ratings(spark, base, dest)
