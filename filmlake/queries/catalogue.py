@@ -98,7 +98,11 @@ def titles_genres_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, base: str, max_year: int | None = None, k: int = 5,
                 gate: str = "report") -> DataFrame:
-    """Full refresh of the eight stored tables into a fresh folder; one row per commit."""
+    """Full refresh of the eight stored tables into a fresh folder; one row per commit.
+
+    The bad-year gate always stops a bad load; the join gate records its verdict by
+    default (``gate='report'``), as in :func:`top_5_movies_by_year`.
+    """
     dest = fresh_dir(spark, "refresh")
     return pl.refresh_all(spark, feeds_from(spark, base), dest, max_year=max_year, k=k, gate=gate)
 
