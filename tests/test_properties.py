@@ -133,3 +133,27 @@ def test_heavy_hitter_bounds_with_few_counters(spark, people, parts):
         if p in got:
             assert exact[p] - slack <= got[p] <= exact[p]
             assert exact[p] >= support * n - slack
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.booleans(), st.integers(0, 5)), min_size=1, max_size=5))
+def test_latest_version_is_the_last_committed(spark, steps):
+    import os
+    import tempfile
+
+    from filmlake.storage.versions import (committed_versions, read_snapshot, version_path,
+                                           write_parquet, write_snapshot)
+    path = os.path.join(tempfile.mkdtemp(prefix="filmlake-versions-"), "t")
+    last, numbers = None, []
+    for finished, n in steps:
+        if finished:
+            c = write_snapshot(spark.range(n), path)
+            last = n
+            numbers.append(c.version)
+        else:
+            v = len(os.listdir(path)) if os.path.exists(path) else 0
+            write_parquet(spark.range(n + 100), version_path(path, v), mode="errorifexists")
+    assert committed_versions(spark, path) == numbers
+    assert numbers == sorted(numbers) and len(set(numbers)) == len(numbers)
+    if last is not None:
+        assert sorted(r.id for r in read_snapshot(spark, path).collect()) == list(range(last))
