@@ -1,0 +1 @@
+"""Versioned Parquet tables and Hadoop file-system helpers."""
