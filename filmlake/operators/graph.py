@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.session import working_partitions
 from filmlake.storage.fs import work_root
 
 
@@ -30,8 +31,7 @@ def _laid_out_by(df: DataFrame, col: str) -> DataFrame:
     """Cache ``df`` hash-partitioned on ``col`` (a cache keeps its layout, so joins on
     ``col`` in later rounds shuffle only the other side). Rebuilt from lineage if an
     executor holding it is lost."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = df.repartition(parts, col).persist()
+    out = df.repartition(working_partitions(df.sparkSession), col).persist()
     out.count()
     return out
 

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmlake.session import working_partitions
+
 
 def rank_within(df: DataFrame, by: Sequence[str], score: str, rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: competition rank of ``score`` descending within ``by``."""
@@ -69,7 +71,7 @@ def rank_by_counting(df: DataFrame, by: Sequence[str], score: str, rank_col: str
     """
     counts = df.groupBy(*by, score).agg(F.count(F.lit(1)).alias("_n"))
     order = F.col(score).desc_nulls_last() if descending else F.col(score).asc_nulls_last()
-    pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = working_partitions(df.sparkSession)
     ranged = (counts.repartitionByRange(pieces, *[F.col(b).asc_nulls_first() for b in by], order)
               .withColumn("_piece", F.spark_partition_id()))
     before_here = Window.partitionBy("_piece", *by).orderBy(order).rowsBetween(

@@ -32,3 +32,14 @@ def build_session(master: str | None = None, app_name: str = "filmlake",
     for k, v in (extra or {}).items():
         b = b.config(k, v)
     return b.getOrCreate()
+
+
+def working_partitions(spark: SparkSession) -> int:
+    """Partitions for data a job lays out itself (cached links, ranked pieces, state).
+
+    Four per core of the cluster keeps every core busy with room for uneven pieces,
+    and never more than the session's shuffle partitions.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, 4 * cores))
