@@ -10,8 +10,7 @@ from filmlake.plans import catalogue as cat
 from filmlake.plans import changes as ch
 from filmlake.plans import pipeline as pl
 from filmlake.sources.feeds import read_landed
-from filmlake.storage.fs import fresh_dir, join
-from filmlake.storage.versions import write_snapshot
+from filmlake.storage.fs import fresh_dir
 
 from filmlake.queries.catalogue import LOAD_RATINGS_SQL, LOAD_TITLES_SQL
 
@@ -25,8 +24,8 @@ def merge_rating_changes(spark: SparkSession, base: str) -> DataFrame:
     dest = fresh_dir(spark, "merge")
     ratings_df = cat.ratings(read_landed(spark, base, "title_ratings"))
     changes = read_landed(spark, base, "rating_changes")
-    pl.write_table(ratings_df, dest, "title_ratings")
-    write_snapshot(ch.invalid_changes(changes), join(dest, "rating_changes_quarantine"))
+    pl.write_tables({"title_ratings": ratings_df,
+                     "rating_changes_quarantine": ch.invalid_changes(changes)}, dest)
     stored = pl.read_table(spark, dest, "title_ratings")
     pl.write_table(ch.merge_changes(stored, changes), dest, "title_ratings")
     return pl.read_table(spark, dest, "title_ratings")
