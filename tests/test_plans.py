@@ -62,3 +62,13 @@ def test_first_page_keeps_n_rows_per_task(spark):
 def test_global_top_k_broadcasts_only_the_k_bounded_ranks(spark):
     plan = plan_of(people.most_credited_artists(spark, sf_dir("sf0.01")))
     assert "TakeOrderedAndProject" in plan and "BroadcastExchange" in plan
+
+
+def test_counted_ranks_use_range_pieces(spark):
+    plan = plan_of(titles.rank_titles_within_genre(spark, sf_dir("sf0.01")))
+    assert "rangepartitioning" in plan and "Window" in plan
+
+
+def test_landing_partitioned_writes_are_rebalanced(spark):
+    df = cat.titles(read_landed(spark, sf_dir("sf0.01"), "title_basics")).hint("rebalance", "startYear")
+    assert "RebalancePartitions" in df._jdf.queryExecution().optimizedPlan().toString()
