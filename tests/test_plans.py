@@ -69,6 +69,6 @@ def test_counted_ranks_use_range_pieces(spark):
     assert "rangepartitioning" in plan and "Window" in plan
 
 
-def test_landing_partitioned_writes_are_rebalanced(spark):
+def test_rebalance_hint_reaches_the_plan(spark):
     df = cat.titles(read_landed(spark, sf_dir("sf0.01"), "title_basics")).hint("rebalance", "startYear")
     assert "RebalancePartitions" in df._jdf.queryExecution().optimizedPlan().toString()
