@@ -53,7 +53,7 @@ def read_landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | str | None = None, *,
              quoted: bool = False, infer: bool = False,
-             corrupt_column: str | None = None) -> DataFrame:
+             corrupt_column: str | None = None, partitions: int | None = None) -> DataFrame:
     """Read tab-separated feed files (any Hadoop path or glob, gzip or plain).
 
     Fields are trimmed before NULL matching, so a padded ``\\N`` and an empty field
@@ -63,7 +63,9 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str | None = N
     queries that reference only the corrupt-record column of an unpersisted read.
 
     Gzip files do not split, so each file is one task: land many files, or pass a
-    glob, for parallel reads.
+    glob, for parallel reads. ``partitions`` spreads the parsed rows over that many
+    partitions right after the read, so the steps that follow run in parallel even
+    when one large gzip file arrives.
     """
     reader = (spark.read.option("sep", "\t").option("header", True)
               .option("nullValue", "\\N").option("emptyValue", None)
@@ -80,6 +82,8 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str | None = N
     df = reader.csv(path)
     if corrupt_column and not infer:
         df = df.persist()
+    if partitions:
+        df = df.repartition(int(partitions))
     return df
 
 

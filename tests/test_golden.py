@@ -178,3 +178,11 @@ def test_list_separator_is_plain_text(spark):
     assert got == [("k1", ""), ("k1", "a"), ("k1", "b"), ("k1", "c"), ("k2", "a.b")]
     dots = sorted(r.v for r in explode_list(df, "k", "v", sep=".").where("k = 'k2'").collect())
     assert dots == ["a", "b"]
+
+
+def test_tsv_rows_spread_after_reading(spark, tmp_out):
+    from pyspark.sql import functions as F
+    path = _land(tmp_out, "title.basics.tsv.gz", TITLE_FEED)
+    df = read_tsv(spark, path, schema_of("title_basics"), partitions=3)
+    assert df.count() == 11
+    assert df.select(F.spark_partition_id()).distinct().count() == 3
