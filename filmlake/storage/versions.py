@@ -72,7 +72,8 @@ def next_version(spark: SparkSession, path: str) -> int:
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   mode: str = "errorifexists", max_records_per_file: int = 5_000_000) -> None:
-    """Write ``df`` as Parquet at ``path``.
+    """Write ``df`` as Parquet at ``path``; an existing path is refused unless ``mode``
+    says otherwise (``"overwrite"`` replaces every file and partition there).
 
     With partition columns, rows are first rebalanced on them. ``REBALANCE`` lets
     adaptive execution split a hot partition value (one year holding a third of the
