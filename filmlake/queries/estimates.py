@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.functions.columns import decade
 from filmlake.operators.sampling import keyed_sample
 from filmlake.operators.sketches import heavy_hitters
 from filmlake.plans import catalogue as cat
@@ -54,3 +55,21 @@ def cluster_artists_by_genre(spark: SparkSession, base: str, k: int = 8, seed: i
     """K-means groups of people by the genre mix of their credited titles, for similar-artist browsing."""
     return models.cluster_artists(read_landed(spark, base, "title_principals"),
                                   read_landed(spark, base, "title_basics"), k, seed)
+
+
+def genre_rating_spread(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
+    """Where opinion on a genre is most divided: the interquartile range of its ratings
+    per decade, from mergeable quantile summaries (rank error 1/accuracy).
+
+    Rows are (genre piece, rating row) pairs with a rating and a start year; one row
+    per (decade, genre) with n, q25, q75 and iqr = q75 - q25.
+    """
+    tb = read_landed(spark, base, "title_basics").where(F.col("startYear").isNotNull())
+    j = (cat.title_genres(tb).join(cat.ratings(read_landed(spark, base, "title_ratings")), "titleId")
+         .join(cat.titles(tb).select("titleId", "startYear"), "titleId")
+         .where(F.col("averageRating").isNotNull()))
+    q = F.percentile_approx("averageRating", [0.25, 0.75], int(accuracy))
+    agg = j.groupBy(decade("startYear").alias("decade"), "genres").agg(
+        F.count(F.lit(1)).alias("n"), q.alias("q"))
+    return agg.select("decade", "genres", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q75"),
+                      (F.col("q")[1] - F.col("q")[0]).alias("iqr"))

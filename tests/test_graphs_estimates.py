@@ -214,3 +214,25 @@ def test_artist_clusters_cover_everyone_once(spark):
     assert all(0 <= r.cluster < 8 and r.genre_pieces > 0 for r in a)
     assert sorted(a) == sorted(b)
     assert len({r.cluster for r in a}) > 1
+
+
+def test_genre_rating_spread_within_rank_error(spark):
+    from filmlake.functions.columns import decade
+    from filmlake.queries.titles import _genres, _ratings, _titles
+    base = sf_dir(SCALE)
+    j = (_genres(spark, base).join(_ratings(spark, base), "titleId")
+         .join(_titles(spark, base).select("titleId", "startYear"), "titleId")
+         .where("averageRating IS NOT NULL AND startYear IS NOT NULL")
+         .select(decade("startYear").alias("decade"), "genres", "averageRating"))
+    groups = defaultdict(list)
+    for r in j.collect():
+        groups[(r.decade, r.genres)].append(r.averageRating)
+    got = estimates.genre_rating_spread(spark, base).collect()
+    assert {(r.decade, r.genres) for r in got} == set(groups)
+    for r in got:
+        vals = groups[(r.decade, r.genres)]
+        n = len(vals)
+        assert r.n == n and r.iqr == r.q75 - r.q25 >= 0
+        for q, v in ((0.25, r.q25), (0.75, r.q75)):
+            assert sum(x < v for x in vals) <= q * n + 0.01 * n + 1
+            assert sum(x <= v for x in vals) >= q * n - 0.01 * n - 1
