@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from filmlake.session import working_partitions
 from filmlake.storage.fs import work_root
+from filmlake.storage.scratch import store
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -36,36 +37,63 @@ def _laid_out_by(df: DataFrame, col: str) -> DataFrame:
     return out
 
 
-def connected_components(links: DataFrame, node: str = "nconst", via: str = "tconst",
-                         max_rounds: int = 100) -> DataFrame:
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """Smallest node of each node's connected component, from (a, b) edges.
+
+    Alternates two rewrites until the edges stand still. *Large star* links every larger
+    neighbour of a node to the node's smallest neighbour; *small star* does the same for
+    the node and its smaller neighbours. Every component ends as a star around its smallest
+    node after a number of rounds that grows with the logarithm of its size, however long
+    its chains. Minimums are combined before they are shuffled and stored, so the join that
+    hands them back can broadcast them or split a node with very many edges.
+    Returns (node, component) for every node that has an edge to another one.
+    """
+    def rewritten(pairs: DataFrame, larger: bool) -> DataFrame:
+        lowest = store(pairs.groupBy("a").agg(F.min("b").alias("_low")), "lowest")
+        low = F.least("a", "_low")
+        joined = pairs.join(lowest.df, "a")
+        if larger:
+            out = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), low.alias("b"))
+        else:
+            out = joined.select(F.explode(F.array("a", "b")).alias("a"), low.alias("b"))
+        return out.where("a <> b").distinct()
+
+    def mark(pairs: DataFrame) -> tuple:
+        return tuple(pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    down = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    current = store(edges.where("a <> b").select(*down).distinct(), "edges")
+    before = mark(current.df)
+    while True:
+        both = current.df.unionByName(current.df.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = store(rewritten(both, larger=True), "edges")
+        small = store(rewritten(large.df, larger=False), "edges")
+        current.drop()
+        large.drop()
+        current, after = small, mark(small.df)
+        if after == before:
+            return current.df.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                current.df.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        before = after
+
+
+def connected_components(links: DataFrame, node: str = "nconst", via: str = "tconst") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``links`` holds (node, via) pairs: two nodes are connected when they share a
-    ``via`` value. Labels spread by alternating minimums node -> via -> node until
-    no label changes. Returns (node, component, size).
+    ``links`` holds (node, via) pairs: two nodes are connected when they share a ``via``
+    value. Each via value links its nodes to its smallest one, which keeps the edges as few
+    as the links. Returns (node, component, size).
     """
-    edges = links.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
-    by_node, by_via = _laid_out_by(edges, "n"), _laid_out_by(edges, "v")
-    labels = _checkpoint(by_node.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(max_rounds):
-        via_label = (by_node.join(labels.hint("shuffle_hash"), "n")
-                     .groupBy("v").agg(F.min("label").alias("vl")))
-        offered = (by_via.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("offer")))
-        new = (labels.join(offered, "n", "left")
-               .select("n", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.coalesce("offer", "label") < F.col("label")).alias("_changed")))
-        new = _checkpoint(new)
-        changed = new.where("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    by_node.unpersist()
-    by_via.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("n").alias(node), F.col("label").alias("component"), F.col("size").cast("bigint"))
+    pairs = links.select(F.col(node).alias("a"), F.col(via).alias("v")).distinct()
+    centre = store(pairs.groupBy("v").agg(F.min("a").alias("b")), "centres").df
+    found = components_of_edges(pairs.where("v is not null").join(centre, "v").select("a", "b"))
+    labels = (pairs.where("a is not null").select("a").distinct()
+              .join(found, F.col("a") == F.col("node"), "left")
+              .select("a", F.coalesce("component", "a").alias("component")))
+    labels = store(labels, "components").df
+    sizes = store(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "sizes").df
+    return labels.join(sizes, "component").select(
+        F.col("a").alias(node), "component", F.col("size").cast("bigint"))
 
 
 def hop_distances(links: DataFrame, source: str, node: str = "nconst", via: str = "tconst",
