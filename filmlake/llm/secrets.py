@@ -21,8 +21,8 @@ KINDS = {
     "access": "AKIA[A-Z0-9]+",
     "hex": "[0-9a-f]+",
 }
-#: Runs of key characters with at least one digit and one letter, as long as a window.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[^0-9]{0,4096}[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Runs of key characters, at least as long as a window.
+CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Classes of characters from narrow to wide, and the least entropy, in bits per character, of a
 #: window of random ones.
@@ -106,8 +106,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     out = out.withColumn(known, F.array_sort(F.concat(*[
         _spans(kind, i, F.col(c)) for i, (kind, c) in enumerate(zip(KINDS, (assign, access, hexa)))])))
     harmless = lambda s: F.lit(False) if not ALLOWED else s.rlike("^(" + "|".join(f"({p})" for p in ALLOWED) + ")$")
-    suspects = F.filter(_located(F.col(text), F.col(candidates)), lambda c: c["match"].rlike("[A-Za-z]") & ~harmless(
-        c["match"]) & ~F.exists(known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
+    suspects = F.filter(_located(F.col(text), F.col(candidates)), lambda c: c["match"].rlike("[0-9]") & c["match"].rlike("[A-Za-z]")
+                        & ~harmless(c["match"]) & ~F.exists(known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
     parts = F.transform(suspects, lambda c: F.struct(c["start"].alias("at"), random_part(c["match"]).alias("part")))
     found = F.transform(F.filter(parts, lambda p: p["part"].isNotNull()), lambda p: F.struct(
         (p["at"] + p["part"]["start"]).alias("start"), (p["at"] + p["part"]["end"]).alias("end")))
@@ -122,6 +122,7 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: doc_id, how many of each known kind, the SHA-256 of their
     list and the list of all, as kind:start:end joined by commas."""
     found = find_secrets(read_documents(spark, folder).select("doc_id", "text"))
-    counts = [F.size(F.filter("known", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [F.size(F.filter("known", lambda s: s["order"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("known")).cast("binary"), 256).alias("base_sha256"),
                         _listed(F.array_sort(F.concat("known", "random"))).alias("spans"))
