@@ -11,8 +11,9 @@ encoding is what the merges give exactly if every two neighbouring pieces are wh
 give for those two alone. So the state after an arc is its piece, and a next arc weighs 0
 when the merges leave the two side by side, and infinity otherwise. One path has weight 0.
 
-Pieces never cross the start of a word or a line break, so the lattice falls apart into
-short ones, and paths of frequent words are remembered.
+Pieces never cross the start of a word, a line break or, in most vocabularies, the border
+between letters and other characters. There the lattice falls apart into short ones, and the
+paths of words are remembered.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ from sentencepiece import sentencepiece_model_pb2
 from filmlake.llm.documents import free_name, read_documents
 
 SPACE = "▁"  # stands for a space in pieces
-_SEGMENT = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-_REMEMBERED = 200_000  # words per task whose path is kept
+_WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+#: The same with letters and other characters apart, for vocabularies that never mix them.
+_LETTER = r"[^\W\d_¹²³]"  # raised digits count as word characters, but not as digits
+_LETTERS_APART = re.compile(rf"{SPACE}*{_LETTER}+|{SPACE}*(?:[^\w{SPACE}\n]|[\d_¹²³])+|{SPACE}+|\n")
+_REMEMBERED = 500_000  # words per Python process whose path is kept
 
 
 class Transducer:
@@ -50,6 +54,8 @@ class Transducer:
         self.scores = {p.piece: p.score for p in spec.pieces if p.type == kinds.NORMAL}
         self.byte_ids = [i for i, p in enumerate(spec.pieces) if p.type == kinds.BYTE]
         self.longest = max(map(len, self.ids), default=1)
+        mixed = any(len({bool(re.match(_LETTER, c)) for c in p.lstrip(SPACE)}) > 1 for p in self.ids)
+        self.segment = _WORD if mixed else _LETTERS_APART
         self.outside = -min(self.scores.values(), default=0.0) + 10  # weight of an unknown character
         self.surfaces = [p.piece.replace(SPACE, " ").encode() if p.type == kinds.NORMAL else b"" for p in spec.pieces]
         for byte, i in enumerate(self.byte_ids):
@@ -58,8 +64,8 @@ class Transducer:
         self.side_by_side: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
-        """What the model's merges make of a short text: the best-scored pair first, the
-        leftmost of equals."""
+        """What the model's merges make of a text: the best-scored pair first, the leftmost of
+        equals."""
         parts: list[str | None] = list(text)
         after, before = list(range(1, len(text) + 1)), list(range(-1, len(text) - 1))
         waiting: list[tuple[float, int, str]] = []
@@ -88,20 +94,27 @@ class Transducer:
             return -self.scores.get(piece, -self.outside)
         if (known := self.side_by_side.get((last, piece))) is None:
             known = self.merged(last + piece) == [p for p in (last, piece) if p]
-            if len(self.side_by_side) > 5 * _REMEMBERED:
-                self.side_by_side.clear()
-            self.side_by_side[last, piece] = known
+            if len(self.side_by_side) < 5 * _REMEMBERED:
+                self.side_by_side[last, piece] = known
         return 0.0 if known else math.inf
 
     def shortest(self, text: str) -> list[str]:
         """The pieces on the shortest path through a text's lattice."""
         distance, last, start = [0.0] + [math.inf] * len(text), [""] * (len(text) + 1), [0] * (len(text) + 1)
+        ids, known, longest, never = self.ids, self.side_by_side.get, self.longest, math.inf
         for end in range(1, len(text) + 1):
-            for begin in range(max(0, end - self.longest), end):
+            for begin in range(max(0, end - longest), end):
                 piece = text[begin:end]
-                if (piece in self.ids or end - begin == 1) and distance[begin] < math.inf:
-                    if (far := distance[begin] + self.weight(last[begin], piece)) < distance[end]:
+                if (piece in ids or end - begin == 1) and (far := distance[begin]) < never:
+                    # Looked up here first, as nearly all arcs of a text have been met before.
+                    if (side := known((last[begin], piece))) is None:
+                        far += self.weight(last[begin], piece)
+                    elif not side:
+                        continue
+                    if far < distance[end]:
                         distance[end], last[end], start[end] = far, piece, begin
+                        if not far:  # no other arc can be shorter
+                            break
         out, end = [], len(text)
         while end:
             out.append(last[end])
@@ -131,12 +144,10 @@ class Transducer:
         if not text:
             return b""
         out = []
-        for segment in _SEGMENT.findall(self.prefix + text.replace(" ", SPACE)):
+        for segment in self.segment.findall(self.prefix + text.replace(" ", SPACE)):
             if (path := self.paths.get(segment)) is None:
                 path = self._path(segment)
-                if len(self.paths) >= _REMEMBERED:
-                    self.paths.clear()
-                if len(segment) < 64:
+                if len(self.paths) < _REMEMBERED and len(segment) < 64:
                     self.paths[segment] = path
             out.append(path)
         return b"".join(out)
