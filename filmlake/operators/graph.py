@@ -1,20 +1,21 @@
 """Graph algorithms over the credit graph, as iterated DataFrame jobs.
 
 People are linked when credited on the same title. The person-person graph is
-never materialised for components and distances: both run on the bipartite
-person-title graph, whose size is the number of credits. The static links are
-cached once per join key in that key's layout, so a round shuffles only the per-node
-state and combined aggregates, never the links; the loop state is checkpointed to
-the session's shared checkpoint folder every round, so lineage stays one round deep
-and a lost executor costs at most that round.
-
-A person credited on half of all titles makes the join on the person key skewed;
-adaptive execution's skew-join handling splits that key's rows over several
-tasks, since the other side holds one row per person.
+never materialised for components and distances: components link each title's people to
+one of them, distances run on the bipartite person-title graph, and both have as many
+links as there are credits. The loop state is stored in the session's shared checkpoint
+folder every round, so lineage stays one round deep and a lost executor costs at most
+that round. Every loop runs until its result stands still.
+
+Distances and PageRank cache the static links in the layout of each join key, so a round
+shuffles only the per-node state. All links of one person then lie in one partition: a
+person credited on half of all titles makes that partition's task the longest of a round.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,8 +97,7 @@ def connected_components(links: DataFrame, node: str = "nconst", via: str = "tco
         F.col("a").alias(node), "component", F.col("size").cast("bigint"))
 
 
-def hop_distances(links: DataFrame, source: str, node: str = "nconst", via: str = "tconst",
-                  max_rounds: int = 1000) -> DataFrame:
+def hop_distances(links: DataFrame, source: str, node: str = "nconst", via: str = "tconst") -> DataFrame:
     """Fewest links from ``source`` to every reachable node (breadth-first).
 
     Each round moves the frontier to the via values it touches and back to their
@@ -108,7 +108,7 @@ def hop_distances(links: DataFrame, source: str, node: str = "nconst", via: str
     start = by_node.where(F.col("n") == source).select("n").distinct()
     reached = _checkpoint(start.withColumn("distance", F.lit(0)))
     frontier = reached.select("n")
-    for d in range(1, max_rounds + 1):
+    for d in count(1):
         vias = by_node.join(frontier, "n", "left_semi").select("v").distinct()
         nxt = (by_via.join(vias, "v", "left_semi").select("n").distinct()
                .join(reached.select("n"), "n", "left_anti"))
@@ -135,7 +135,7 @@ def co_links(links: DataFrame, node: str = "nconst", via: str = "tconst") -> Dat
 
 
 def pagerank(links: DataFrame, node: str = "nconst", via: str = "tconst", damping: float = 0.85,
-             tol: float = 1e-10, max_rounds: int = 200) -> DataFrame:
+             tol: float = 1e-10) -> DataFrame:
     """PageRank of the undirected, unweighted co-link graph.
 
     s(v) = (1 - d)/N + d * (sum over neighbours u of s(u)/deg(u) + dangling/N), where
@@ -157,7 +157,7 @@ def pagerank(links: DataFrame, node: str = "nconst", via: str = "tconst", dampin
                                 F.lit(1.0 / n_nodes).alias("s")))
     base = (1.0 - damping) / n_nodes
     dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("linked"), F.col("s"))), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
+    while True:
         # Hash joins on the per-node side: the cached links stream through without a
         # sort, and each task holds only its own partition of the scores.
         scores = ranks.select(F.col("n").alias("src"), "s").hint("shuffle_hash")

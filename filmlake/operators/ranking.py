@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.session import working_partitions
+from filmlake.storage.scratch import store
 
 
 def rank_within(df: DataFrame, by: Sequence[str], score: str, rank_col: str = "rank") -> DataFrame:
@@ -76,7 +77,9 @@ def rank_by_counting(df: DataFrame, by: Sequence[str], score: str, rank_col: str
               .withColumn("_piece", F.spark_partition_id()))
     before_here = Window.partitionBy("_piece", *by).orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_local", F.coalesce(F.sum("_n").over(before_here), F.lit(0)))
+    # Range cut points come from a sample. Stored, the pieces are the same for both uses below.
+    ranged = store(ranged.withColumn("_local", F.coalesce(F.sum("_n").over(before_here), F.lit(0))),
+                   "ranked-pieces").df
     earlier_pieces = Window.partitionBy(*by).orderBy("_piece").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy("_piece", *by).agg(F.sum("_n").alias("_total"))

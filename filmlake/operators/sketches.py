@@ -2,50 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def heavy_hitters(df: DataFrame, col: str, support: float, counters: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, support: float, counters: int = 10_000) -> DataFrame:
     """Values holding at least ``support`` of all rows, with estimated counts.
 
-    Each task summarises its rows with a Misra-Gries sketch of ``counters`` entries
-    (its value counts, less the (counters+1)-th largest count), so it ships at most
-    ``counters`` rows whatever its size. Summing the per-task sketches undercounts
-    any value by at most N / (counters + 1). Values whose estimate reaches
-    ``support - 1 / (counters + 1)`` of N are returned: every value at or above the
-    support is kept and nothing far below it is. Returns (value, count estimate).
+    Each task summarises its rows in a frequent-items sketch of ``counters`` entries, and
+    sketches merge in the shuffle. Fewer than 1 / support values can reach the support, which
+    bounds the answer. Returns (value, count estimate).
     """
-    k = int(counters)
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
-        n = 0
-        for b in batches:
-            vc = b[col].value_counts(dropna=False)
-            total = vc if total is None else total.add(vc, fill_value=0)
-            n += len(b)
-        if total is None:
-            return
-        total = total.sort_values(ascending=False)
-        cut = total.iloc[k] if len(total) > k else 0
-        kept = total.iloc[:k] - cut
-        kept = kept[kept > 0]
-        yield pd.DataFrame({"value": kept.index.astype(object), "count": kept.values.astype("float64"),
-                            "rows": 0, "is_total": False})
-        yield pd.DataFrame({"value": [None], "count": [0.0], "rows": [n], "is_total": [True]})
-
-    field = df.schema[col].dataType.simpleString()
-    part = df.select(col).mapInPandas(
-        summarise, f"value {field}, count DOUBLE, rows BIGINT, is_total BOOLEAN")
-    merged = part.groupBy("is_total", "value").agg(F.sum("count").alias("count"),
-                                                   F.sum("rows").alias("rows"))
-    n_rows = merged.where("is_total").select(F.sum("rows")).scalar()
-    merged = merged.where(~F.col("is_total"))
-    slack = 1.0 / (k + 1)
-    return (merged.where(F.col("count") > 0)
-            .where(F.col("count") >= (F.lit(support) - F.lit(slack)) * n_rows)
-            .select(F.col("value").alias(col), "count"))
+    most = min(math.ceil(1 / support) + 1, counters)
+    top = df.agg(F.expr(f"approx_top_k(`{col}`, {most}, {counters})").alias("top"),
+                 F.count(F.lit(1)).alias("rows"))
+    return (top.select("rows", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= F.lit(support) * F.col("rows"))
+            .select(F.col("t.item").alias(col), F.col("t.count").cast("double").alias("count")))

@@ -34,21 +34,21 @@ def latest_change_per_title(changes: DataFrame) -> DataFrame:
 def merge_changes(ratings_df: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert changes into ratings: one current row per titleId, with ``as_of``.
 
-    Titles without a valid change keep their base row (most votes, then highest
-    rating, NULL lowest) with ``as_of`` NULL. Merging the same changes again gives
-    the same table, since the winning change is chosen by the changes alone.
+    ``ratings_df`` may have been merged before and carry ``as_of``: a change older than that
+    never replaces the stored row. Titles without a newer valid change keep their base row
+    (newest, then most votes, then highest rating, NULL lowest). So merging the same changes
+    again changes nothing, and merging day by day gives what merging all days at once does.
     """
+    as_of = F.col("as_of") if "as_of" in ratings_df.columns else F.lit(None).cast("date")
+    stored = ratings_df.where(F.col("titleId").isNotNull()).select(
+        "titleId", as_of.alias("as_of"), F.lit(False).alias("new"), "numVotes", "averageRating")
     changed = latest_change_per_title(changes).select(
-        F.col("tconst").alias("titleId"), "averageRating", "numVotes",
-        F.col("dump_date").alias("as_of"))
-    base = (ratings_df.where(F.col("titleId").isNotNull())
-            .groupBy("titleId").agg(F.max(F.struct("numVotes", "averageRating")).alias("b"))
-            .select("titleId", "b.averageRating", "b.numVotes",
-                    F.lit(None).cast("date").alias("as_of")))
-    unchanged = base.join(changed.select("titleId"), "titleId", "left_anti")
-    return changed.unionByName(unchanged).select(
-        "titleId", F.col("averageRating").cast("double").alias("averageRating"),
-        F.col("numVotes").cast("int").alias("numVotes"), "as_of")
+        F.col("tconst").alias("titleId"), F.col("dump_date").alias("as_of"), F.lit(True).alias("new"),
+        "numVotes", "averageRating")
+    best = stored.unionByName(changed).groupBy("titleId").agg(
+        F.max(F.struct("as_of", "new", "numVotes", "averageRating")).alias("b"))
+    return best.select("titleId", F.col("b.averageRating").cast("double").alias("averageRating"),
+                       F.col("b.numVotes").cast("int").alias("numVotes"), "b.as_of")
 
 
 def kept_daily(changes: DataFrame) -> DataFrame:

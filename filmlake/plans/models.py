@@ -1,14 +1,13 @@
 """Learned models over the catalogue, with Spark ML.
 
-Features are hashed rather than indexed, so no vocabulary of genres or types is
-ever gathered on the driver; training sends only model statistics there.
+Each genre, type and bucket has a feature of its own, by a vocabulary that training counts.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -17,10 +16,6 @@ from pyspark.sql import functions as F
 from filmlake.functions.columns import trim_blank
 from filmlake.storage.fs import work_root
 
-GENRE_DIMS = 64
-# Width of the hashed token space of the rating model (types, genres, buckets).
-TOKEN_DIMS = 1024
-
 
 def rating_labels(title_basics: DataFrame, title_ratings: DataFrame) -> DataFrame:
     """Titles whose non-NULL rating rows exist and all agree: (tconst, label)."""
@@ -32,7 +27,7 @@ def rating_labels(title_basics: DataFrame, title_ratings: DataFrame) -> DataFram
 
 
 def title_features(title_basics: DataFrame) -> DataFrame:
-    """Numeric and hashed categorical features from the title columns alone."""
+    """Numeric and categorical features from the title columns alone."""
     year = F.col("startYear").cast("double")
     runtime = F.col("runtimeMinutes").cast("double")
     runtime_bucket = F.when(runtime.isNull(), F.lit("none")).otherwise(
@@ -48,26 +43,26 @@ def title_features(title_basics: DataFrame) -> DataFrame:
         "tconst",
         F.coalesce(year, F.lit(-1.0)).alias("f_year"),
         year.isNull().cast("double").alias("f_year_missing"),
-        F.coalesce(F.least(runtime, F.lit(1000.0)), F.lit(-1.0)).alias("f_runtime"),
+        F.coalesce(F.log1p(F.greatest(runtime, F.lit(0.0))), F.lit(-1.0)).alias("f_runtime"),
         runtime.isNull().cast("double").alias("f_runtime_missing"),
         F.coalesce(F.col("isAdult").cast("double"), F.lit(-1.0)).alias("f_adult"),
         tokens.alias("f_tokens"))
 
 
 def rating_model_pipeline(reg: float = 0.1) -> Pipeline:
-    """Ridge regression on hashed indicator tokens plus the raw numbers.
+    """Ridge regression on indicator tokens plus the raw numbers.
 
     Indicators (type, runtime bucket, decade, adult flag, each genre) let a linear
     model follow effects that are not straight lines, such as runtime; the ridge
     penalty keeps rare tokens from being fitted to noise. Training is deterministic.
     """
-    hashed = HashingTF(inputCol="f_tokens", outputCol="f_hashed", numFeatures=TOKEN_DIMS, binary=True)
+    known = CountVectorizer(inputCol="f_tokens", outputCol="f_known", binary=True)
     assemble = VectorAssembler(
-        inputCols=["f_year", "f_year_missing", "f_runtime", "f_runtime_missing", "f_adult", "f_hashed"],
+        inputCols=["f_year", "f_year_missing", "f_runtime", "f_runtime_missing", "f_adult", "f_known"],
         outputCol="features")
     ridge = LinearRegression(featuresCol="features", labelCol="label", predictionCol="raw_prediction",
                              regParam=reg, elasticNetParam=0.0, standardization=True)
-    return Pipeline(stages=[hashed, assemble, ridge])
+    return Pipeline(stages=[known, assemble, ridge])
 
 
 def is_held_out(tconst: str = "tconst"):
@@ -99,23 +94,25 @@ def held_out_error(title_basics: DataFrame, title_ratings: DataFrame,
 
 
 def artist_genre_mix(title_principals: DataFrame, title_basics: DataFrame) -> DataFrame:
-    """Per person: share of their credited titles' genre pieces in each hashed genre slot.
+    """Per credited person: the share of each genre among their titles' genre pieces.
 
-    Counts are combined per (person, slot) before they are gathered, so a person on
-    half of all titles still yields at most ``GENRE_DIMS`` entries.
+    Counts are combined per (person, genre) before they are gathered, so a person on half of
+    all titles still yields one entry per genre. People whose titles have no genre have
+    0 pieces, no main genre and a mix of zeros. Ties for the main genre go to the last by name.
     """
-    credits = title_principals.select("tconst", "nconst").distinct()
+    credits = title_principals.where(F.col("nconst").isNotNull()).select("tconst", "nconst").distinct()
     genres = (title_basics.select("tconst", F.explode(F.split(F.lower(trim_blank("genres")), ",", -1))
                                   .alias("g")).where(F.col("g") != ""))
-    slot = F.pmod(F.xxhash64("g"), F.lit(GENRE_DIMS)).cast("int")
-    per = (credits.join(genres, "tconst").groupBy("nconst", slot.alias("slot"))
-           .agg(F.count(F.lit(1)).alias("n"), F.min("g").alias("g")))
+    names = F.array(*[F.lit(r.g) for r in genres.select("g").distinct().orderBy("g").collect()] or [F.lit("")])
+    per = (credits.join(genres, "tconst", "left").groupBy("nconst", "g")
+           .agg(F.count(F.lit(1)).alias("n")))
+    known = F.when(F.col("g").isNotNull(), F.struct("g", "n"))
     person = per.groupBy("nconst").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "n"))).alias("m"),
-        F.sum("n").alias("pieces"),
-        F.max_by("g", "n").alias("main_genre"))
-    mix = F.transform(F.sequence(F.lit(0), F.lit(GENRE_DIMS - 1)),
-                      lambda i: F.coalesce(F.element_at("m", i), F.lit(0)).cast("double") / F.col("pieces"))
+        F.map_from_entries(F.collect_list(known)).alias("m"),
+        F.coalesce(F.sum(F.when(F.col("g").isNotNull(), F.col("n"))), F.lit(0)).alias("pieces"),
+        F.max(F.when(F.col("g").isNotNull(), F.struct("n", "g")))["g"].alias("main_genre"))
+    mix = F.transform(names, lambda g: F.coalesce(F.element_at("m", g), F.lit(0)).cast("double")
+                      / F.greatest("pieces", F.lit(1)))
     return person.select("nconst", "pieces", "main_genre", array_to_vector(mix).alias("features"))
 
 

@@ -101,17 +101,6 @@ def load_ratings(title_ratings: DataFrame, dest: str) -> list[Commit]:
     return [write_table(cat.ratings(title_ratings), dest, "title_ratings")]
 
 
-def process_top_movies(spark: SparkSession, dest: str, k: int = 5, gate: str = "enforce",
-                       rule: str = "strict") -> Commit:
-    """Rank the stored titles and ratings and write the top-k table as a new version."""
-    titles_df = read_table(spark, dest, "titles")
-    ratings_df = read_table(spark, dest, "title_ratings")
-    report = check_join(ratings_df, titles_df, gate, rule)
-    record_gate(spark, dest, "join_completeness_gate", report)
-    return write_table(cat.top_movies_by_year(titles_df, ratings_df, k), dest,
-                       "top_5_movies_by_year")
-
-
 def process_genre_summary(spark: SparkSession, dest: str) -> Commit:
     titles_df = read_table(spark, dest, "titles")
     ratings_df = read_table(spark, dest, "title_ratings")
@@ -166,16 +155,6 @@ def refresh_all(spark: SparkSession, feeds: Feeds, dest: str, max_year: int | No
     return commits_frame(spark, named)
 
 
-def latest_contents(spark: SparkSession, dest: str, tables=ALL_TABLES) -> dict[str, DataFrame]:
-    return {t: read_table(spark, dest, t) for t in tables}
-
-
-def summary_of(df: DataFrame) -> DataFrame:
-    """Rows of a refresh result in table order."""
-    order = F.array_position(F.array(*[F.lit(t) for t in ALL_TABLES]), F.col("table"))
-    return df.orderBy(order)
-
-
 def resume_refresh(spark: SparkSession, feeds: Feeds, dest: str, max_year: int | None = None,
                    k: int = 5, limit: int = 20, gate: str = "enforce",
                    rule: str = "strict") -> DataFrame:

@@ -63,23 +63,14 @@ def filter_null(spark: SparkSession, base: str) -> DataFrame:
     return read_landed(spark, base, "title_basics").where(F.col("startYear").isNull())
 
 
-def sql_views(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    """Top-k titles per type and year in SQL over named views, with a derived table."""
+def sql_views(spark: SparkSession, base: str) -> DataFrame:
+    """How lopsided attention is within each title type, in SQL over named views: titles that
+    draw more votes than their type's mean, beside all rated ones."""
     suffix = uuid.uuid4().hex[:8]
-    titles_view, ratings_view = f"titles_{suffix}", f"title_ratings_{suffix}"
-    _titles(spark, base).createOrReplaceTempView(titles_view)
-    _ratings(spark, base).createOrReplaceTempView(ratings_view)
-    return spark.sql(f"""
-        SELECT titleId, titleType, startYear, primaryTitle, averageRating, numVotes, rank
-        FROM (
-            SELECT t.titleId, t.titleType, t.startYear, t.primaryTitle,
-                   tr.averageRating, tr.numVotes,
-                   CAST(rank() OVER (PARTITION BY t.titleType, t.startYear
-                                     ORDER BY tr.averageRating DESC) AS INT) AS rank
-            FROM {titles_view} t
-            INNER JOIN {ratings_view} tr ON t.titleId = tr.titleId
-            WHERE t.titleType IN ('movie', 'tvMovie')) ranked
-        WHERE rank <= {int(k)}""")
+    views = {"titles": f"titles_{suffix}", "ratings": f"ratings_{suffix}"}
+    _titles(spark, base).createOrReplaceTempView(views["titles"])
+    _ratings(spark, base).createOrReplaceTempView(views["ratings"])
+    return spark.sql(ABOVE_MEAN_VOTES_SQL.format(**views))
 
 
 def join_using(spark: SparkSession, base: str) -> DataFrame:
@@ -191,14 +182,16 @@ FILTER_IN_SQL = "SELECT * FROM title_basics WHERE titleType IN ('movie', 'tvMovi
 
 FILTER_NULL_SQL = "SELECT * FROM title_basics WHERE startYear IS NULL"
 
-SQL_VIEWS_SQL = f"""
-SELECT * FROM (
-  SELECT t.titleId, t.titleType, t.startYear, t.primaryTitle, r.averageRating, r.numVotes,
-         CAST(rank() OVER (PARTITION BY t.titleType, t.startYear
-                           ORDER BY r.averageRating DESC NULLS LAST) AS INTEGER) AS rank
-  FROM ({LOAD_TITLES_SQL}) t JOIN ({LOAD_RATINGS_SQL}) r ON t.titleId = r.titleId
-  WHERE t.titleType IN ('movie', 'tvMovie')) WHERE rank <= 5
+ABOVE_MEAN_VOTES_SQL = """
+WITH typical AS (
+  SELECT titleType AS kind, avg(numVotes) AS mean_votes
+  FROM {titles} JOIN {ratings} USING (titleId) GROUP BY titleType)
+SELECT kind, mean_votes, count(*) AS rated_titles,
+       count(CASE WHEN numVotes > mean_votes THEN 1 END) AS above_mean
+FROM {titles} JOIN {ratings} USING (titleId) JOIN typical ON titleType = kind
+GROUP BY kind, mean_votes
 """
+SQL_VIEWS_SQL = ABOVE_MEAN_VOTES_SQL.format(titles=f"({LOAD_TITLES_SQL}) AS t", ratings=f"({LOAD_RATINGS_SQL}) AS r")
 
 JOIN_USING_SQL = f"""
 SELECT r.titleId, r.averageRating, r.numVotes, t.titleType, t.primaryTitle, t.originalTitle,

@@ -75,16 +75,22 @@ def load_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_5_movies_by_year(spark: SparkSession, base: str, k: int = 5,
-                         gate: str = "report") -> DataFrame:
-    """Load titles and ratings, gate the join, write the top-k table and return it.
+                         gate: str = "enforce") -> DataFrame:
+    """Gate the join, load titles and ratings, write the top-k table and return it.
 
-    Landed ratings routinely carry orphan, id-less and repeated rows, so by default
-    this job records the gate's verdict beside the tables (``gate='report'``) and
-    ranks what joins; ``gate='enforce'`` stops the load instead and writes nothing.
+    The gate looks at the incoming rows, so a refused load writes no table. Landed ratings
+    may carry orphan, id-less and repeated rows; ``gate='report'`` records the verdict beside
+    the tables instead and ranks what joins.
     """
+    titles, ratings = (cat.titles(read_landed(spark, base, "title_basics")),
+                       cat.ratings(read_landed(spark, base, "title_ratings")))
+    report = pl.check_join(ratings, titles, gate)
     dest = fresh_dir(spark, "top-movies")
-    _store_titles_and_ratings(spark, base, dest)
-    pl.process_top_movies(spark, dest, k=k, gate=gate)
+    pl.record_gate(spark, dest, "join_completeness_gate", report)
+    pl.write_tables({"titles": titles, "title_ratings": ratings}, dest)
+    pl.write_table(cat.top_movies_by_year(pl.read_table(spark, dest, "titles"),
+                                          pl.read_table(spark, dest, "title_ratings"), k),
+                   dest, "top_5_movies_by_year")
     return pl.read_table(spark, dest, "top_5_movies_by_year")
 
 
@@ -97,14 +103,15 @@ def titles_genres_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, base: str, max_year: int | None = None, k: int = 5,
-                gate: str = "report") -> DataFrame:
+                gate: str = "enforce", limit: int = 20) -> DataFrame:
     """Full refresh of the eight stored tables into a fresh folder; one row per commit.
 
-    The bad-year gate always stops a bad load; the join gate records its verdict by
-    default (``gate='report'``), as in :func:`top_5_movies_by_year`.
+    More than ``limit`` bad years always stop the load; the join gate does unless it only
+    records its verdict (``gate='report'``), as in :func:`top_5_movies_by_year`.
     """
     dest = fresh_dir(spark, "refresh")
-    return pl.refresh_all(spark, feeds_from(spark, base), dest, max_year=max_year, k=k, gate=gate)
+    return pl.refresh_all(spark, feeds_from(spark, base), dest, max_year=max_year, k=k, limit=limit,
+                          gate=gate)
 
 
 def bad_year_gate(spark: SparkSession, base: str, limit: int = 20) -> DataFrame:

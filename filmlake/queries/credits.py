@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions.columns import decade, decimal_mean, trim_blank
@@ -97,14 +97,19 @@ def episodes_missing_parent(spark: SparkSession, base: str) -> DataFrame:
     return j.select("tconst", "parentTconst", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+# A JSON array of strings and nothing else.
+_STRING = r'"(?:[^"\\]++|\\.)*+"\s*'
+STRING_ARRAY = rf"\A\s*\[\s*(?:{_STRING}(?:,\s*{_STRING})*+)?\]\s*\z"
+
+
 def character_names(spark: SparkSession, base: str) -> DataFrame:
     """Role names from the credits' JSON character lists, one row per element.
 
-    Spark's JSON parser returns NULL for malformed text, so only valid arrays of
-    strings produce rows.
+    Only valid JSON arrays of strings give rows. Spark's parser is more lenient (single
+    quotes, text after the array, numbers as strings), so the form is tested first.
     """
     credits = (read_landed(spark, base, "title_principals")
-               .where(F.col("characters").isNotNull())
+               .where(F.col("characters").rlike(STRING_ARRAY))
                .select("tconst", "ordering", "nconst", "characters").distinct())
     parsed = credits.select("tconst", "ordering", "nconst",
                             F.from_json("characters", "array<string>").alias("roles"))
@@ -113,6 +118,49 @@ def character_names(spark: SparkSession, base: str) -> DataFrame:
         "tconst", "ordering", "nconst", (F.col("pos") + 1).cast("int").alias("position"), "character")
 
 
+def series_cast_turnover(spark: SparkSession, base: str) -> DataFrame:
+    """Per series and season, how many principal performers return in the next season.
+
+    A season's cast is everyone credited as a performer on any of its episodes; the next
+    season is the series' next higher number, gaps stepped over. ``retention`` is NULL for a
+    season without performers.
+    """
+    episodes = (read_landed(spark, base, "title_episode").where("seasonNumber is not null and parentTconst is not null")
+                .select("tconst", "parentTconst", "seasonNumber").distinct())
+    following = Window.partitionBy("parentTconst").orderBy("seasonNumber")
+    seasons = (episodes.select("parentTconst", "seasonNumber").distinct()
+               .withColumn("next_season", F.lead("seasonNumber").over(following)))
+    cast = (read_landed(spark, base, "title_principals")
+            .where(F.col("category").isin("actor", "actress", "self") & F.col("nconst").isNotNull())
+            .select("tconst", "nconst").join(episodes, "tconst")
+            .select("parentTconst", "seasonNumber", "nconst").distinct())
+    later = cast.select("parentTconst", F.col("seasonNumber").alias("next_season"), "nconst",
+                        F.lit(True).alias("returns"))
+    counts = (cast.join(seasons, ["parentTconst", "seasonNumber"])
+              .join(later, ["parentTconst", "next_season", "nconst"], "left")
+              .groupBy("parentTconst", "seasonNumber")
+              .agg(F.count(F.lit(1)).alias("cast_size"), F.count("returns").alias("returning_cast")))
+    size, returning = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("cast_size", "returning_cast"))
+    return (seasons.where("next_season is not null").join(counts, ["parentTconst", "seasonNumber"], "left")
+            .select("parentTconst", "seasonNumber", "next_season", size.alias("cast_size"),
+                    returning.alias("returning_cast"),
+                    F.when(size > 0, returning / size).alias("retention")))
+
+
+SERIES_CAST_TURNOVER_SQL = """
+WITH e AS (SELECT DISTINCT tconst, parentTconst AS series, seasonNumber AS season FROM title_episode
+           WHERE seasonNumber IS NOT NULL AND parentTconst IS NOT NULL),
+c AS (SELECT DISTINCT series, season, nconst FROM e JOIN title_principals USING (tconst)
+      WHERE category IN ('actor', 'actress', 'self') AND nconst IS NOT NULL),
+s AS (SELECT a.series, a.season, min(b.season) AS later
+      FROM e a JOIN e b ON a.series = b.series AND a.season < b.season GROUP BY ALL),
+n AS (SELECT *, (SELECT count(*) FROM c WHERE c.series = s.series AND c.season = s.season) AS size,
+             (SELECT count(*) FROM c JOIN c d ON c.series = d.series AND c.nconst = d.nconst
+              WHERE c.series = s.series AND c.season = s.season AND d.season = s.later) AS back FROM s)
+SELECT series, season, later, size, back, CASE WHEN size > 0 THEN back / size END FROM n
+"""
+
+
 def writer_director_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Titles on which one person is listed both as director and as writer."""
     crew = read_landed(spark, base, "title_crew")

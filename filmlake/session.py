@@ -37,9 +37,7 @@ def build_session(master: str | None = None, app_name: str = "filmlake",
 def working_partitions(spark: SparkSession) -> int:
     """Partitions for data a job lays out itself (cached links, ranked pieces, state).
 
-    Four per core of the cluster keeps every core busy with room for uneven pieces,
-    and never more than the session's shuffle partitions.
+    The session's shuffle partitions alone decide, so they can be made as small as the data
+    needs.
     """
-    cores = spark.sparkContext.defaultParallelism
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(shuffle, 4 * cores))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -28,8 +28,8 @@ FEED_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "title.ratings": [("tconst", "string"), ("averageRating", "double"), ("numVotes", "int")],
 }
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 BYTE_ORDER_MARK = "\ufeff"
 
 # One field of a quoted line: a closed quoted field (leading spaces allowed, closed by

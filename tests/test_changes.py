@@ -1,7 +1,10 @@
+import datetime
+
 import pytest
 
 from filmlake.queries import changes as q
-from tests.conftest import assert_same_rows, sf_dir
+from filmlake.plans.changes import merge_changes
+from tests.conftest import assert_same_rows, rows_of, sf_dir
 
 CASES = [
     (q.merge_rating_changes, q.MERGE_RATING_CHANGES_SQL),
@@ -20,3 +23,20 @@ CASES = [
 def test_matches_sql(spark, job, sql, scale):
     base = sf_dir(scale)
     assert_same_rows(job(spark, base), sql, base)
+
+
+def test_merging_day_by_day_equals_merging_at_once(spark):
+    ratings = spark.createDataFrame([("t1", 5.0, 10), ("t2", 6.0, 20), ("t9", 1.0, 1)],
+                                    "titleId string, averageRating double, numVotes int")
+    days = [[("t1", 7.0, 12, 10)], [("t1", 2.0, 99, 5), ("t2", 8.0, 30, 4)], [("t2", 8.5, 31, 6)]]
+
+    def changes(rows):
+        return spark.createDataFrame(
+            [(t, r, v, datetime.date(2024, 12, d), datetime.datetime(2024, 12, 20)) for t, r, v, d in rows],
+            "tconst string, averageRating double, numVotes int, dump_date date, landed_at timestamp")
+
+    step = ratings
+    for day in days:
+        step = merge_changes(step, changes(day))
+    want = rows_of(merge_changes(ratings, changes([row for day in days for row in day])))
+    assert rows_of(step) == want == rows_of(merge_changes(step, changes(days[1])))

@@ -211,7 +211,9 @@ def test_artist_clusters_cover_everyone_once(spark):
     a = estimates.cluster_artists_by_genre(spark, base).collect()
     b = estimates.cluster_artists_by_genre(spark, base).collect()
     assert len({r.nconst for r in a}) == len(a)
-    assert all(0 <= r.cluster < 8 and r.genre_pieces > 0 for r in a)
+    everyone = spark.read.parquet(f"{base}/title_principals.parquet").where("nconst is not null")
+    assert {r.nconst for r in a} == {r.nconst for r in everyone.select("nconst").distinct().collect()}
+    assert all(0 <= r.cluster < 8 and (r.genre_pieces > 0) == (r.main_genre is not None) for r in a)
     assert sorted(a) == sorted(b)
     assert len({r.cluster for r in a}) > 1
 
