@@ -19,6 +19,17 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def small_batches(df: DataFrame, rows: int = 500) -> None:
+    """Let Python tasks of the session get at most ``rows`` rows at a time.
+
+    Spark's default of 10,000 rows suits numbers; as many whole texts, and what is made of
+    them, would fill a worker's memory. A smaller setting stays.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= rows:
+        conf.set(name, str(rows))
+
+
 def text_bytes(text: str | Column = "text") -> Column:
     """A text as UTF-8 bytes; a null counts as empty."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary")

@@ -11,16 +11,16 @@ common, wherever those stand; equal texts have equal fingerprints.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm.documents import read_documents
+from filmlake.llm.documents import read_documents, small_batches
 from filmlake.storage.scratch import store
 
 #: Characters in a span, and spans in a fingerprint.
@@ -158,6 +158,7 @@ def compare_with_edits(docs: DataFrame, ranges_each: int = 8) -> DataFrame:
     Each range also gets the first document of the next one, so no text is needed twice
     elsewhere and no task holds more than two texts at a time.
     """
+    small_batches(docs)
     spark = docs.sparkSession
     ranges = ranges_each * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = np.unique(np.array(docs.where("doc_id is not null").approxQuantile(
@@ -184,7 +185,6 @@ def compare_with_edits(docs: DataFrame, ranges_each: int = 8) -> DataFrame:
             for b in batches:
                 yield from zip(b["range"], b["doc_id"].astype("object").where(b["doc_id"].notna(), None), b["text"], b["guard"])
 
-        from itertools import groupby
         out = []
         for _, group in groupby(rows(), key=lambda r: r[0]):
             for result in _compare(r[1:] for r in group):

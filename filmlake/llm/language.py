@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from filmlake.llm.documents import free_name, read_documents, remainder_is
+from filmlake.llm.documents import free_name, read_documents, remainder_is, small_batches
 
 #: The answer for a text without letters.
 UNDETERMINED = "und"
@@ -201,6 +201,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = np.array(model.languages, object)[bits.argmin(1)]
         return pd.DataFrame({"lang": np.where(lettered, names, UNDETERMINED), "score": np.where(lettered, scores, 0.0)})
 
+    small_batches(docs)
     found = free_name(docs, "found")
     return (docs.withColumn(found, predict("text"))
             .select(*docs.columns, F.col(found)["lang"].alias(free_name(docs, "lang_pred")),

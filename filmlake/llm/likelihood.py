@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from filmlake.llm.documents import read_documents, remainder_is, text_bytes
+from filmlake.llm.documents import read_documents, remainder_is, small_batches, text_bytes
 from filmlake.llm.pieces import SPACE, read_model
 from filmlake.storage.scratch import store
 
@@ -197,6 +197,7 @@ def score_texts(docs: DataFrame, learnt: Column, vocabulary: bytes | None = None
     (all segmentations). A null text counts as empty; with nothing to learn from,
     the vocabulary's order alone counts.
     """
+    small_batches(docs, 2000)  # words pass through Python too, and are short
     vocabulary = vocabulary or read_model()
     counted = store(count_words(docs, learnt), "word-counts")
     n, v = counted.df.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm.documents import free_name, read_documents, text_bytes
+from filmlake.llm.documents import free_name, read_documents, small_batches, text_bytes
 from filmlake.storage.scratch import Stored, store
 
 
@@ -115,6 +115,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
     text counts as one empty line. Returns the columns of ``docs`` with the remaining text, and
     ``n_lines`` (before) and ``n_dropped``.
     """
+    small_batches(docs)
     found = store(docs.select("doc_id", F.explode(_line_keys(min_chars)(text_bytes())).alias("key")), "line-keys")
     cuts = found.df.where("doc_id is not null").approxQuantile(
         "doc_id", [i / batches for i in range(1, batches)], 0.01)

@@ -23,6 +23,7 @@ import math
 import os
 import re
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from filmlake.llm.documents import free_name, read_documents
+from filmlake.llm.documents import free_name, read_documents, small_batches
 
 SPACE = "▁"  # stands for a space in pieces
 _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: The same with letters and other characters apart, for vocabularies that never mix them.
 _LETTER = r"[^\W\d_¹²³]"  # raised digits count as word characters, but not as digits
 _LETTERS_APART = re.compile(rf"{SPACE}*{_LETTER}+|{SPACE}*(?:[^\w{SPACE}\n]|[\d_¹²³])+|{SPACE}+|\n")
-_REMEMBERED = 500_000  # words per Python process whose path is kept
+_REMEMBERED = 400_000  # words per Python process whose path is kept
 
 
 class Transducer:
@@ -94,7 +95,7 @@ class Transducer:
             return -self.scores.get(piece, -self.outside)
         if (known := self.side_by_side.get((last, piece))) is None:
             known = self.merged(last + piece) == [p for p in (last, piece) if p]
-            if len(self.side_by_side) < 5 * _REMEMBERED:
+            if len(self.side_by_side) < _REMEMBERED:
                 self.side_by_side[last, piece] = known
         return 0.0 if known else math.inf
 
@@ -131,13 +132,14 @@ class Transducer:
                 spaces -= 1
             elif spaces and pieces:
                 pieces = pieces[1:]
-            pieces = self.merged(SPACE * spaces) + pieces
+            if spaces:
+                pieces = self.merged(SPACE * spaces) + pieces
         elif spaces > bool(word):
             pieces = self.shortest(segment)
         ids: list[int] = []
         for p in pieces:
             ids += [self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode("utf-8", "replace")]
-        return np.array(ids, "<i4").tobytes()
+        return pack(f"<{len(ids)}i", *ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as packed 32-bit numbers."""
@@ -201,6 +203,7 @@ def encode_documents(docs: DataFrame, model: bytes | None = None) -> DataFrame:
     """Add each text's ``ids``, their number ``n_ids``, and ``exact``: whether decoding the ids
     gives the text back. The only texts that can't come back exactly hold the space mark
     itself, which decodes as a space. A null text gives null ids and counts as 0 ids."""
+    small_batches(docs)
     model = model or read_model()
     ids, n_ids, exact = (free_name(docs, c) for c in ("ids", "n_ids", "exact"))
     coded = docs.withColumn(ids, encoder(model)("text"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from filmlake.llm.documents import free_name, read_documents, remainder_is, text_bytes
+from filmlake.llm.documents import free_name, read_documents, remainder_is, small_batches, text_bytes
 from filmlake.storage.scratch import store
 
 #: What is measured of a text: the logarithm of its words, then shares and means, all 0 for an
@@ -135,6 +135,7 @@ def learn(docs: DataFrame, labels: DataFrame, **settings) -> RuleEnsemble:
 
     A third of the ids, by hash, is held out. A document whose labels disagree is left out.
     """
+    small_batches(docs)
     marked = (labels.where("doc_id is not null").groupBy("doc_id")
               .agg(F.min("quality").alias("label"), F.max("quality").alias("_most"))
               .where("label = _most").where(~remainder_is("doc_id", 3, 1)))

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm.documents import free_name, read_documents, text_bytes
+from filmlake.llm.documents import free_name, read_documents, small_batches, text_bytes
 from filmlake.operators.graph import components_of_edges
 from filmlake.storage.scratch import Stored, store
 
@@ -107,6 +107,7 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 3, max_bits: int =
     without words share fingerprint 0 and link like any others. ``docs`` must be a stored
     table, so that reading it again gives rows the same positions.
     """
+    small_batches(docs)
     prints = store(docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                                fingerprints(words_each)(text_bytes()).alias("fp")), "fingerprints")
     distinct = store(prints.df.groupBy("fp").agg(F.min("doc_id").alias("least")), "distinct")
