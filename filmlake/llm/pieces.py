@@ -101,27 +101,46 @@ class Transducer:
 
     def shortest(self, text: str) -> list[str]:
         """The pieces on the shortest path through a text's lattice."""
+        if self.bpe:
+            return self._free_path(text)
         distance, last, start = [0.0] + [math.inf] * len(text), [""] * (len(text) + 1), [0] * (len(text) + 1)
-        ids, known, longest, never = self.ids, self.side_by_side.get, self.longest, math.inf
         for end in range(1, len(text) + 1):
-            for begin in range(max(0, end - longest), end):
+            for begin in range(max(0, end - self.longest), end):
                 piece = text[begin:end]
-                if (piece in ids or end - begin == 1) and (far := distance[begin]) < never:
-                    # Looked up here first, as nearly all arcs of a text have been met before.
-                    if (side := known((last[begin], piece))) is None:
-                        far += self.weight(last[begin], piece)
-                    elif not side:
-                        continue
-                    if far < distance[end]:
+                if piece in self.ids or end - begin == 1:
+                    if (far := distance[begin] + self.weight(last[begin], piece)) < distance[end]:
                         distance[end], last[end], start[end] = far, piece, begin
-                        if not far:  # no other arc can be shorter
-                            break
         out, end = [], len(text)
         while end:
             out.append(last[end])
             end = start[end]
         return out[::-1]
 
+    def _free_path(self, text: str) -> list[str]:
+        """The one path of weight 0. With weights of 0 and infinity only, the first path that
+        gets through is the shortest, so long pieces are tried first. Only one path of weight 0
+        leads to any place, so a place that once led nowhere always does."""
+        ids, known, out = self.ids, self.side_by_side.get, [""]
+        at, size, blocked = 0, len(text), set()
+        while at < len(text):
+            size = min(size, self.longest, len(text) - at)
+            while size:
+                piece = text[at:at + size]
+                if (piece in ids or size == 1) and at + size not in blocked:
+                    if (side := known((out[-1], piece))) is None:
+                        side = not self.weight(out[-1], piece)
+                    if side:
+                        break
+                size -= 1
+            if size:
+                out.append(piece)
+                at, size = at + size, self.longest
+            else:
+                blocked.add(at)
+                size = len(out.pop())
+                at, size = at - size, size - 1
+        return out[1:]
+
     def _path(self, segment: str) -> bytes:
         """Ids of a word with the spaces before it, as packed 32-bit numbers."""
         word = segment.lstrip(SPACE)
