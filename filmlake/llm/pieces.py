@@ -55,6 +55,9 @@ class Transducer:
         self.scores = {p.piece: p.score for p in spec.pieces if p.type == kinds.NORMAL}
         self.byte_ids = [i for i, p in enumerate(spec.pieces) if p.type == kinds.BYTE]
         self.longest = max(map(len, self.ids), default=1)
+        self.reach: dict[str, int] = {}  # length of the longest piece by its first three characters
+        for p in self.ids:
+            self.reach[p[:3]] = max(self.reach.get(p[:3], 1), len(p))
         mixed = any(len({bool(re.match(_LETTER, c)) for c in p.lstrip(SPACE)}) > 1 for p in self.ids)
         self.segment = _WORD if mixed else _LETTERS_APART
         self.outside = -min(self.scores.values(), default=0.0) + 10  # weight of an unknown character
@@ -120,10 +123,10 @@ class Transducer:
         """The one path of weight 0. With weights of 0 and infinity only, the first path that
         gets through is the shortest, so long pieces are tried first. Only one path of weight 0
         leads to any place, so a place that once led nowhere always does."""
-        ids, known, out = self.ids, self.side_by_side.get, [""]
-        at, size, blocked = 0, len(text), set()
-        while at < len(text):
-            size = min(size, self.longest, len(text) - at)
+        ids, known, out, length = self.ids, self.side_by_side.get, [""], len(text)
+        at, size, blocked = 0, length, set()
+        while at < length:
+            size = min(size, self.reach.get(text[at:at + 3], 2), length - at)
             while size:
                 piece = text[at:at + size]
                 if (piece in ids or size == 1) and at + size not in blocked:
@@ -134,7 +137,7 @@ class Transducer:
                 size -= 1
             if size:
                 out.append(piece)
-                at, size = at + size, self.longest
+                at, size = at + size, length
             else:
                 blocked.add(at)
                 size = len(out.pop())
