@@ -1,8 +1,8 @@
 """Title normalisation, the one text rule Spark has no built-in for.
 
 Spark can trim and fold ASCII case, but not apply Unicode NFKC or full case
-folding (``ß`` to ``ss``). These run as Arrow-batched Pandas UDFs: one Python
-call per batch of rows, never per row.
+folding (``ß`` to ``ss``). Only titles with characters beyond ASCII need those, so
+Spark's functions settle the others and Python works on the rest alone.
 """
 
 from __future__ import annotations
@@ -34,7 +34,11 @@ def _normalise_title_udf(s: pd.Series) -> pd.Series:
 
 def normalise_title(c: str | Column) -> Column:
     """Column form of :func:`normalise_title_text`."""
-    return _normalise_title_udf(F.col(c) if isinstance(c, str) else c)
+    title = F.col(c) if isinstance(c, str) else c
+    plain = title.rlike(r"\A[\x00-\x7F]*\z")
+    settled = F.btrim(F.regexp_replace(F.lower(title), r"[\x09-\x0D\x1C-\x20]+", " "))
+    # Nulls pass through Python untouched, so plain titles are sent as nulls.
+    return F.when(plain, settled).otherwise(_normalise_title_udf(F.when(~plain, title)))
 
 
 def titles_really_differ(primary: str | None, original: str | None) -> bool:

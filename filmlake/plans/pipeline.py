@@ -119,19 +119,9 @@ def commits_frame(spark: SparkSession, commits: list[tuple[str, Commit]]) -> Dat
     return spark.createDataFrame(rows, "table STRING, version BIGINT, rows BIGINT")
 
 
-def refresh_all(spark: SparkSession, feeds: Feeds, dest: str, max_year: int | None = None,
-                k: int = 5, limit: int = 20, gate: str = "enforce",
-                rule: str = "strict") -> DataFrame:
-    """Full refresh of all eight stored tables; returns (table, version, rows) per write.
-
-    Both gates run on the incoming data before anything is written. The top-k and
-    genre tables are then built from the snapshots just committed, as a reader of
-    the warehouse would see them.
-    """
-    check_bad_years(feeds.name_basics, limit)
-    report = check_join(cat.ratings(feeds.title_ratings), cat.titles(feeds.title_basics), gate, rule)
-    record_gate(spark, dest, "join_completeness_gate", report)
-
+def write_all(spark: SparkSession, feeds: Feeds, dest: str, max_year: int | None = None,
+              k: int = 5) -> list[tuple[str, Commit]]:
+    """Write the eight tables from feeds that have passed the gates."""
     # Tables that do not read each other are written as concurrent Spark jobs; each
     # still commits on its own, and the summaries read the committed snapshots.
     loads = {
@@ -150,9 +140,22 @@ def refresh_all(spark: SparkSession, feeds: Feeds, dest: str, max_year: int | No
         "top_5_movies_by_year": cat.top_movies_by_year(titles_df, ratings_df, k),
         "titles_genres_ratings": cat.genre_year_ratings(titles_df, ratings_df, genres_df),
     }, dest))
-    commits = [done[t] for t in ALL_TABLES]
-    named = list(zip(ALL_TABLES, commits))
-    return commits_frame(spark, named)
+    return [(t, done[t]) for t in ALL_TABLES]
+
+
+def refresh_all(spark: SparkSession, feeds: Feeds, dest: str, max_year: int | None = None,
+                k: int = 5, limit: int = 20, gate: str = "enforce",
+                rule: str = "strict") -> DataFrame:
+    """Full refresh of all eight stored tables; returns (table, version, rows) per write.
+
+    Both gates run on the incoming data before anything is written. The top-k and
+    genre tables are then built from the snapshots just committed, as a reader of
+    the warehouse would see them.
+    """
+    check_bad_years(feeds.name_basics, limit)
+    report = check_join(cat.ratings(feeds.title_ratings), cat.titles(feeds.title_basics), gate, rule)
+    record_gate(spark, dest, "join_completeness_gate", report)
+    return commits_frame(spark, write_all(spark, feeds, dest, max_year, k))
 
 
 def resume_refresh(spark: SparkSession, feeds: Feeds, dest: str, max_year: int | None = None,

@@ -154,9 +154,12 @@ def split_lists(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scan_range(spark: SparkSession, base: str) -> DataFrame:
-    """One generated id per rating row, ``[0, rows)``, split over the cluster."""
-    n = read_landed(spark, base, "title_ratings").count()
-    return spark.range(0, n)
+    """Every start year from the first to the last with its number of titles, 0 for years without any."""
+    per_year = (read_landed(spark, base, "title_basics").where("startYear is not null")
+                .groupBy(F.col("startYear").cast("long").alias("id")).agg(F.count(F.lit(1)).alias("titles")))
+    first, last = per_year.agg(F.min("id"), F.max("id")).first()
+    years = spark.range(first, last + 1) if first is not None else spark.range(0)
+    return years.join(per_year, "id", "left").select("id", F.coalesce("titles", F.lit(0)).alias("titles"))
 
 
 PROJECT_SQL = f"""
@@ -249,4 +252,8 @@ SELECT tconst, len(string_split(genres, ',')) AS pieces, string_split(genres, ',
 FROM title_basics WHERE genres IS NOT NULL
 """
 
-SCAN_RANGE_SQL = "SELECT range AS id FROM range((SELECT count(*) FROM title_ratings))"
+SCAN_RANGE_SQL = """
+SELECT range AS id, count(tconst) AS titles
+FROM range((SELECT min(startYear) FROM title_basics), (SELECT max(startYear) + 1 FROM title_basics))
+LEFT JOIN title_basics ON startYear = range GROUP BY range
+"""

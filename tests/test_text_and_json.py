@@ -8,6 +8,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from filmlake.functions import text
 from filmlake.functions.text import normalise_title_text
 from filmlake.queries import credits, titles
 from tests.conftest import assert_same_rows, rows_of, sf_dir
@@ -90,3 +91,9 @@ def test_known_for_checks_match_sql(spark, scale):
     base = sf_dir(scale)
     assert_same_rows(credits.known_for_without_credit(spark, base), KNOWN_FOR_WITHOUT_CREDIT_SQL, base)
     assert_same_rows(credits.dangling_known_for_titles(spark, base), DANGLING_KNOWN_FOR_SQL, base)
+
+
+def test_title_column_equals_text_rule(spark):
+    titles = [None, "", " A\tB  c ", "Straße", "ﬁn X", "é É", "end\n", *(f"a{chr(c)}{chr(c)}B{chr(c)}" for c in range(1, 300))]
+    got = spark.createDataFrame([(t,) for t in titles], "t string").select("t", text.normalise_title("t").alias("n"))
+    assert all(r.n == text.normalise_title_text(r.t) for r in got.collect())
