@@ -27,13 +27,6 @@ FEED_SCHEMAS: dict[str, str] = {
                       "landed_at TIMESTAMP",
 }
 
-# Landed TSV file names of the three modelled feeds, by table name.
-FEED_FILES: dict[str, str] = {
-    "name_basics": "name.basics.tsv.gz",
-    "title_basics": "title.basics.tsv.gz",
-    "title_ratings": "title.ratings.tsv.gz",
-}
-
 LANDED_TABLES = ("name_basics", "title_basics", "title_ratings", "title_principals",
                  "title_crew", "title_episode", "feed_lines", "rating_changes")
 
