@@ -66,7 +66,9 @@ def test_global_top_k_broadcasts_only_the_k_bounded_ranks(spark):
 
 def test_counted_ranks_use_range_pieces(spark):
     plan = plan_of(titles.rank_titles_within_genre(spark, sf_dir("sf0.01")))
-    assert "rangepartitioning" in plan and "Window" in plan
+    # The range pieces are stored with their own sums, so the only windows left run over piece totals.
+    windows = [line for line in plan.splitlines() if "- Window [" in line]
+    assert windows and all("_total" in w and "_piece" in w for w in windows)
 
 
 def test_rebalance_hint_reaches_the_plan(spark):
