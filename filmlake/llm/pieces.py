@@ -62,17 +62,19 @@ class Transducer:
         for byte, i in enumerate(self.byte_ids):
             self.surfaces[i] = bytes([byte])
         self.paths: dict[str, bytes] = {}
-        self.side_by_side: dict[tuple[str, str], bool] = {}
+        self.neighbours: dict[str, dict[str, bool]] = {"": {}}  # whether merges leave two pieces side by side
+        self.built: dict[str, tuple[list, list] | None] = {}
 
-    def merged(self, text: str) -> list[str]:
+    def merged(self, text: str, whole: bool = True) -> list[str]:
         """What the model's merges make of a text: the best-scored pair first, the leftmost of
-        equals."""
+        equals. Without ``whole``, the merge that would give all of the text is left out."""
         parts: list[str | None] = list(text)
         after, before = list(range(1, len(text) + 1)), list(range(-1, len(text) - 1))
         waiting: list[tuple[float, int, str]] = []
 
         def offer(i: int) -> None:
-            if i >= 0 and after[i] < len(parts) and (both := parts[i] + parts[after[i]]) in self.scores:
+            if i >= 0 and after[i] < len(parts) and (both := parts[i] + parts[after[i]]) in self.scores \
+                    and (whole or len(both) < len(text)):
                 heapq.heappush(waiting, (-self.scores[both], i, both))
 
         for i in range(len(parts)):
@@ -89,15 +91,47 @@ class Transducer:
             offer(before[i])
         return [p for p in parts if p is not None]
 
+    def _growth(self, piece: str) -> tuple[list, list] | None:
+        """What stands at a piece's start, and at its end, while merges build it: parts, each
+        with the score of the merge that takes it up. None for a piece that merges don't
+        build, or not in the order of scores."""
+        if piece not in self.built:
+            grown = [(piece, -math.inf)], [(piece, -math.inf)]
+            if len(piece) > 1:
+                halves, score = self.merged(piece, whole=False), self.scores[piece]
+                sides = [self._growth(h) for h in halves]
+                if len(halves) != 2 or None in sides or any(len(h) > 1 and self.scores[h] < score for h in halves):
+                    grown = None
+                else:
+                    grown = tuple([*side[:-1], (side[-1][0], score), (piece, -math.inf)]
+                                  for side in (sides[0][0], sides[1][1]))
+            self.built[piece] = grown
+        return self.built[piece]
+
+    def _stay_apart(self, last: str, piece: str) -> bool:
+        """Whether merges leave two pieces side by side: no part at the end of the first merges
+        with one at the start of the second before either is taken up on its own side."""
+        left, right = self._growth(last) if last else None, self._growth(piece)
+        if left is None or right is None:
+            return self.merged(last + piece) == [p for p in (last, piece) if p]
+        ends, starts, i, j = left[1], right[0], 0, 0
+        while True:
+            (end, end_until), (start, start_until) = ends[i], starts[j]
+            score = self.scores.get(end + start, -math.inf)
+            if score > end_until and score >= start_until and score > -math.inf:
+                return False  # of equal scores the leftmost merge comes first
+            if end_until == start_until == -math.inf:
+                return True
+            if end_until >= start_until:
+                i += 1
+            else:
+                j += 1
+
     def weight(self, last: str, piece: str) -> float:
         """Weight of the arc for ``piece`` (in the vocabulary or one character) after ``last``."""
         if not self.bpe:
             return -self.scores.get(piece, -self.outside)
-        if (known := self.side_by_side.get((last, piece))) is None:
-            known = self.merged(last + piece) == [p for p in (last, piece) if p]
-            if len(self.side_by_side) < _REMEMBERED:
-                self.side_by_side[last, piece] = known
-        return 0.0 if known else math.inf
+        return 0.0 if self._stay_apart(last, piece) else math.inf
 
     def shortest(self, text: str) -> list[str]:
         """The pieces on the shortest path through a text's lattice."""
@@ -120,16 +154,23 @@ class Transducer:
         """The one path of weight 0. With weights of 0 and infinity only, the first path that
         gets through is the shortest, so long pieces are tried first. Only one path of weight 0
         leads to any place, so a place that once led nowhere always does."""
-        ids, known, out = self.ids, self.side_by_side.get, [""]
+        ids, neighbours, out = self.ids, self.neighbours, [""]
         at, size, blocked = 0, len(text), set()
         while at < len(text):
             size = min(size, self.longest, len(text) - at)
+            last = out[-1]
+            if (known := neighbours.get(last)) is None:
+                known = {}
+                if last in ids:  # characters outside the vocabulary are too many to remember
+                    neighbours[last] = known
             while size:
                 piece = text[at:at + size]
                 if (piece in ids or size == 1) and at + size not in blocked:
-                    if (side := known((out[-1], piece))) is None:
-                        side = not self.weight(out[-1], piece)
-                    if side:
+                    if (apart := known.get(piece)) is None:
+                        apart = not self.weight(last, piece)
+                        if piece in ids:
+                            known[piece] = apart
+                    if apart:
                         break
                 size -= 1
             if size:
@@ -164,13 +205,15 @@ class Transducer:
         """Ids of a whole text as packed 32-bit numbers."""
         if not text:
             return b""
-        out = []
-        for segment in self.segment.findall(self.prefix + text.replace(" ", SPACE)):
-            if (path := self.paths.get(segment)) is None:
+        segments = self.segment.findall(self.prefix + text.replace(" ", SPACE))
+        out = list(map(self.paths.get, segments))
+        for i in [i for i, path in enumerate(out) if path is None]:
+            segment = segments[i]
+            if (path := self.paths.get(segment)) is None:  # it may have come up since
                 path = self._path(segment)
                 if len(self.paths) < _REMEMBERED and len(segment) < 64:
                     self.paths[segment] = path
-            out.append(path)
+            out[i] = path
         return b"".join(out)
 
     def decode(self, ids: list[int]) -> str:
@@ -191,20 +234,20 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _lists(packed: list[bytes | None]) -> pa.ListArray:
+    """Packed ids of many texts as lists; None gives null."""
+    ends = np.cumsum([0] + [len(p or b"") // 4 for p in packed])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32(), mask=np.array([p is None for p in packed] + [False])),
+                                    pa.array(np.frombuffer(b"".join(p or b"" for p in packed), "<i4")))
+
+
 def encoder(model: bytes):
     """A function of a text column giving its ids, ``array<int>``; null stays null, and an
     empty text has no ids."""
     @F.arrow_udf("array<int>")
     def encode(text: pa.Array) -> pa.Array:
-        transducer, offsets, packed, total = compiled(model), [], [], 0
-        for t in text:
-            t = t.as_py()
-            offsets.append(None if t is None else total)
-            if t:
-                packed.append(transducer.encode(t))
-                total += len(packed[-1]) // 4
-        return pa.ListArray.from_arrays(pa.array([*offsets, total], pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        transducer = compiled(model)
+        return _lists([None if t is None else transducer.encode(t) for t in text.to_pylist()])
     return encode
 
 
@@ -218,16 +261,34 @@ def decoder(model: bytes):
     return decode
 
 
+def round_trip(model: bytes):
+    """A function of a text column giving its ``ids`` and whether they decode to the same text.
+
+    One function does both, as Spark would encode again for a decoder that reads an encoder's
+    result in the same stage.
+    """
+    @F.arrow_udf("ids array<int>, exact boolean")
+    def code(text: pa.Array) -> pa.Array:
+        transducer, packed, exact = compiled(model), [], []
+        for t in text:
+            t = t.as_py()
+            packed.append(None if t is None else transducer.encode(t))
+            exact.append(t is None or transducer.decode(np.frombuffer(packed[-1], "<i4").tolist()) == t)
+        return pa.StructArray.from_arrays([_lists(packed), pa.array(exact, pa.bool_())], ["ids", "exact"])
+    return code
+
+
 def encode_documents(docs: DataFrame, model: bytes | None = None) -> DataFrame:
     """Add each text's ``ids``, their number ``n_ids``, and ``exact``: whether decoding the ids
     gives the text back. The only texts that can't come back exactly hold the space mark
     itself, which decodes as a space. A null text gives null ids and counts as 0 ids."""
     small_batches(docs)
-    model = model or read_model()
-    ids, n_ids, exact = (free_name(docs, c) for c in ("ids", "n_ids", "exact"))
-    coded = docs.withColumn(ids, encoder(model)("text"))
-    same = decoder(model)(ids).eqNullSafe(F.col("text"))
-    return coded.withColumn(n_ids, F.coalesce(F.size(ids), F.lit(0))).withColumn(exact, same)
+    coded = free_name(docs, "coded")
+    ids, exact = F.col(coded)["ids"], F.col(coded)["exact"]
+    # A null array has a size of null or -1, depending on the session.
+    return docs.withColumn(coded, round_trip(model or read_model())("text")).select(
+        *docs.columns, ids.alias(free_name(docs, "ids")), F.greatest(F.size(ids), F.lit(0)).alias(free_name(docs, "n_ids")),
+        exact.alias(free_name(docs, "exact")))
 
 
 def encode_texts(spark: SparkSession, folder: str) -> DataFrame:

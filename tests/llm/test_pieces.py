@@ -32,3 +32,17 @@ def test_unigram_weights_take_the_likeliest_segmentation():
     transducer.ids = {p: i for i, p in enumerate(transducer.scores)}
     assert transducer.shortest("abab") == ["ab", "ab"]
     assert transducer.shortest("aba") == ["ab", "a"]
+
+
+def test_neighbours_are_judged_as_the_merges_would():
+    transducer = pieces.compiled(pieces.read_model())
+    some = [p for p in transducer.ids if len(p) > 1][::997] + ["a", "e", "▁", "\n", "ß", "☃"]
+    for last in some:
+        for piece in some:
+            assert transducer._stay_apart(last, piece) == (transducer.merged(last + piece) == [last, piece])
+
+
+def test_each_text_passes_through_python_once(spark):
+    docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
+    plan = pieces.encode_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("pythonUDF1") == 0 and plan.count("ArrowEvalPython") == 1
