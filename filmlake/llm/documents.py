@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.storage.scratch import store
+
 #: A word: a run of characters other than white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -40,6 +42,16 @@ def remainder_is(doc_id: str, divisor: int, remainder: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % divisor == remainder, F.lit(False))
 
 
+def number_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` stored with a number for each row, and the name of that column.
+
+    Spark numbers rows by how it splits the files, which changes with the number of cores. Only
+    stored numbers are the same for everything that reads them later.
+    """
+    row = free_name(docs, "row")
+    return store(docs.withColumn(row, F.monotonically_increasing_id()), "numbered").df, row
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores in front until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from filmlake.llm.documents import read_documents, remainder_is, small_batches, text_bytes
+from filmlake.llm.documents import number_rows, read_documents, remainder_is, small_batches, text_bytes
 from filmlake.llm.pieces import SPACE, read_model
 from filmlake.storage.scratch import store
 
@@ -191,7 +191,7 @@ def score_texts(docs: DataFrame, learnt: Column, vocabulary: bytes | None = None
                 frequent: int = FREQUENT) -> DataFrame:
     """Log10 probability of every text, learnt from the texts for which ``learnt`` is true.
 
-    Returns a row for each row of ``docs``, a stored table: doc_id, its position ``row``,
+    Returns a row for each row of ``docs``: doc_id, its number ``row``,
     ``n_tokens`` (words and one end), ``n_known`` (of them, those in learnt texts),
     ``train_tokens``, ``base_score`` (words scored by their counts, plus one each) and ``score``
     (all segmentations). A null text counts as empty; with nothing to learn from,
@@ -240,7 +240,7 @@ def score_texts(docs: DataFrame, learnt: Column, vocabulary: bytes | None = None
                 yield pd.DataFrame(out, columns=columns)
 
     columns = ["word", "row", "times", "n_tokens", "known", "logs", "pieces"]
-    numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text_bytes().alias("text"))
+    numbered, _ = number_rows(docs.select("doc_id", text_bytes().alias("text")))
     looked_up = numbered.select("row", "text").mapInPandas(
         look_up, "word binary, row long, times long, n_tokens long, known long, logs double, pieces double")
     # Rare words are spread evenly: none of them is frequent.

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmlake.llm.documents import WORD, free_name, read_documents
+from filmlake.llm.documents import WORD, free_name, number_rows, read_documents
 from filmlake.storage.scratch import store
 
 #: Ranges of keys that each source is cut into.
@@ -47,16 +47,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share
 
 
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-             seed: int = 42) -> DataFrame:
+             seed: int = 42, row: Column | None = None) -> DataFrame:
     """How much of every document the mix takes.
 
-    Returns a row for each row of ``docs``: doc_id, its position ``row``, ``size`` in words (0
+    Returns a row for each row of ``docs``: doc_id, its number ``row``, ``size`` in words (0
     for a null text), ``source_size``, its source's ``target`` and ``taken``, the words taken
     with repeats counted. All of a source's ``taken`` add up to its target, rounded down: the
-    document on the cut is taken in part. ``docs`` must be a stored table.
+    document on the cut is taken in part. Rows are numbered here unless ``row`` gives their
+    numbers; to find rows again, number them first.
     """
     sized = store(docs.select(
-        "doc_id", F.monotonically_increasing_id().alias("row"), "source",
+        "doc_id", (F.monotonically_increasing_id() if row is None else row).alias("row"), "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
         .withColumn("key", F.xxhash64(F.lit(seed), "doc_id"))
         .withColumn("range", F.shiftrightunsigned("key", 64 - (RANGES - 1).bit_length()).cast("int")), "sizes").df
@@ -82,12 +83,13 @@ def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     Documents stay whole, so one that is taken in part appears if at least half of it is.
     Documents without words are never taken.
     """
-    row, planned, times, copy = (free_name(docs, c) for c in ("row", "planned_row", "times", "copy"))
-    plan = plan_mix(docs, **settings).where("size > 0").select(
+    columns = docs.columns
+    docs, row = number_rows(docs)
+    planned, times, copy = (free_name(docs, c) for c in ("planned_row", "times", "copy"))
+    plan = plan_mix(docs, row=F.col(row), **settings).where("size > 0").select(
         F.col("row").alias(planned), F.round(F.col("taken") / F.col("size")).cast("int").alias(times))
-    taken = (docs.withColumn(row, F.monotonically_increasing_id())
-             .join(plan.where(F.col(times) > 0), F.col(row) == F.col(planned)))
-    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
+    taken = docs.join(plan.where(F.col(times) > 0), F.col(row) == F.col(planned))
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*columns)
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

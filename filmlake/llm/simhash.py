@@ -19,10 +19,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm.documents import free_name, read_documents, small_batches, text_bytes
+from filmlake.llm.documents import free_name, number_rows, read_documents, small_batches, text_bytes
 from filmlake.operators.graph import components_of_edges
 from filmlake.storage.scratch import Stored, store
 
@@ -99,16 +99,17 @@ def close_pairs(distinct: DataFrame, max_bits: int = MAX_BITS, crowd: int = CROW
     return pairs.unionByName(through).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, words_each: int = 3, max_bits: int = MAX_BITS) -> Stored:
+def near_duplicate_groups(docs: DataFrame, words_each: int = 3, max_bits: int = MAX_BITS,
+                          row: Column | None = None) -> Stored:
     """Group documents that are linked by close fingerprints, directly or through others.
 
-    Returns, for each row of ``docs``, its ``doc_id``, position ``row``, fingerprint ``fp`` and
+    Returns, for each row of ``docs``, its ``doc_id``, number ``row``, fingerprint ``fp`` and
     ``component_id``, the smallest doc_id of its group. Null texts count as empty; all texts
-    without words share fingerprint 0 and link like any others. ``docs`` must be a stored
-    table, so that reading it again gives rows the same positions.
+    without words share fingerprint 0 and link like any others. Rows are numbered here
+    unless ``row`` gives their numbers; to find rows again, number them first.
     """
     small_batches(docs)
-    prints = store(docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
+    prints = store(docs.select("doc_id", (F.monotonically_increasing_id() if row is None else row).alias("row"),
                                fingerprints(words_each)(text_bytes()).alias("fp")), "fingerprints")
     distinct = store(prints.df.groupBy("fp").agg(F.min("doc_id").alias("least")), "distinct")
     roots = components_of_edges(close_pairs(distinct.df.select("fp"), max_bits))
@@ -122,14 +123,14 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 3, max_bits: int =
 
 
 def keep_one_of_each(docs: DataFrame, words_each: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest doc_id (then position) of every near-duplicate group."""
-    groups = near_duplicate_groups(docs, words_each, max_bits).df
+    """The document with the smallest doc_id (then row number) of every near-duplicate group."""
+    docs, row = number_rows(docs)
+    groups = near_duplicate_groups(docs, words_each, max_bits, F.col(row)).df
     first = groups.groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first"))
-    row, kept = free_name(docs, "row"), free_name(docs, "kept_row")
+    kept = free_name(docs, "kept_row")
     stays = first.select(F.col("first.row").alias(kept))
-    return (docs.withColumn(row, F.monotonically_increasing_id())
-            .join(stays, F.col(row) == F.col(kept), "left_semi").drop(row))
+    return docs.join(stays, F.col(row) == F.col(kept), "left_semi").drop(row)
 
 
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small documents, made up for the tests, with the oddities that real tables have."""
 
 import random
+from contextlib import contextmanager
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row long, key string"
 
@@ -26,3 +27,15 @@ def frame(spark, rows=None):
     """The rows as a stored table, so that their order is fixed."""
     from filmlake.storage.scratch import store
     return store(spark.createDataFrame(documents() if rows is None else rows, SCHEMA), "odd").df
+
+
+@contextmanager
+def split_finely(spark):
+    """Within this block, Spark cuts files into many small splits, as with more cores."""
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "500")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

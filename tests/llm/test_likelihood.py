@@ -69,6 +69,11 @@ def test_learning_makes_held_out_texts_likelier(spark):
     assert learnt > 0.7 * unlearnt
 
 
+def test_rows_are_numbered_once(spark):
+    plan = likelihood.score_texts(frame(spark), F.lit(True))._jdf.queryExecution().toString()
+    assert "monotonically_increasing_id" not in plan
+
+
 def test_nothing_to_learn_from(spark):
     assert likelihood.score_texts(frame(spark, []), F.lit(True)).count() == 0
     got = likelihood.score_texts(frame(spark), F.lit(False)).collect()

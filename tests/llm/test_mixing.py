@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from filmlake.llm import mixing
-from tests.llm.odd_rows import documents, frame
+from tests.llm.odd_rows import documents, frame, split_finely
 
 
 def _targets(sizes):
@@ -56,6 +56,14 @@ def test_mixed_documents_are_whole_and_repeat(spark):
     assert set(times) <= {tuple(r) for r in docs.collect()} and max(times.values()) >= 2
 
 
+def test_mixed_documents_do_not_follow_the_split_of_files(spark):
+    docs = frame(spark)
+    want = sorted(map(repr, mixing.mix_documents(docs).collect()))
+    mixed = mixing.mix_documents(docs)
+    with split_finely(spark):
+        assert sorted(map(repr, mixed.collect())) == want
+
+
 def test_empty_tables(spark):
     assert mixing.plan_mix(frame(spark, [])).count() == 0
     assert mixing.mix_documents(frame(spark, [])).count() == 0

@@ -3,7 +3,7 @@ import random
 import xxhash
 from filmlake.llm import simhash
 from filmlake.llm.documents import text_bytes
-from tests.llm.odd_rows import documents, frame
+from tests.llm.odd_rows import documents, frame, split_finely
 
 
 def _fingerprint(text):
@@ -68,6 +68,14 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.keep_one_of_each(frame(spark, [])).count() == 0
 
 
+def test_kept_documents_do_not_follow_the_split_of_files(spark):
+    docs = frame(spark)
+    want = sorted(map(repr, simhash.keep_one_of_each(docs).collect()))
+    kept = simhash.keep_one_of_each(docs)
+    with split_finely(spark):
+        assert sorted(map(repr, kept.collect())) == want
+
+
 def test_very_long_texts_vote_in_parts(spark):
     text = " ".join(str(i) for i in range(70_000))
     df = spark.createDataFrame([(text,)], "text string").select(simhash.fingerprints(3)(text_bytes()).alias("fp"))
