@@ -103,10 +103,12 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 3, max_bits: int =
                           row: Column | None = None) -> Stored:
     """Group documents that are linked by close fingerprints, directly or through others.
 
-    Returns, for each row of ``docs``, its ``doc_id``, number ``row``, fingerprint ``fp`` and
-    ``component_id``, the smallest doc_id of its group. Null texts count as empty; all texts
-    without words share fingerprint 0 and link like any others. Rows are numbered here
-    unless ``row`` gives their numbers; to find rows again, number them first.
+    Returns, for each row of ``docs``, its ``doc_id``, number ``row``, fingerprint ``fp``,
+    ``root``, a fingerprint that stands for its group, and ``component_id``, the smallest
+    doc_id of the group. As ids can be null or repeated, only ``root`` tells groups apart. Null
+    texts count as empty; all texts without words share fingerprint 0 and link like any others.
+    Rows are numbered here unless ``row`` gives their numbers; to find rows again, number them
+    first.
     """
     small_batches(docs)
     prints = store(docs.select("doc_id", (F.monotonically_increasing_id() if row is None else row).alias("row"),
@@ -116,17 +118,17 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 3, max_bits: int =
     placed = store(distinct.df.join(roots, F.col("fp") == F.col("node"), "left")
                    .select("fp", "least", F.coalesce("component", "fp").alias("root")), "placed")
     named = store(placed.df.groupBy("root").agg(F.min("least").alias("component_id")), "named")
-    labels = store(placed.df.join(named.df, "root").select("fp", "component_id"), "labels")
+    labels = store(placed.df.join(named.df, "root").select("fp", "root", "component_id"), "labels")
     # Half of all documents may share a fingerprint: with both sides stored, the join
     # broadcasts the labels or splits such a fingerprint's rows.
-    return store(prints.df.join(labels.df, "fp").select("doc_id", "row", "fp", "component_id"), "near-groups")
+    return store(prints.df.join(labels.df, "fp").select("doc_id", "row", "fp", "root", "component_id"), "near-groups")
 
 
 def keep_one_of_each(docs: DataFrame, words_each: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest doc_id (then row number) of every near-duplicate group."""
     docs, row = number_rows(docs)
     groups = near_duplicate_groups(docs, words_each, max_bits, F.col(row)).df
-    first = groups.groupBy("component_id").agg(
+    first = groups.groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first"))
     kept = free_name(docs, "kept_row")
     stays = first.select(F.col("first.row").alias(kept))

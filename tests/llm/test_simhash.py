@@ -61,13 +61,23 @@ def test_crowded_blocks_give_the_same_links(spark):
 
 def test_one_document_of_each_group_stays(spark):
     docs = frame(spark)
-    groups = simhash.near_duplicate_groups(docs).df
+    prints = [_fingerprint(r[1]) for r in documents()]
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert kept.count() == groups.select("component_id").distinct().count()
+    roots = _groups(set(prints))
+    assert sorted(roots[_fingerprint(r.text)] for r in kept.collect()) == sorted(set(roots.values()))
     assert simhash.keep_one_of_each(frame(spark, [])).count() == 0
 
 
+def test_unrelated_documents_stay_under_null_and_repeated_ids(spark):
+    rows = [(i, text, None, None, None, 1, "k") for i, text in [
+        (None, "rivers carry stones to the sea"), (None, "a lamp burns in the old tower"),
+        (7, "nobody counted the white horses"), (7, "bread and salt were on the table"),
+        (7, "nobody counted the white horses")]]
+    kept = simhash.keep_one_of_each(frame(spark, rows)).collect()
+    assert sorted(r.text for r in kept) == sorted({r[1] for r in rows})
+
+
 def test_kept_documents_do_not_follow_the_split_of_files(spark):
     docs = frame(spark)
     want = sorted(map(repr, simhash.keep_one_of_each(docs).collect()))
