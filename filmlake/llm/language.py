@@ -170,17 +170,18 @@ def fit(samples: dict[str, str], max_letters: int = 200) -> LanguageModel:
 def learn(docs: DataFrame, max_docs: int = 100, max_chars: int = 60_000) -> LanguageModel:
     """Fit a model to documents with ``text`` and a non-null ``lang``.
 
-    The sample is bounded: of each language, the ``max_docs`` texts of at most ``max_chars``
+    The sample is bounded: of each language, the ``max_docs`` different texts of at most ``max_chars``
     characters whose hashes are smallest, joined and cut at ``max_chars``.
     """
     usable = (docs.where(F.col("lang").isNotNull() & F.length("text").between(1, max_chars))
               .select("lang", "text", F.xxhash64("text").alias("at")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("at"))
-    # Texts are read again by hash once the hashes are chosen, so that no text is shuffled.
-    chosen = [r.at for r in usable.select("lang", "at").withColumn("n", place)
+    # Texts are read again by hash once the hashes are chosen, so that only chosen texts are shuffled.
+    chosen = [r.at for r in usable.select("lang", "at").distinct().withColumn("n", place)
               .where(F.col("n") <= max_docs).select("at").distinct().collect()]
     texts: dict[str, set] = {}
-    for r in usable.where(F.col("at").isin(chosen)).toLocalIterator():
+    once = usable.where(F.col("at").isin(chosen)).groupBy("lang", "at").agg(F.min("text").alias("text"))
+    for r in once.toLocalIterator():
         texts.setdefault(r.lang, set()).add((r["at"], r.text))
     return fit({k: "\n".join(t for _, t in sorted(v))[:max_chars] for k, v in texts.items()})
 

@@ -35,6 +35,13 @@ def test_held_out_documents_get_their_language(spark):
     assert n > 250 and right / n > 0.98
 
 
+def test_copies_take_one_place_in_the_sample(spark):
+    texts = ["river stone", "old tower", "white horse", "bread and salt"]
+    docs = spark.createDataFrame([(t, "en") for t in texts * 5], "text string, lang string")
+    (sample,) = language.learn(docs, max_docs=4).samples
+    assert sorted(sample.split("\n")) == sorted(texts)
+
+
 def test_odd_rows(spark):
     docs = frame(spark).withColumnRenamed("row", "score")
     out = language.identify(docs, language.learn(docs))
