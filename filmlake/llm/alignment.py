@@ -15,6 +15,7 @@ documents' own pairs.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -22,6 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -43,6 +45,27 @@ def byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+#: How a byte-level vocabulary of this kind cuts a text before its merges apply.
+_CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Words of characters that every version of Unicode puts into the same classes.
+_PLAIN = re.compile(r"[!-~À-ɏ]+").fullmatch
+
+
+def fast_encoding(byte_level: str, surfaces: list[bytes]) -> tiktoken.Encoding | None:
+    """An encoder that gives a tokenizer file's ids for plain words, several times faster. None for a
+    file with rules of its own, or whose ids don't follow its merges."""
+    spec = json.loads(byte_level)
+    model, cuts = spec["model"], spec["pre_tokenizer"] or {}
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model.get("merges", [])]
+    if (model["type"] != "BPE" or spec["normalizer"] or model.get("ignore_merges") or cuts.get("type") != "ByteLevel"
+            or cuts.get("add_prefix_space") or not cuts.get("use_regex", True) or merged != sorted(set(merged))
+            or any(i >= merged[0] for i in range(len(surfaces)) if len(surfaces[i]) == 1)):
+        return None
+    special = {t["id"] for t in spec["added_tokens"]}
+    ranks = {s: i for i, s in enumerate(surfaces) if s and i not in special}
+    return tiktoken.Encoding("plain", pat_str=_CUTS, mergeable_ranks=ranks, special_tokens={})
+
+
 class _Side:
     """One tokenizer's ids: the bytes that each stands for, and how many."""
 
@@ -50,8 +73,9 @@ class _Side:
         self.surfaces = surfaces
         self.sizes = np.array([len(s) for s in surfaces])
 
-    def text(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.surfaces.__getitem__, ids))
+    def exact(self, words: list[bytes], ids: list[list[int]]) -> np.ndarray:
+        """Whether each word's ids give the word back."""
+        return np.array([b"".join(map(self.surfaces.__getitem__, i)) == w for w, i in zip(words, ids)], bool)
 
     @staticmethod
     def gather(ids: list[list[int]], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +97,7 @@ class Aligner:
         symbols = byte_of_symbol()
         names = map(self.a_tokenizer.id_to_token, range(self.a_tokenizer.get_vocab_size()))
         self.a = _Side([bytes(map(symbols.get, t)) if t and set(t) <= symbols.keys() else b"" for t in names])
+        self.fast = fast_encoding(byte_level, self.a.surfaces)
         self.b_tokenizer = own = SentencePieceProcessor(model_proto=pieces)
         self.b = _Side([bytes([int(own.id_to_piece(i)[1:-1], 16)]) if own.is_byte(i)
                         else b"" if own.is_control(i) or own.is_unknown(i)
@@ -83,17 +108,22 @@ class Aligner:
         self.written = [f"{i}{mark}" for side, marks in ((self.a, ",|"), (self.b, ",;"))
                         for mark in marks for i in range(len(side.surfaces))]
 
+    def encode_a(self, words: list[str]) -> list[list[int]]:
+        """A's ids of words, each with a space before it."""
+        plain = [self.fast is not None and _PLAIN(w) is not None for w in words]
+        others = iter(self.a_tokenizer.encode_batch([" " + w for w, p in zip(words, plain) if not p],
+                                                    add_special_tokens=False))
+        return [self.fast.encode_ordinary(" " + w) if p else next(others).ids for w, p in zip(words, plain)]
+
     def align(self, texts: list[str | None]) -> pa.StructArray:
         """Counts, groups and links of every text; zeros for texts without tokens."""
         split = [self.border.split(t) if t else [] for t in texts]
         known: dict[str, int] = {}
         words = np.array([known.setdefault(w, len(known)) for some in split for w in some], np.int64)
         owner = np.repeat(np.arange(len(texts)), list(map(len, split)))
-        # Both see a space before every word.
-        a_ids = [e.ids for e in self.a_tokenizer.encode_batch([" " + w for w in known], add_special_tokens=False)]
-        b_ids = self.b_tokenizer.encode(list(known), num_threads=1)
-        exact = np.array([self.a.text(a) == self.b.text(b) == (" " + w).encode("utf-8", "replace")
-                          for w, a, b in zip(known, a_ids, b_ids)], bool)
+        a_ids, b_ids = self.encode_a(list(known)), self.b_tokenizer.encode(list(known), num_threads=1)
+        spaced = [(" " + w).encode("utf-8", "replace") for w in known]  # both see a space before every word
+        exact = self.a.exact(spaced, a_ids) & self.b.exact(spaced, b_ids)
         whole = np.bincount(owner, ~exact[words], len(texts)) == 0
         words, owner = words[whole[owner]], owner[whole[owner]]
         (a, a_each), (b, b_each) = self.a.gather(a_ids, words), self.b.gather(b_ids, words)

@@ -60,6 +60,16 @@ def test_alignment_equals_its_definition(spark):
         assert {(x.a, x.b): x.times for x in r.links} == links
 
 
+def test_fast_ids_are_the_tokenizers_own():
+    aligner = alignment.Aligner(alignment.read_byte_level(), read_model())
+    assert aligner.fast is not None
+    rng = random.Random(6)
+    letters = [chr(c) for c in [*range(0x21, 0x7F), *range(0xC0, 0x250)]]
+    words = ["".join(rng.choices(letters[:rng.choice([94, 94, 500])], k=rng.randrange(1, 12))) for _ in range(20_000)]
+    own = aligner.a_tokenizer.encode_batch([" " + w for w in words], add_special_tokens=False)
+    assert aligner.encode_a(words) == [e.ids for e in own]
+
+
 def test_corpus_counts(spark, tmp_out):
     rows = [(i, t) for i, t in enumerate(_texts())] + [(5, "the river"), (5, "the river")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_out}/documents.parquet")
