@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from filmlake.llm.documents import free_name, number_rows, read_documents, small_batches
+from filmlake.llm.documents import free_name, number_rows, own_columns, read_documents, small_batches
 from filmlake.llm.pieces import SPACE, read_model
 from filmlake.storage.scratch import store
 
@@ -201,7 +201,7 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: bytes |
     aligned = free_name(docs, "aligned")
     added = ("n_a", "n_b", "n_groups", "n_links", "groups", "links")
     return docs.withColumn(aligned, align("text")).select(
-        *[docs[f"`{c}`"] for c in docs.columns], *[F.col(aligned)[c].alias(free_name(docs, c)) for c in added])
+        *own_columns(docs), *[F.col(aligned)[c].alias(free_name(docs, c)) for c in added])
 
 
 def count_links(links: DataFrame) -> DataFrame:

@@ -52,6 +52,11 @@ def number_rows(docs: DataFrame) -> tuple[DataFrame, str]:
     return store(docs.withColumn(row, F.monotonically_increasing_id()), "numbered").df, row
 
 
+def own_columns(df: DataFrame) -> list[Column]:
+    """All columns of ``df``, to select by; names may hold dots."""
+    return [F.col(f"`{c.replace('`', '``')}`") for c in df.columns]
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores in front until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

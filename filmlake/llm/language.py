@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from filmlake.llm.documents import free_name, read_documents, remainder_is, small_batches
+from filmlake.llm.documents import free_name, own_columns, read_documents, remainder_is, small_batches
 
 #: The answer for a text without letters.
 UNDETERMINED = "und"
@@ -205,7 +205,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     small_batches(docs)
     found = free_name(docs, "found")
     return (docs.withColumn(found, predict("text"))
-            .select(*docs.columns, F.col(found)["lang"].alias(free_name(docs, "lang_pred")),
+            .select(*own_columns(docs), F.col(found)["lang"].alias(free_name(docs, "lang_pred")),
                     F.col(found)["score"].alias(free_name(docs, "score"))))
 
 

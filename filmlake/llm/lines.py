@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm.documents import free_name, read_documents, small_batches, text_bytes
+from filmlake.llm.documents import free_name, own_columns, read_documents, small_batches, text_bytes
 from filmlake.storage.scratch import Stored, store
 
 
@@ -140,7 +140,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
     joined = docs.join(drops, F.col("doc_id").eqNullSafe(F.col(gone_from)), "left")
     joined = joined.withColumn(cut, _cut(min_chars)(text_bytes(), F.col(gone)))
     return joined.select(
-        *[F.col(cut)["text"].cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns],
+        *[F.col(cut)["text"].cast("string").alias(name) if name == "text" else column
+          for name, column in zip(docs.columns, own_columns(docs))],
         *[F.col(cut)[c].alias(free_name(docs, c)) for c in ("n_lines", "n_dropped")])
 
 

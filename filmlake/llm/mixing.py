@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filmlake.llm.documents import WORD, free_name, number_rows, read_documents
+from filmlake.llm.documents import WORD, free_name, number_rows, own_columns, read_documents
 from filmlake.storage.scratch import store
 
 #: Ranges of keys that each source is cut into.
@@ -83,7 +83,7 @@ def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     Documents stay whole, so one that is taken in part appears if at least half of it is.
     Documents without words are never taken.
     """
-    columns = docs.columns
+    columns = own_columns(docs)
     docs, row = number_rows(docs)
     planned, times, copy = (free_name(docs, c) for c in ("planned_row", "times", "copy"))
     plan = plan_mix(docs, row=F.col(row), **settings).where("size > 0").select(

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from filmlake.llm.documents import free_name, read_documents, small_batches
+from filmlake.llm.documents import free_name, own_columns, read_documents, small_batches
 
 SPACE = "▁"  # stands for a space in pieces
 _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
@@ -287,7 +287,7 @@ def encode_documents(docs: DataFrame, model: bytes | None = None) -> DataFrame:
     ids, exact = F.col(coded)["ids"], F.col(coded)["exact"]
     # A null array has a size of null or -1, depending on the session.
     return docs.withColumn(coded, round_trip(model or read_model())("text")).select(
-        *docs.columns, ids.alias(free_name(docs, "ids")), F.greatest(F.size(ids), F.lit(0)).alias(free_name(docs, "n_ids")),
+        *own_columns(docs), ids.alias(free_name(docs, "ids")), F.greatest(F.size(ids), F.lit(0)).alias(free_name(docs, "n_ids")),
         exact.alias(free_name(docs, "exact")))
 
 

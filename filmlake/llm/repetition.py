@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.documents import free_name, small_batches, text_bytes
+from filmlake.llm.documents import free_name, own_columns, small_batches, text_bytes
 
 #: Shortest run, in words.
 MIN_WORDS = 12
@@ -199,7 +199,7 @@ def find_periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     small_batches(docs)
     found = free_name(docs, "found")
     return docs.withColumn(found, find(text_bytes())).select(
-        *[docs[f"`{c}`"] for c in docs.columns], F.col(found)["runs"].alias(free_name(docs, "runs")),
+        *own_columns(docs), F.col(found)["runs"].alias(free_name(docs, "runs")),
         F.col(found)["collapsed"].cast("string").alias(free_name(docs, "collapsed")))
 
 
