@@ -1,4 +1,4 @@
-"""Title normalisation, the one text rule Spark has no built-in for.
+"""Title normalisation and search terms, the text rules Spark has no built-in for.
 
 Spark can trim and fold ASCII case, but not apply Unicode NFKC or full case
 folding (``ß`` to ``ss``). Only titles with characters beyond ASCII need those, so
@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 _SPACE_RUN = re.compile(r"\s+")
 
@@ -41,6 +41,38 @@ def normalise_title(c: str | Column) -> Column:
     return F.when(plain, settled).otherwise(_normalise_title_udf(F.when(~plain, title)))
 
 
+class _Separators(dict):
+    """Keeps letters, combining marks and digits when it translates a text; all else becomes a space."""
+
+    def __missing__(self, code: int) -> int:
+        category = unicodedata.category(chr(code))
+        self[code] = code if category[0] in "LM" or category == "Nd" else 0x20
+        return self[code]
+
+
+_SEPARATORS = _Separators()
+
+
+def search_terms_of(s: str) -> list[str]:
+    """The words that a search finds a text by: NFKC, full case folding and NFKC again, then the longest
+    runs of letters, combining marks and digits, in order and with repeats."""
+    folded = unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", s).casefold())
+    return folded.translate(_SEPARATORS).split()
+
+
+@pandas_udf(ArrayType(StringType()))
+def _search_terms_udf(s: pd.Series) -> pd.Series:
+    return s.map(search_terms_of, na_action="ignore")
+
+
+def search_terms(c: str | Column) -> Column:
+    """Column form of :func:`search_terms_of`; a NULL text has NULL terms."""
+    text = F.col(c) if isinstance(c, str) else c
+    plain = text.rlike(r"\A[\x00-\x7F]*\z")
+    settled = F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda term: term != "")
+    return F.when(plain, settled).otherwise(_search_terms_udf(F.when(~plain, text)))
+
+
 def titles_really_differ(primary: str | None, original: str | None) -> bool:
     """True when both titles exist and differ after normalisation."""
     if primary is None or original is None:

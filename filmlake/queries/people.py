@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.columns import clean_year, current_year, decade, decimal_mean, trim_blank
+from filmlake.functions.text import normalise_title
+from filmlake.operators.edits import one_edit_pairs
 from filmlake.operators.ranking import top_k_overall
 from filmlake.plans import catalogue as cat
 from filmlake.sources.feeds import read_landed
+from filmlake.storage.scratch import store
 
 from filmlake.queries.catalogue import (ARTIST_KNOWN_FOR_TITLES_SQL, ARTIST_PROFESSIONS_SQL,
                                         LOAD_RATINGS_SQL)
@@ -29,6 +32,29 @@ def artist_known_for_rating(spark: SparkSession, base: str) -> DataFrame:
         F.sum("numVotes").cast("bigint").alias("votes"))
 
 
+def duplicate_artist_candidates(spark: SparkSession, base: str, max_year: int | None = None) -> DataFrame:
+    """Pairs of artist ids that look like one person entered twice.
+
+    Their names, normalised like titles, are at most one edit apart; they share a known-for
+    title; and they share a birth year, unless one of them has none. A person has the names, titles
+    and years of all rows with their id. ``distance`` is the least edit distance between the names,
+    ``shared_titles`` the number of known-for titles in common.
+    """
+    people = read_landed(spark, base, "name_basics")
+    known_for = cat.artist_known_for_titles(people).where("knownForTitles <> ''").distinct()
+    names = (people.where(F.col("primaryName").isNotNull())
+             .select(F.col("nconst").alias("artistId"), normalise_title("primaryName").alias("name"))
+             .where("name <> ''").distinct())
+    # Storing the names keeps Python out of the join, which reads them on both sides.
+    pairs = one_edit_pairs(store(names.join(known_for, "artistId"), "known-names").df, "artistId", "name", "knownForTitles")
+    years = cat.artists(people, max_year).groupBy("artistId").agg(F.collect_set("birthYear").alias("years"))
+    a, b = (years.select(F.col("artistId").alias(side), F.col("years").alias(f"years_{side}")) for side in "ab")
+    fits = (F.size("years_a") == 0) | (F.size("years_b") == 0) | F.arrays_overlap("years_a", "years_b")
+    return pairs.join(a, "a").join(b, "b").where(fits).select(
+        F.col("a").alias("person_a"), F.col("b").alias("person_b"), F.col("distance").cast("int").alias("distance"),
+        F.col("shared").alias("shared_titles"))
+
+
 def profession_population(spark: SparkSession, base: str, max_year: int | None = None) -> DataFrame:
     """Per profession: distinct artists, those with a known birth year and those who have died."""
     nb = read_landed(spark, base, "name_basics")
