@@ -79,12 +79,12 @@ def vote_growth(changes: DataFrame) -> DataFrame:
 def window_gain(changes: DataFrame, days: int = 7, end_date=None) -> DataFrame:
     """Vote gain per title over the last ``days`` dumps up to ``end_date``.
 
-    ``end_date`` defaults to the newest dump present. A title needs a kept row
+    ``end_date`` defaults to the newest dump present, even if none of its rows is valid. A title needs a kept row
     inside the window and one before it; the gain is between the last of each.
     """
     k = kept_daily(changes)
     end = F.lit(end_date).cast("date") if end_date is not None else \
-        k.select(F.max("dump_date")).scalar()
+        changes.select(F.max("dump_date")).scalar()
     start = F.date_sub(end, int(days) - 1)
     inside = F.col("dump_date").between(start, end)
     before = F.col("dump_date") < start

@@ -124,7 +124,7 @@ WINDOW w AS (PARTITION BY tconst ORDER BY dump_date)
 
 TRENDING_TITLES_7D_SQL = f"""
 WITH k AS ({KEPT_DAILY_SQL}),
-e AS (SELECT max(dump_date) AS end_date FROM k),
+e AS (SELECT max(dump_date) AS end_date FROM rating_changes),
 g AS (
   SELECT k.tconst,
          arg_max(numVotes, dump_date) FILTER (WHERE dump_date BETWEEN e.end_date - 6 AND e.end_date) AS v_in,

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that one folder always has one name."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the immediate sub-directories of ``path`` (empty if it is missing)."""
     fs, p = _fs_and_path(spark, path)
