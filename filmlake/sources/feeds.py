@@ -22,6 +22,8 @@ FEED_SCHEMAS: dict[str, str] = {
                         "job STRING, characters STRING",
     "title_crew": "tconst STRING, directors STRING, writers STRING",
     "title_episode": "tconst STRING, parentTconst STRING, seasonNumber INT, episodeNumber INT",
+    "title_akas": "titleId STRING, ordering INT, title STRING, region STRING, language STRING, "
+                  "types STRING, isOriginalTitle INT",
     "feed_lines": "line_id BIGINT, feed STRING, file_name STRING, line_no BIGINT, line STRING",
     "rating_changes": "tconst STRING, averageRating DOUBLE, numVotes INT, dump_date DATE, "
                       "landed_at TIMESTAMP",
