@@ -6,14 +6,17 @@ in a checkpoint folder, and can be stopped and restarted at any point:
 * sinks written with ``foreachBatch`` write one folder per micro-batch id and
   replace that folder when a batch is replayed after a failure, so every input row
   is reflected exactly once;
-* the keyed upsert keeps the newest row per key with an order-independent maximum,
-  so replaying a batch into the table changes nothing;
+* the keyed upsert logs each batch's newest row per key; readers and compaction take an
+  order-independent maximum over table and log, so replaying a batch changes nothing;
 * the daily counter uses a watermark and Spark's own state store, emitting each
-  day's counts once, when the day has closed.
+  day's counts once, when the day has closed. A heartbeat tells it the time when no
+  changes arrive.
 """
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from filmlake.functions.columns import rating_is_valid
 from filmlake.sources import lines as ln
+from filmlake.sources.feeds import schema_of
 from filmlake.storage import fs
 from filmlake.storage.versions import committed_versions, read_snapshot, write_snapshot
 
@@ -89,29 +93,48 @@ def _newest(df: DataFrame) -> DataFrame:
 
 def start_latest_ratings(changes_stream: DataFrame, table_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Keep one row per title, the newest valid change, in a versioned table.
+    """Keep one row per title, the newest valid change, at ``table_path``.
 
-    Each micro-batch drops invalid rows, reduces itself to its newest row per title,
-    and merges that into the latest table version by the same ordering (newest dump,
-    then latest arrival, then most votes), committing a new version. The merge is a
-    maximum, so a late row never replaces a newer dump and a replayed batch changes
-    nothing.
+    A micro-batch drops invalid rows and writes its newest row per title to a log, in a
+    folder of its own that a replay replaces: what it costs depends on the batch, not on
+    the table. :func:`latest_ratings` reads table and log together, and
+    :func:`compact_latest_ratings` merges the log into the table now and then. Use one
+    checkpoint folder for the whole life of a table.
     """
-    spark = changes_stream.sparkSession
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        updates = _newest(batch.where(rating_is_valid("averageRating")))
-        if committed_versions(spark, table_path):
-            current = read_snapshot(spark, table_path)
-            updates = _newest(current.unionByName(updates))
-        write_snapshot(updates.select(*LATEST_COLUMNS, "landed_at"), table_path)
+    def log_batch(batch: DataFrame, batch_id: int) -> None:
+        _newest(batch.where(rating_is_valid("averageRating"))).write.mode("overwrite").parquet(
+            _batch_dir(fs.join(table_path, "log"), batch_id))
 
-    w = changes_stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    w = changes_stream.writeStream.foreachBatch(log_batch).option("checkpointLocation", checkpoint)
     return _run(w, available_now)
 
 
+def _table_and_log(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest change of each title, from the compacted table and the batches logged since."""
+    merged = fs.read_json(spark, fs.join(table_path, "compacted.json")) or {"through": -1}
+    log = spark.read.schema(
+        "tconst STRING, averageRating DOUBLE, numVotes INT, dump_date DATE, landed_at TIMESTAMP, batch BIGINT").parquet(
+        fs.join(table_path, "log")).where(F.col("batch") > merged["through"]).drop("batch")
+    base = fs.join(table_path, "table")
+    return _newest(read_snapshot(spark, base).unionByName(log) if committed_versions(spark, base) else log)
+
+
+def compact_latest_ratings(spark: SparkSession, table_path: str) -> None:
+    """Merge the logged changes into the table, as a new version of it.
+
+    The batches that it holds are noted afterwards; if a run stops in between, the next one
+    merges them again, which changes nothing. May run beside the stream.
+    """
+    batches = [int(d.partition("=")[2]) for d in fs.list_dirs(spark, fs.join(table_path, "log"))]
+    # The newest batch may still be in the making.
+    through = max(batches, default=0) - 1
+    write_snapshot(_table_and_log(spark, table_path), fs.join(table_path, "table"))
+    fs.write_json(spark, fs.join(table_path, "compacted.json"), {"through": through})
+
+
 def latest_ratings(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_snapshot(spark, table_path).select(*LATEST_COLUMNS)
+    """Each title's newest valid change, as of the last finished batch."""
+    return _table_and_log(spark, table_path).select(*LATEST_COLUMNS)
 
 
 # -------------------------------------------------------- daily change counts
@@ -137,17 +160,22 @@ def start_daily_counts(changes_stream: DataFrame, out_dir: str, checkpoint: str,
     are final as soon as arrivals pass the close, and the day's row (titles, rows) is
     appended to ``out_dir/closed`` once. State is one small row per open (day, title)
     and per open day.
+
+    Days close by the arrival time of later rows. Where none may come, land
+    :func:`heartbeat` rows, which move the clock and count nowhere.
     """
     marked = mark_late(changes_stream, close_after_hours)
-    per_title = (marked.where(F.col("_open_s") > 0)
-                 .withWatermark("landed_at", "0 seconds")
+    # The watermark comes before anything else, so that it sees heartbeats too: Spark moves a
+    # filter below it, unless the filter depends on the arrival time taken from above it.
+    per_title = (mark_late(changes_stream.withWatermark("landed_at", "0 seconds"), close_after_hours)
+                 .where(F.col("_open_s") > 0)
                  .groupBy("dump_date", "tconst",
                           F.session_window("landed_at", F.make_interval(secs=F.col("_open_s"))))
                  .agg(F.count(F.lit(1)).alias("rows")))
     per_day = (per_title.groupBy("dump_date", F.window(F.window_time("session_window"), "1 day"))
                .agg(F.count(F.lit(1)).alias("titles"), F.sum("rows").alias("rows"))
                .select("dump_date", F.col("titles").cast("bigint"), F.col("rows").cast("bigint")))
-    dropped = marked.where(F.col("_open_s") <= 0).select("tconst", "dump_date", "landed_at")
+    dropped = marked.where((F.col("_open_s") <= 0) & F.col("tconst").isNotNull()).select("tconst", "dump_date", "landed_at")
     q1 = _run(per_day.writeStream.format("parquet").outputMode("append")
               .option("path", fs.join(out_dir, "closed"))
               .option("checkpointLocation", fs.join(checkpoint, "closed")), available_now)
@@ -157,24 +185,18 @@ def start_daily_counts(changes_stream: DataFrame, out_dir: str, checkpoint: str,
     return [q1, q2]
 
 
-def daily_counts(spark: SparkSession, out_dir: str, landed: DataFrame | None = None,
-                 close_after_hours: int = 48) -> DataFrame:
-    """Per dump day: distinct titles and rows counted, and rows dropped as too late.
+def heartbeat(spark: SparkSession, at: datetime.datetime) -> DataFrame:
+    """A row without a title that says that it is ``at`` by the lander's clock.
 
-    Days close in dump-date order, so the days not yet emitted are exactly those after
-    the newest emitted one. When a finite replay ends before arrivals pass their
-    close (or before the stream runs the batch that evicts them), pass the ``landed``
-    rows: only those later days are read from them and counted by the same rule.
+    Its day closed long ago. Without a day, Spark would filter it out before its time is seen.
     """
+    return spark.createDataFrame([(None, None, None, datetime.date(1970, 1, 1), at)], schema_of("rating_changes"))
+
+
+def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per closed dump day: distinct titles and rows counted, and rows dropped as too late."""
     closed = spark.read.schema("dump_date DATE, titles BIGINT, rows BIGINT").parquet(
         fs.join(out_dir, "closed"))
-    if landed is not None:
-        newest_closed = closed.select(F.max("dump_date")).scalar()
-        later = landed.where(F.col("dump_date") > newest_closed) if closed.take(1) else landed
-        pending = (mark_late(later, close_after_hours).where(F.col("_open_s") > 0)
-                   .groupBy("dump_date").agg(F.count_distinct("tconst").alias("titles"),
-                                             F.count(F.lit(1)).alias("rows")))
-        closed = closed.unionByName(pending)
     dropped = spark.read.schema("tconst STRING, dump_date DATE, landed_at TIMESTAMP").parquet(
         fs.join(out_dir, "dropped"))
     late = dropped.groupBy("dump_date").agg(F.count(F.lit(1)).alias("dropped"))
