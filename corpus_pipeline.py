@@ -10,20 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.llm import lines, mixing, pieces, quality, simhash
-from filmlake.llm.documents import free_name, read_documents
-from filmlake.storage.scratch import store
+from filmlake.llm.documents import free_name, own_columns, read_documents
+from filmlake.storage.scratch import leaving_only, store
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts (a score of 0.5 or more)."""
     score = free_name(docs, "score")
     model = quality.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.score_quality(docs, model, score).where(F.col(score) >= 0.5).select(*docs.columns)
+    return quality.score_quality(docs, model, score).where(F.col(score) >= 0.5).select(*own_columns(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that many others repeat; ``n_chars`` follows the text."""
-    kept = lines.drop_repeated_lines(docs).select(*docs.columns)
+    kept = lines.drop_repeated_lines(docs).select(*own_columns(docs))
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
@@ -52,8 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the ``documents`` table of a folder."""
-    docs = read_documents(spark, folder)
+    """All stages over the ``documents`` table of a folder. Only the last stage's table is left."""
+    docs, before = read_documents(spark, folder), None
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, folder), name.replace(" ", "-")).df
+        kept = []
+        with leaving_only(kept):
+            kept.append(store(stage(spark, docs, folder), name.replace(" ", "-")))
+        if before:
+            before.drop()
+        (before,) = kept
+        docs = before.df
     return docs

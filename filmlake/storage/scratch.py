@@ -6,6 +6,8 @@ most the step in progress, and lets later joins size and split what they read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,7 +24,28 @@ class Stored:
 
     def drop(self) -> None:
         """Delete the files of this table; nothing may read it afterwards."""
-        remove_tree(self.df.sparkSession, self.path)
+        remove_tree(self.df.sparkSession, self.path.removesuffix("/table"))
+
+
+_open: list[list[Stored]] = []  # tables stored within each open `leaving_only`
+
+
+@contextmanager
+def leaving_only(kept: list[Stored]) -> Iterator[None]:
+    """Delete, at the end of this block, the tables stored within it that are not put into ``kept``.
+
+    For steps whose result has been written by then, so that nothing reads the others again. If the
+    block fails, they stay for a look at what went wrong.
+    """
+    _open.append([])
+    try:
+        yield
+        paths = {k.path for k in kept}
+        for table in _open[-1]:
+            if table.path not in paths:
+                table.drop()
+    finally:
+        _open.pop()
 
 
 def store(df: DataFrame, label: str) -> Stored:
@@ -30,4 +53,7 @@ def store(df: DataFrame, label: str) -> Stored:
     spark = df.sparkSession
     path = fresh_dir(spark, label) + "/table"
     df.write.parquet(path)
-    return Stored(spark.read.schema(df.schema).parquet(path), path)
+    stored = Stored(spark.read.schema(df.schema).parquet(path), path)
+    if _open:
+        _open[-1].append(stored)
+    return stored
