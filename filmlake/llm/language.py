@@ -6,8 +6,8 @@ times the bits that point to a place in that text, wins. A suffix automaton of t
 text finds the longest matches in one step per character.
 
 Documents are parsed side by side: their characters are cut into blocks, and one NumPy
-operation moves all blocks of a batch ahead by one character. A phrase across the start of
-a block counts as two, alike for all languages.
+operation moves all blocks of a batch ahead by one character. A phrase may run on into the next
+block. That block is then parsed again from where the phrase stood, until both parses agree.
 """
 
 from __future__ import annotations
@@ -27,45 +27,71 @@ from filmlake.llm.documents import free_name, own_columns, read_documents, remai
 #: The answer for a text without letters.
 UNDETERMINED = "und"
 _UNKNOWN, _SPACE = 0, 1  # codes of a letter outside the alphabet, and of all that is no letter
+_DENSE = 200  # most frequent letters, whose arcs are kept in a table
 _BLOCK = 256  # characters that one lane parses
 _AT_ONCE = 4096 * _BLOCK  # characters parsed together, which bounds memory
 #: Phrases next to each other aren't independent evidence, so their bits count this little.
 _TRUST = 0.1
 
 
-def suffix_automaton(codes: list[int], letters: int) -> np.ndarray:
-    """Transitions (state, letter) -> state over all substrings of ``codes``.
+class SuffixAutomaton:
+    """Transitions (state, letter) -> state over all substrings of a text, given as letter codes.
 
-    State 1 is the empty string; 0 means that no such substring exists.
+    State 1 is the empty string; 0 means that no such substring exists. Codes below ``dense``
+    have a table; the arcs of rarer letters, which are few, are found by binary search.
     """
-    moves, link, length = [{}, {}], [0, 0], [0, 0]
-    last = 1
-    for c in codes:
-        new, state = len(moves), last
-        moves.append({})
-        length.append(length[last] + 1)
-        link.append(1)
-        while state and c not in moves[state]:
-            moves[state][c] = new
-            state = link[state]
-        if state:
-            follows = moves[state][c]
-            if length[follows] == length[state] + 1:
-                link[new] = follows
-            else:
-                part = len(moves)
-                moves.append(dict(moves[follows]))
-                length.append(length[state] + 1)
-                link.append(link[follows])
-                link[follows] = link[new] = part
-                while state and moves[state].get(c) == follows:
-                    moves[state][c] = part
-                    state = link[state]
-        last = new
-    table = np.zeros((len(moves), letters), np.int32)
-    for state, arcs in enumerate(moves):
-        table[state, list(arcs)] = list(arcs.values())
-    return table
+
+    def __init__(self, codes: list[int], letters: int, dense: int = _DENSE):
+        moves, link, length = [{}, {}], [0, 0], [0, 0]
+        last = 1
+        for c in codes:
+            new, state = len(moves), last
+            moves.append({})
+            length.append(length[last] + 1)
+            link.append(1)
+            while state and c not in moves[state]:
+                moves[state][c] = new
+                state = link[state]
+            if state:
+                follows = moves[state][c]
+                if length[follows] == length[state] + 1:
+                    link[new] = follows
+                else:
+                    part = len(moves)
+                    moves.append(dict(moves[follows]))
+                    length.append(length[state] + 1)
+                    link.append(link[follows])
+                    link[follows] = link[new] = part
+                    while state and moves[state].get(c) == follows:
+                        moves[state][c] = part
+                        state = link[state]
+            last = new
+        self.letters, self.dense = letters, (dense := min(dense, letters))
+        self.table = np.zeros(len(moves) * dense, np.int32)
+        rare = [(state << 32 | c, to) for state, arcs in enumerate(moves) for c, to in arcs.items() if c >= dense]
+        self.rare, self.rare_to = np.array([*sorted(rare), (2**63 - 1, 0)], np.int64).T.copy()  # the last one is no arc
+        for state, arcs in enumerate(moves):
+            for c, to in arcs.items():
+                if c < dense:
+                    self.table[state * dense + c] = to
+
+    def _move(self, state: np.ndarray, code: np.ndarray) -> np.ndarray:
+        if self.dense == self.letters:
+            return self.table[state * self.dense + code]
+        out = self.table[state * self.dense + np.minimum(code, self.dense - 1)]
+        at = np.flatnonzero(code >= self.dense)
+        keys = state[at].astype(np.int64) << 32 | code[at]
+        found = np.searchsorted(self.rare, keys)
+        out[at] = np.where(self.rare[found] == keys, self.rare_to[found], 0)
+        return out
+
+    def advance(self, state: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The states after one more letter each, and the places where a phrase ended before it."""
+        ahead = self._move(state, code)
+        ended = np.flatnonzero(ahead == 0)
+        # The next phrase starts with this letter, or after it if no text has it.
+        ahead[ended] = np.maximum(self._move(np.ones(len(ended), np.int32), code[ended]), 1)
+        return ahead, ended
 
 
 @dataclass(frozen=True)
@@ -79,15 +105,15 @@ class LanguageModel:
 
 class _Parser:
     def __init__(self, model: LanguageModel):
-        self.codes = np.full(0x110000, _SPACE, np.uint8)
+        self.codes = np.full(0x110000, _SPACE, np.int32)
         self.codes[[i for i in range(0x110000) if chr(i).isalpha()]] = _UNKNOWN
         for code, letter in enumerate(model.alphabet, 2):
             self.codes[[ord(c) for c in (letter, letter.upper()) if len(c) == 1]] = code
-        width = len(model.alphabet) + 2
+        letters = len(model.alphabet) + 2
         self.automata, self.bits = [], []
         for sample in model.samples:
             codes, _ = self.letters([sample])
-            self.automata.append(suffix_automaton(codes.tolist(), width))
+            self.automata.append(SuffixAutomaton(codes.tolist(), letters))
             self.bits.append(np.log2(len(codes) + 2))
 
     def letters(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,32 +129,50 @@ class _Parser:
     def phrases(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Number of phrases of each text (row) against each language (column)."""
         blocks = -(-lengths // _BLOCK)
-        lanes = np.full(int(blocks.sum()) * _BLOCK, -1, np.int16)
+        lanes = np.full(int(blocks.sum()) * _BLOCK, -1, np.int32)
         lanes[np.arange(len(codes)) + np.repeat((np.cumsum(blocks) - blocks) * _BLOCK
                                                 - (np.cumsum(lengths) - lengths), lengths)] = codes
         lanes = lanes.reshape(-1, _BLOCK)
         filled = (lanes >= 0).sum(1)
         order = np.argsort(-filled, kind="stable")  # blocks with text left come first at every step
-        steps = np.ascontiguousarray(lanes[order].T).astype(np.int32)
+        steps = np.ascontiguousarray(lanes[order].T)
         live = len(filled) - np.searchsorted(np.sort(filled), np.arange(_BLOCK), side="right")
-        owner = np.repeat(np.arange(len(lengths)), blocks)[order]
+        owner = np.repeat(np.arange(len(lengths)), blocks)
+        goes_on = np.diff(owner, prepend=-1) == 0  # all blocks of a text but its first
         out = np.zeros((len(lengths), len(self.automata)))
-        for k, table in enumerate(self.automata):
-            width, flat = table.shape[1], table.reshape(-1)
-            state, count = np.ones(len(owner), np.int32), np.ones(len(owner), np.int32)
+        for k, automaton in enumerate(self.automata):
+            state, ends = np.ones(len(owner), np.int32), np.zeros(len(owner), np.int64)
             for codes_now, n in zip(steps, live):
                 if not n:
                     break
-                now = codes_now[:n]
-                ahead = flat[state[:n] * width + now]
-                ended = np.flatnonzero(ahead == 0)
-                count[ended] += 1
-                # The next phrase starts with this character, or after it if no text has it.
-                ahead[ended] = np.maximum(flat[width + now[ended]], 1)
-                state[:n] = ahead
-            out[:, k] = np.bincount(owner, count, len(lengths))
+                state[:n], ended = automaton.advance(state[:n], codes_now[:n])
+                ends[ended] += 1
+            last, count = np.empty_like(state), np.empty_like(ends)
+            last[order], count[order] = state, ends
+            self._join(automaton, lanes, goes_on, last, count)
+            out[:, k] = np.bincount(owner, count, len(lengths)) + (lengths > 0)
         return out
 
+    @staticmethod
+    def _join(automaton: SuffixAutomaton, lanes: np.ndarray, goes_on: np.ndarray, last: np.ndarray, count: np.ndarray) -> None:
+        """Correct the phrase ends counted in the blocks that go on with a text. Each was parsed as if a
+        phrase began with it; now the phrase that was open goes on. Two parses in one state go on alike."""
+        at = np.flatnonzero(goes_on)
+        assumed, true = np.ones(len(at), np.int32), last[at - 1]
+        while len(at):
+            for step in range(lanes.shape[1]):
+                differ = (assumed != true) & (lanes[at, step] >= 0)
+                assumed, true, at = assumed[differ], true[differ], at[differ]
+                if not len(at):
+                    return
+                assumed, ended = automaton.advance(assumed, lanes[at, step])
+                count[at[ended]] -= 1
+                true, ended = automaton.advance(true, lanes[at, step])
+                count[at[ended]] += 1
+            # Where the parses still differ at a block's end, the next block began otherwise, too.
+            onward = (assumed != true) & np.append(goes_on, False)[at + 1]
+            assumed, true, at = assumed[onward], true[onward], at[onward] + 1
+
     def total_bits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits that each language needs for each text, and whether the text has a letter."""
         bits, lettered = np.zeros((len(texts), len(self.automata))), np.zeros(len(texts), bool)
@@ -159,21 +203,21 @@ def _parser(model: LanguageModel) -> _Parser:
     return _Parser(model)
 
 
-def fit(samples: dict[str, str], max_letters: int = 200) -> LanguageModel:
-    """A model from labelled text by language. Letters beyond the ``max_letters`` most frequent
-    ones count as unknown."""
+def fit(samples: dict[str, str]) -> LanguageModel:
+    """A model from labelled text by language, which tells all of its letters apart."""
     counts = Counter(c for s in samples.values() for c in s.lower() if c.isalpha())
-    alphabet = "".join(c for c, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:max_letters])
+    alphabet = "".join(c for c, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0])))
     return LanguageModel(tuple(sorted(samples)), tuple(samples[k] for k in sorted(samples)), alphabet)
 
 
 def learn(docs: DataFrame, max_docs: int = 100, max_chars: int = 60_000) -> LanguageModel:
     """Fit a model to documents with ``text`` and a non-null ``lang``.
 
-    The sample is bounded: of each language, the ``max_docs`` different texts of at most ``max_chars``
-    characters whose hashes are smallest, joined and cut at ``max_chars``.
+    The sample is bounded: of each language, the ``max_docs`` different texts whose hashes are
+    smallest, joined and cut at ``max_chars``. Of a text longer than that, only its start counts.
     """
-    usable = (docs.where(F.col("lang").isNotNull() & F.length("text").between(1, max_chars))
+    usable = (docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+              .select("lang", F.substring("text", 1, max_chars).alias("text"))
               .select("lang", "text", F.xxhash64("text").alias("at")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("at"))
     # Texts are read again by hash once the hashes are chosen, so that only chosen texts are shuffled.

@@ -41,7 +41,7 @@ _COUNTED_AT_ONCE = 300_000  # different words that a task counts before it passe
 #: Weight, in uses, of the vocabulary's own order when pieces are refitted.
 _PRIOR = 1_000.0
 _LOG2 = math.log10(2)
-#: Characters of a word whose segmentations are summed together; longer words are cut there.
+#: Longer words, in characters, are summed one by one instead of many of one length together.
 _LONGEST = 128
 
 
@@ -93,24 +93,52 @@ class PieceModel:
 
     @staticmethod
     def _by_length(words: list[bytes]) -> Iterator[tuple[list[int], list[str]]]:
-        """Places and marked texts of the words other than the end, by length, some at a time.
-        A longer word than ``_LONGEST`` comes in parts, each under the word's place."""
+        """Places and marked texts of the words other than the end, by length, some at a time."""
         lengths: dict[int, list] = {}
         for i, word in enumerate(words):
             if word != END:
                 text = SPACE + word.decode("utf-8", "replace")
-                for part in (text[k:k + _LONGEST] for k in range(0, len(text), _LONGEST)):
-                    lengths.setdefault(len(part), []).append((i, part))
+                lengths.setdefault(len(text), []).append((i, text))
         for some in lengths.values():
             for k in range(0, len(some), 4096):
                 places, texts = zip(*some[k:k + 4096])
                 yield list(places), list(texts)
 
+    def _into(self, text: str, end: int) -> Iterator[tuple[int, int, float]]:
+        """Arcs of one text that end at a place: (from, piece or -1, log probability)."""
+        for start in range(max(0, end - self.longest), end):
+            if (piece := self.pieces.get(text[start:end], -1)) >= 0:
+                yield start, piece, self.logs[piece]
+            elif end - start == 1:
+                yield start, -1, sum(self.logs[self.byte_ids[b]] for b in text[start].encode("utf-8", "replace"))
+
+    def _reached(self, text: str) -> list[float]:
+        """Log of the summed probability of all paths to each place of one long text."""
+        out = [0.0]
+        for end in range(1, len(text) + 1):
+            paths = [out[start] + log for start, _, log in self._into(text, end)]
+            most = max(paths)
+            out.append(most + math.log(sum(math.exp(p - most) for p in paths)))
+        return out
+
+    def _long_uses(self, text: str, times: float, out: np.ndarray) -> None:
+        """Add how often each piece is expected in one long text."""
+        before, after = self._reached(text), np.full(len(text) + 1, -np.inf)
+        after[-1] = 0.0
+        for end in range(len(text), 0, -1):
+            for start, piece, log in self._into(text, end):
+                if piece >= 0:
+                    out[piece] += times * math.exp(before[start] + log + after[end] - before[-1])
+                after[start] = np.logaddexp(after[start], after[end] + log)
+
     def log10(self, words: list[bytes]) -> np.ndarray:
         """Log10 of each word's probability over all its segmentations."""
         out = np.array([self.end if w == END else 0.0 for w in words])
         for places, texts in self._by_length(words):
-            np.add.at(out, places, self._forward(self._lattices(texts), len(texts[0]), len(texts))[-1])
+            if len(texts[0]) > _LONGEST:
+                out[places] = [self._reached(t)[-1] for t in texts]
+            else:
+                out[places] = self._forward(self._lattices(texts), len(texts[0]), len(texts))[-1]
         return out / math.log(10)
 
     def uses(self, words: list[bytes], times: np.ndarray) -> np.ndarray:
@@ -118,6 +146,10 @@ class PieceModel:
         out = np.zeros(self.size)
         out[-1] = sum(t for w, t in zip(words, times) if w == END)
         for places, texts in self._by_length(words):
+            if len(texts[0]) > _LONGEST:
+                for place, text in zip(places, texts):
+                    self._long_uses(text, times[place], out)
+                continue
             arcs, length = self._lattices(texts), len(texts[0])
             before = self._forward(arcs, length, len(texts))
             after = np.full((length + 1, len(texts)), -np.inf)

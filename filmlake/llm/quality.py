@@ -143,15 +143,15 @@ def learn(docs: DataFrame, labels: DataFrame, **settings) -> RuleEnsemble:
     return fit(texts.join(marked, "doc_id").select("measured", "label"), **settings)
 
 
-def score_quality(docs: DataFrame, model: RuleEnsemble, into: str = "score") -> DataFrame:
-    """Add the probability (0 to 1) that a document is of good quality.
+def score_quality(docs: DataFrame, model: RuleEnsemble, into: str | None = None) -> DataFrame:
+    """Add the probability (0 to 1) that a document is of good quality, as ``score`` or ``into``.
 
     Whole texts are measured; a null text counts as empty, and an empty one is scored too.
     """
     held = free_name(docs, "measured")
     # One pass of Python measures a row; the rules then read the struct it returned.
     return (docs.withColumn(held, statistics(text_bytes()))
-            .withColumn(into, model.score(F.col(held))).drop(held))
+            .withColumn(into or free_name(docs, "score"), model.score(F.col(held))).drop(held))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

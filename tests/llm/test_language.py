@@ -10,14 +10,15 @@ from tests.llm.odd_rows import frame
 
 def test_phrases_equal_a_search_for_longest_matches():
     rng = random.Random(4)
-    samples = {k: "".join(rng.choices("abc ", w, k=400)) for k, w in (("x", (5, 2, 1, 1)), ("y", (1, 2, 5, 1)))}
+    samples = {k: "".join(rng.choices("abc ", w, k=1500)) for k, w in (("x", (5, 2, 1, 1)), ("y", (1, 2, 5, 1)))}
     parser = language._parser(language.fit(samples))
-    texts = ["".join(rng.choices("abcd,  ", k=rng.randrange(1, 250))) for _ in range(50)]
+    texts = ["".join(rng.choices("abcd,  ", k=rng.choice([250, 255, 256, 257, 512, rng.randrange(1, 3000)]))) for _ in range(60)]
+    texts += [sample[i:i + 900] * 2 for sample in samples.values() for i in (0, 7)]
     codes, lengths = parser.letters(texts)
     got = parser.phrases(codes, lengths)
     ends = np.cumsum(lengths)
     for k, sample in enumerate(samples.values()):
-        known = bytes(parser.letters([sample])[0])
+        known = bytes(parser.letters([sample])[0].tolist())
         for i, end in enumerate(ends):
             phrases, match = int(lengths[i] > 0), b""
             for c in codes[end - lengths[i]:end]:
@@ -27,6 +28,24 @@ def test_phrases_equal_a_search_for_longest_matches():
             assert got[i, k] == phrases
 
 
+def test_large_alphabets_are_told_apart():
+    """Two made-up scripts of 900 letters each, which share half of them."""
+    rng = random.Random(7)
+    scripts = {"one": [chr(0x4E00 + i) for i in range(900)], "two": [chr(0x4E00 + i) for i in range(450, 1350)]}
+    words = {k: ["".join(rng.choices(v, k=3)) for _ in range(400)] for k, v in scripts.items()}
+    write = lambda k, n: " ".join(rng.choices(words[k], k=n))
+    parser = language._parser(language.fit({k: write(k, 3000) for k in scripts}))
+    texts = [write(k, n) for k in scripts for n in (5, 50, 500)]
+    bits, _ = parser.total_bits(texts)
+    assert bits.argmin(1).tolist() == [0, 0, 0, 1, 1, 1]
+
+
+def test_long_texts_teach_by_their_start(spark):
+    docs = spark.createDataFrame([("stone river " * 9000, "en"), ("pierre", "fr")], "text string, lang string")
+    model = language.learn(docs, max_chars=1000)
+    assert dict(zip(model.languages, map(len, model.samples))) == {"en": 1000, "fr": 6}
+
+
 def test_held_out_documents_get_their_language(spark):
     folder = sf_dir("sf0.01")
     got = language.identify_languages(spark, folder).where("held_out and lang_pred <> 'und'")

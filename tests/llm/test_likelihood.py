@@ -39,6 +39,15 @@ def test_expected_uses_equal_a_numeric_derivative():
     assert uses[-1] == 5
 
 
+def test_long_words_are_one_lattice(monkeypatch):
+    """Words are summed alike one by one and together, whatever their length."""
+    model = likelihood.PieceModel(read_model())
+    words, times = [b"thingriver" * 40, b"the", "漢é".encode() * 90, b"y" * 3000], np.array([2, 1, 3, 1])
+    alone = model.log10(words), model.uses(words, times)
+    monkeypatch.setattr(likelihood, "_LONGEST", 10_000)
+    assert model.log10(words) == pytest.approx(alone[0]) and model.uses(words, times) == pytest.approx(alone[1])
+
+
 def test_base_scores_and_counts(spark):
     rows = documents()
     docs = frame(spark, rows)
