@@ -69,6 +69,7 @@ class SuffixAutomaton:
         self.letters, self.dense = letters, (dense := min(dense, letters))
         self.table = np.zeros(len(moves) * dense, np.int32)
         rare = [(state << 32 | c, to) for state, arcs in enumerate(moves) for c, to in arcs.items() if c >= dense]
+        self.rare_arcs = dict(rare)
         self.rare, self.rare_to = np.array([*sorted(rare), (2**63 - 1, 0)], np.int64).T.copy()  # the last one is no arc
         for state, arcs in enumerate(moves):
             for c, to in arcs.items():
@@ -93,6 +94,18 @@ class SuffixAutomaton:
         ahead[ended] = np.maximum(self._move(np.ones(len(ended), np.int32), code[ended]), 1)
         return ahead, ended
 
+    def phrase_ends(self, codes: list[int]) -> int:
+        """How many phrases end within one text, parsed letter by letter."""
+        table, dense, rare = memoryview(self.table), self.dense, self.rare_arcs
+        state, ends = 1, 0
+        for c in codes:
+            ahead = table[state * dense + c] if c < dense else rare.get(state << 32 | c, 0)
+            if not ahead:
+                ends += 1
+                ahead = (table[dense + c] if c < dense else rare.get(1 << 32 | c, 0)) or 1
+            state = ahead
+        return ends
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -139,6 +152,7 @@ class _Parser:
         live = len(filled) - np.searchsorted(np.sort(filled), np.arange(_BLOCK), side="right")
         owner = np.repeat(np.arange(len(lengths)), blocks)
         goes_on = np.diff(owner, prepend=-1) == 0  # all blocks of a text but its first
+        starts = np.cumsum(lengths) - lengths
         out = np.zeros((len(lengths), len(self.automata)))
         for k, automaton in enumerate(self.automata):
             state, ends = np.ones(len(owner), np.int32), np.zeros(len(owner), np.int64)
@@ -149,29 +163,29 @@ class _Parser:
                 ends[ended] += 1
             last, count = np.empty_like(state), np.empty_like(ends)
             last[order], count[order] = state, ends
-            self._join(automaton, lanes, goes_on, last, count)
+            apart = self._join(automaton, lanes, goes_on, last, count)
             out[:, k] = np.bincount(owner, count, len(lengths)) + (lengths > 0)
+            for text in np.unique(owner[apart]):  # such as texts that repeat themselves
+                out[text, k] = 1 + automaton.phrase_ends(codes[starts[text]:starts[text] + lengths[text]].tolist())
         return out
 
     @staticmethod
-    def _join(automaton: SuffixAutomaton, lanes: np.ndarray, goes_on: np.ndarray, last: np.ndarray, count: np.ndarray) -> None:
+    def _join(automaton: SuffixAutomaton, lanes: np.ndarray, goes_on: np.ndarray, last: np.ndarray, count: np.ndarray) -> np.ndarray:
         """Correct the phrase ends counted in the blocks that go on with a text. Each was parsed as if a
-        phrase began with it; now the phrase that was open goes on. Two parses in one state go on alike."""
+        phrase began with it; now the phrase that was open goes on. Two parses in one state go on
+        alike. Returns the blocks before which that didn't happen: their texts need one parse."""
         at = np.flatnonzero(goes_on)
         assumed, true = np.ones(len(at), np.int32), last[at - 1]
-        while len(at):
-            for step in range(lanes.shape[1]):
-                differ = (assumed != true) & (lanes[at, step] >= 0)
-                assumed, true, at = assumed[differ], true[differ], at[differ]
-                if not len(at):
-                    return
-                assumed, ended = automaton.advance(assumed, lanes[at, step])
-                count[at[ended]] -= 1
-                true, ended = automaton.advance(true, lanes[at, step])
-                count[at[ended]] += 1
-            # Where the parses still differ at a block's end, the next block began otherwise, too.
-            onward = (assumed != true) & np.append(goes_on, False)[at + 1]
-            assumed, true, at = assumed[onward], true[onward], at[onward] + 1
+        for step in range(lanes.shape[1]):
+            differ = (assumed != true) & (lanes[at, step] >= 0)
+            assumed, true, at = assumed[differ], true[differ], at[differ]
+            if not len(at):
+                return at
+            assumed, ended = automaton.advance(assumed, lanes[at, step])
+            count[at[ended]] -= 1
+            true, ended = automaton.advance(true, lanes[at, step])
+            count[at[ended]] += 1
+        return at[(assumed != true) & np.append(goes_on, False)[at + 1]] + 1
 
     def total_bits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits that each language needs for each text, and whether the text has a letter."""
