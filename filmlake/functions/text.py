@@ -73,8 +73,8 @@ def search_terms(c: str | Column) -> Column:
     return F.when(plain, settled).otherwise(_search_terms_udf(F.when(~plain, text)))
 
 
-def titles_really_differ(primary: str | None, original: str | None) -> bool:
-    """True when both titles exist and differ after normalisation."""
-    if primary is None or original is None:
-        return False
-    return normalise_title_text(primary) != normalise_title_text(original)
+def names_differ(one: pd.Series, other: pd.Series) -> pd.Series:
+    """Where two columns of titles differ after normalisation (see :func:`normalise_title_text`)."""
+    def normalised(s: pd.Series) -> pd.Series:
+        return s.str.normalize("NFKC").str.casefold().str.replace(_SPACE_RUN, " ", regex=True).str.strip()
+    return normalised(one) != normalised(other)

@@ -8,8 +8,8 @@ folder every round, so lineage stays one round deep and a lost executor costs at
 that round. Every loop runs until its result stands still.
 
 Distances and PageRank cache the static links in the layout of each join key, so a round
-shuffles only the per-node state. All links of one person then lie in one partition: a
-person credited on half of all titles makes that partition's task the longest of a round.
+shuffles only the per-node state. The links of a person with very many of them are cut into
+pieces that lie in different partitions, and the person's state is repeated for each piece.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 
 from filmlake.session import working_partitions
 from filmlake.storage.fs import work_root
-from filmlake.storage.scratch import store
+from filmlake.storage.scratch import Stored, store
+
+#: Pieces of links that an even partition holds, for people whose links are cut.
+PIECES_EACH = 32
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -29,15 +32,40 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _laid_out_by(df: DataFrame, col: str) -> DataFrame:
-    """Cache ``df`` hash-partitioned on ``col`` (a cache keeps its layout, so joins on
-    ``col`` in later rounds shuffle only the other side). Rebuilt from lineage if an
+def _laid_out_by(df: DataFrame, *cols: str) -> DataFrame:
+    """Cache ``df`` hash-partitioned on ``cols`` (a cache keeps its layout, so joins on
+    ``cols`` in later rounds shuffle only the other side). Rebuilt from lineage if an
     executor holding it is lost."""
-    out = df.repartition(working_partitions(df.sparkSession), col).persist()
+    out = df.repartition(working_partitions(df.sparkSession), *cols).persist()
     out.count()
     return out
 
 
+def count_pieces(links: DataFrame, key: str) -> DataFrame:
+    """Add ``pieces``, the number of pieces that the links of each ``key`` are cut into.
+
+    A piece is a small share of an even partition, so however the pieces fall, partitions stay
+    near the mean. Few keys can have more links than that: their table is smaller than
+    ``PIECES_EACH`` times the number of partitions, which is why it may be broadcast.
+    """
+    counts = _checkpoint(links.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    most = max(1, total // (PIECES_EACH * working_partitions(links.sparkSession)))
+    crowded = counts.where(F.col("_n") > most).select(key, F.ceil(F.col("_n") / most).alias("_pieces"))
+    return links.join(F.broadcast(crowded), key, "left").withColumn(
+        "pieces", F.coalesce("_pieces", F.lit(1).cast("bigint"))).drop("_pieces")
+
+
+def in_pieces(links: DataFrame, key: str, other: str) -> DataFrame:
+    """Cache links that have ``pieces``, laid out by ``key`` and the ``piece`` each belongs to."""
+    return _laid_out_by(links.withColumn("piece", F.pmod(F.xxhash64(other), "pieces")), key, "piece")
+
+
+def _for_each_piece(state: DataFrame) -> DataFrame:
+    """Repeat each row for every piece of its node's links."""
+    return state.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1))).drop("pieces")
+
+
 def components_of_edges(edges: DataFrame) -> DataFrame:
     """Smallest node of each node's connected component, from (a, b) edges.
 
@@ -49,7 +77,7 @@ def components_of_edges(edges: DataFrame) -> DataFrame:
     hands them back can broadcast them or split a node with very many edges.
     Returns (node, component) for every node that has an edge to another one.
     """
-    def rewritten(pairs: DataFrame, larger: bool) -> DataFrame:
+    def rewritten(pairs: DataFrame, larger: bool) -> Stored:
         lowest = store(pairs.groupBy("a").agg(F.min("b").alias("_low")), "lowest")
         low = F.least("a", "_low")
         joined = pairs.join(lowest.df, "a")
@@ -57,7 +85,9 @@ def components_of_edges(edges: DataFrame) -> DataFrame:
             out = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), low.alias("b"))
         else:
             out = joined.select(F.explode(F.array("a", "b")).alias("a"), low.alias("b"))
-        return out.where("a <> b").distinct()
+        edges = store(out.where("a <> b").distinct(), "edges")
+        lowest.drop()
+        return edges
 
     def mark(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -67,8 +97,8 @@ def components_of_edges(edges: DataFrame) -> DataFrame:
     before = mark(current.df)
     while True:
         both = current.df.unionByName(current.df.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = store(rewritten(both, larger=True), "edges")
-        small = store(rewritten(large.df, larger=False), "edges")
+        large = rewritten(both, larger=True)
+        small = rewritten(large.df, larger=False)
         current.drop()
         large.drop()
         current, after = small, mark(small.df)
@@ -104,18 +134,18 @@ def hop_distances(links: DataFrame, source: str, node: str = "nconst", via: str
     nodes, dropping nodes already reached. Returns (node, distance).
     """
     edges = links.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
-    by_node, by_via = _laid_out_by(edges, "n"), _laid_out_by(edges, "v")
-    start = by_node.where(F.col("n") == source).select("n").distinct()
-    reached = _checkpoint(start.withColumn("distance", F.lit(0)))
-    frontier = reached.select("n")
+    edges = _checkpoint(count_pieces(edges, "n"))
+    by_node, by_via = in_pieces(edges, "n", "v"), _laid_out_by(edges, "v")
+    frontier = _checkpoint(edges.where(F.col("n") == source).select("n", "pieces").distinct())
+    reached = frontier.select("n", F.lit(0).alias("distance"))
     for d in count(1):
-        vias = by_node.join(frontier, "n", "left_semi").select("v").distinct()
-        nxt = (by_via.join(vias, "v", "left_semi").select("n").distinct()
+        vias = by_node.join(_for_each_piece(frontier), ["n", "piece"], "left_semi").select("v").distinct()
+        nxt = (by_via.join(vias, "v", "left_semi").select("n", "pieces").distinct()
                .join(reached.select("n"), "n", "left_anti"))
         nxt = _checkpoint(nxt)
         if nxt.limit(1).count() == 0:
             break
-        reached = _checkpoint(reached.unionByName(nxt.withColumn("distance", F.lit(d))))
+        reached = _checkpoint(reached.unionByName(nxt.select("n", F.lit(d).alias("distance"))))
         frontier = nxt
     by_node.unpersist()
     by_via.unpersist()
@@ -135,45 +165,39 @@ def co_links(links: DataFrame, node: str = "nconst", via: str = "tconst") -> Dat
 
 
 def pagerank(links: DataFrame, node: str = "nconst", via: str = "tconst", damping: float = 0.85,
-             tol: float = 1e-10) -> DataFrame:
+             tol: float = 1e-11) -> DataFrame:
     """PageRank of the undirected, unweighted co-link graph.
 
     s(v) = (1 - d)/N + d * (sum over neighbours u of s(u)/deg(u) + dangling/N), where
-    dangling is the score of nodes with no link. Iterates until the L1 change is
-    below ``tol``. Each round is one job (scatter scores along links, gather per
-    node, checkpoint) plus one small aggregate over the checkpoint for the change and
-    the next dangling mass. Returns (node, score); scores are positive and sum to 1.
+    dangling is the score of nodes with no link. No link leads to or from these, so all of
+    them have the same score c, known beforehand, and s(v) = c + d * (sum over neighbours).
+    The others start at c / (1 - d), which gives every connected group its final sum at once,
+    and are iterated until the L1 change is below ``tol``. Returns (node, score); scores are
+    positive and sum to 1.
     """
     nodes = _checkpoint(links.select(F.col(node).alias("n")).distinct())
     n_nodes = nodes.count()
-    edges = co_links(links, node, via)
-    deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    edges = _checkpoint(count_pieces(co_links(links, node, via), "src"))
+    degrees = _checkpoint(edges.groupBy("src", "pieces").agg(F.count(F.lit(1)).alias("deg")))
+    linked = degrees.count()
+    if not linked:
+        return nodes.select(F.col("n").alias(node), F.lit(1.0 / max(n_nodes, 1)).alias("score"))
+    alone = (1.0 - damping) / (n_nodes - damping * (n_nodes - linked))
     # Links are laid out by source once, so each round shuffles only the scores.
-    out_w = _laid_out_by(edges.join(deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")),
-                         "src")
-    has_links = deg.select(F.col("src").alias("n"), F.lit(True).alias("linked"))
-    ranks = _checkpoint(nodes.join(has_links, "n", "left")
-                        .select("n", F.coalesce("linked", F.lit(False)).alias("linked"),
-                                F.lit(1.0 / n_nodes).alias("s")))
-    base = (1.0 - damping) / n_nodes
-    dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("linked"), F.col("s"))), F.lit(0.0))).first()[0]
+    by_source = in_pieces(edges, "src", "dst").select("src", "piece", "dst")
+    ranks = degrees.withColumn("s", F.lit(alone / (1.0 - damping)))
     while True:
         # Hash joins on the per-node side: the cached links stream through without a
         # sort, and each task holds only its own partition of the scores.
-        scores = ranks.select(F.col("n").alias("src"), "s").hint("shuffle_hash")
-        contrib = (out_w.join(scores, "src")
-                   .groupBy("dst").agg(F.sum(F.col("s") * F.col("w")).alias("c")))
-        new = _checkpoint(
-            ranks.join(contrib, ranks["n"] == contrib["dst"], "left")
-            .select("n", "linked", "s",
-                    (F.lit(base) + damping * (F.coalesce("c", F.lit(0.0)) + dangling / n_nodes))
-                    .alias("s_new")))
-        delta, dangling = new.agg(
-            F.sum(F.abs(F.col("s_new") - F.col("s"))),
-            F.coalesce(F.sum(F.when(~F.col("linked"), F.col("s_new"))), F.lit(0.0))).first()
-        ranks = new.select("n", "linked", F.col("s_new").alias("s"))
-        if delta < tol:
+        gives = _for_each_piece(ranks.select("src", "pieces", (damping * F.col("s") / F.col("deg")).alias("give")))
+        gains = (by_source.join(gives.hint("shuffle_hash"), ["src", "piece"])
+                 .groupBy("dst").agg(F.sum("give").alias("gain")))
+        new = _checkpoint(ranks.join(gains, F.col("src") == F.col("dst")).select(
+            "src", "pieces", "deg", (alone + F.col("gain")).alias("s"),
+            F.abs(alone + F.col("gain") - F.col("s")).alias("change")))
+        ranks = new.drop("change")
+        if new.agg(F.sum("change")).first()[0] < tol:
             break
-    total = ranks.agg(F.sum("s")).first()[0]
-    out_w.unpersist()
-    return ranks.select(F.col("n").alias(node), (F.col("s") / F.lit(total)).alias("score"))
+    by_source.unpersist()
+    return nodes.join(ranks, F.col("n") == F.col("src"), "left").select(
+        F.col("n").alias(node), F.coalesce("s", F.lit(alone)).alias("score"))

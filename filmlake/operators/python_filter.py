@@ -1,8 +1,8 @@
 """Filtering rows with a caller's Python predicate.
 
-The predicate is wrapped in an Arrow-batched Pandas UDF returning a boolean, so the
-row test runs on executors in batches; Spark still plans the scan, projection and
-pushdown around it. Use it only when no built-in expression can state the test.
+The predicate gets whole columns of a batch, as Arrow hands them over, and returns a boolean for
+each row; Spark still plans the scan, projection and pushdown around it. Use it only when no
+built-in expression can state the test.
 """
 
 from __future__ import annotations
@@ -12,17 +12,13 @@ from collections.abc import Callable, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType
 
 
-def filter_python(df: DataFrame, predicate: Callable[..., bool], cols: Sequence[str]) -> DataFrame:
-    """Keep rows for which ``predicate(*values)`` is true; NULL values arrive as None."""
+def filter_python(df: DataFrame, predicate: Callable[..., pd.Series], cols: Sequence[str]) -> DataFrame:
+    """Keep rows for which ``predicate``, called with the columns ``cols`` as pandas Series, is true."""
 
-    @pandas_udf(BooleanType())
-    def _test(*series: pd.Series) -> pd.Series:
-        frame = pd.concat([s.astype(object).where(s.notna(), None) for s in series], axis=1)
-        return pd.Series([bool(predicate(*row)) for row in frame.itertuples(index=False, name=None)],
-                         dtype=bool)
+    @F.pandas_udf("boolean")
+    def _test(*columns: pd.Series) -> pd.Series:
+        return predicate(*columns).astype(bool)
 
-    return df.where(_test(*[F.col(c) for c in cols]))
+    return df.where(_test(*cols))

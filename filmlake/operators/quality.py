@@ -139,28 +139,24 @@ def numeric_profile(df: DataFrame, table: str, columns: Sequence[str]) -> DataFr
 def duplicate_report(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     """rows, null_keys, distinct_keys, exact_repeats and conflicting_keys of a keyed table.
 
-    Whole rows are grouped once (NULL equal to NULL, as grouping does), then per key;
-    the final figures are one aggregate over the per-key groups. Both groupings
-    combine map-side, so a key holding a third of the rows costs no single task more
-    than its share of distinct rows.
+    Rows are counted per key first, which reads and shuffles the keys alone. Only rows whose
+    key comes again are then compared as a whole (NULL equal to NULL, as grouping does). All
+    groupings combine map-side, and the join may broadcast the repeated keys or split a key
+    that holds a third of the rows.
     """
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = whole.groupBy(*keys).agg(F.count(F.lit(1)).alias("_variants"),
-                                       F.sum("_copies").alias("_rows"))
-    key_null = F.lit(False)
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    again = per_key.where("_rows > 1").select(*[F.col(k).alias(f"_again_{k}") for k in keys])
+    same, key_null = F.lit(True), F.lit(False)
     for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_again_{k}"))
         key_null = key_null | F.col(k).isNull()
-    return per_key.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(key_null, F.col("_rows"))), F.lit(0)).alias("null_keys"),
-        F.count_if(~key_null).alias("distinct_keys"),
-        F.coalesce(F.sum("_variants"), F.lit(0)).alias("_distinct_rows"),
-        F.count_if(~key_null & (F.col("_variants") >= 2)).alias("conflicting_keys"),
-    ).select(
-        F.lit(table).alias("table"),
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("null_keys").cast("bigint").alias("null_keys"),
-        F.col("distinct_keys").cast("bigint").alias("distinct_keys"),
-        (F.col("rows") - F.col("_distinct_rows")).cast("bigint").alias("exact_repeats"),
-        F.col("conflicting_keys").cast("bigint").alias("conflicting_keys"),
-    )
+    variants = (df.join(again, same, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+                .groupBy(*keys).agg(F.count(F.lit(1)).alias("_variants"), F.sum("_copies").alias("_rows")))
+    counted = per_key.agg(F.sum("_rows").alias("rows"), F.sum(F.when(key_null, F.col("_rows"))).alias("null_keys"),
+                          F.count_if(~key_null).alias("distinct_keys"))
+    compared = variants.agg(F.sum(F.col("_rows") - F.col("_variants")).alias("exact_repeats"),
+                            F.count_if(~key_null & (F.col("_variants") >= 2)).alias("conflicting_keys"))
+    figures = ("rows", "null_keys", "distinct_keys", "exact_repeats", "conflicting_keys")
+    return counted.unionByName(compared, allowMissingColumns=True).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in figures]).select(
+        F.lit(table).alias("table"), *figures)

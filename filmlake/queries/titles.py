@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmlake.functions.columns import decade, decimal_mean, trim_blank
-from filmlake.functions.text import normalise_title, titles_really_differ
+from filmlake.functions.text import names_differ, normalise_title
 from filmlake.operators.lists import explode_list
 from filmlake.operators.python_filter import filter_python
 from filmlake.operators.ranking import rank_by_counting, rank_within
@@ -84,7 +84,7 @@ def retitled_titles(spark: SparkSession, base: str) -> DataFrame:
     tb = read_landed(spark, base, "title_basics").where(
         F.col("primaryTitle").isNotNull() & F.col("originalTitle").isNotNull()
         & (F.col("primaryTitle") != F.col("originalTitle")))
-    kept = filter_python(tb, titles_really_differ, ["primaryTitle", "originalTitle"])
+    kept = filter_python(tb, names_differ, ["primaryTitle", "originalTitle"])
     return kept.select("tconst", "primaryTitle", "originalTitle")
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import logging
 import zipfile
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, islice
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from filmlake.session import working_partitions
 
 MEMBER_SCHEMA = "archive STRING, member STRING, size BIGINT, md5 STRING, lines BIGINT"
+_log = logging.getLogger(__name__)
 _PIECE = 1 << 20  # bytes of a member read at a time
 _ROWS = 1000  # rows returned at a time
 
@@ -86,9 +88,9 @@ def read_zip_members(spark: SparkSession, path_glob: str) -> DataFrame:
     first = files.select("path").first()
     try:
         if first:
-            store, at = arrow_fs(first.path)
-            store.open_input_file(at).close()
-    except (OSError, ValueError, NotImplementedError):
+            arrow_fs(first.path)
+    except (OSError, ValueError, NotImplementedError) as unknown:
+        _log.warning("Arrow can't reach this store, so archives are read whole: %s", unknown)
         return files.select("path", "content").mapInPandas(_whole, MEMBER_SCHEMA)
     members = files.select("path").mapInPandas(_list, "path STRING, place BIGINT")
     return (members.repartition(working_partitions(spark)).sortWithinPartitions("path", "place")

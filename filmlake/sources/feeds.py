@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Declared schemas of the landed feeds, by table name.
 FEED_SCHEMAS: dict[str, str] = {
@@ -54,34 +54,40 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str | None = N
     Fields are trimmed before NULL matching, so a padded ``\\N`` and an empty field
     both read as NULL. Quotes are ordinary characters unless ``quoted``. With
     ``corrupt_column`` the schema gains a string column holding each malformed line
-    (and NULL for good ones); the parsed frame is persisted, because Spark refuses
-    queries that reference only the corrupt-record column of an unpersisted read.
+    (and NULL for good ones). The lines are then read as text and parsed by an expression:
+    nothing is cached, any columns may be asked for, and a limit stops the read early.
 
     Gzip files do not split, so each file is one task: land many files, or pass a
     glob, for parallel reads. ``partitions`` spreads the parsed rows over that many
     partitions right after the read, so the steps that follow run in parallel even
     when one large gzip file arrives.
     """
-    reader = (spark.read.option("sep", "\t").option("header", True)
-              .option("nullValue", "\\N").option("emptyValue", None)
-              .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
-              .option("quote", '"' if quoted else "").option("mode", "PERMISSIVE"))
-    if infer or schema is None:
-        reader = reader.option("inferSchema", True)
+    options = {"sep": "\t", "nullValue": "\\N", "ignoreLeadingWhiteSpace": "true",
+               "ignoreTrailingWhiteSpace": "true", "quote": '"' if quoted else "", "mode": "PERMISSIVE"}
+    st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if infer or st is None:
+        df = spark.read.options(**options).csv(path, header=True, inferSchema=True)
+    elif corrupt_column:
+        df = _parsed_lines(spark.read.text(path), st, corrupt_column, options)
     else:
-        st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        if corrupt_column:
-            st = StructType(list(st.fields)).add(corrupt_column, "string")
-            reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
-        reader = reader.schema(st)
-    df = reader.csv(path)
-    if corrupt_column and not infer:
-        df = df.persist()
+        df = spark.read.options(**options).schema(st).csv(path, header=True)
     if partitions:
         df = df.repartition(int(partitions))
     return df
 
 
+def _parsed_lines(lines: DataFrame, schema: StructType, corrupt_column: str, options: dict) -> DataFrame:
+    """Text lines as rows of ``schema``; blank lines and the header, which every file repeats, are left out."""
+    header = lines.first()
+    if header:
+        lines = lines.where((F.col("value") != header.value) & F.col("value").rlike(r"[^\x00-\x20]"))
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                       for f in [*schema.fields, StructField(corrupt_column, StringType())])
+    record = F.from_csv("value", fields, {**options, "columnNameOfCorruptRecord": corrupt_column})
+    # Spark doesn't move filters below ``inline``, so every line is parsed once only.
+    return lines.select(F.inline(F.array(record)))
+
+
 def inferred_types(df: DataFrame) -> DataFrame:
     """The schema of ``df`` as rows (position, column, type)."""
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
@@ -93,6 +99,12 @@ def good_rows(df: DataFrame, corrupt_column: str) -> DataFrame:
     return df.where(F.col(corrupt_column).isNull()).drop(corrupt_column)
 
 
+def preview_tsv(spark: SparkSession, path: str, schema: StructType | str, n: int = 100) -> DataFrame:
+    """Up to ``n`` well-formed rows of a feed, whichever are read first. Malformed lines are skipped,
+    and every task stops at its first ``n`` rows."""
+    return good_rows(read_tsv(spark, path, schema, corrupt_column="_broken"), "_broken").limit(n)
+
+
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON lines with types inferred from the data (whole numbers as BIGINT).
 

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from filmlake.operators.graph import connected_components, hop_distances
+from filmlake.operators.graph import connected_components, count_pieces, hop_distances, in_pieces, pagerank
 from filmlake.operators.ranking import rank_by_counting, rank_within
 from filmlake.plans.models import artist_genre_mix
 from filmlake.queries import credits
@@ -53,3 +53,32 @@ def test_only_arrays_of_strings_are_character_names(spark):
 def test_series_cast_turnover_matches_sql(spark, scale):
     base = sf_dir(scale)
     assert_same_rows(credits.series_cast_turnover(spark, base), credits.SERIES_CAST_TURNOVER_SQL, base)
+
+
+def test_links_of_one_busy_person_lie_in_many_partitions(spark):
+    # Half of all links belong to person 0.
+    links = spark.range(40_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("n"),
+                                       F.col("id").alias("v"))
+    laid = in_pieces(count_pieces(links, "n"), "n", "v")
+    sizes = [r["count"] for r in laid.groupBy(F.spark_partition_id()).count().collect()]
+    laid.unpersist()
+    assert sum(sizes) == 40_000 and max(sizes) <= 1.5 * sum(sizes) / len(sizes)
+
+
+def test_busy_person_and_people_alone_have_their_distance_and_rank(spark):
+    # Person "hub" shares a title with each of 300 others; "alone" and a null id share none.
+    rows = [(p, f"t{i}") for i in range(300) for p in ("hub", f"p{i:03}")] + [("alone", "t-1"), (None, "t-2")]
+    links = spark.createDataFrame(rows, "nconst string, tconst string")
+    far = {r.nconst: r.distance for r in hop_distances(links, "p000").collect()}
+    assert far == {"p000": 0, "hub": 1, **{f"p{i:03}": 2 for i in range(1, 300)}}
+    score = {r.nconst: r.score for r in pagerank(links).collect()}
+    # With c for a node without links: hub = c + 0.85 * 300 p, and p = c + 0.85 * hub / 300.
+    c = 0.15 / (303 - 0.85 * 2)
+    hub = c * (1 + 0.85 * 300) / (1 - 0.85 ** 2)
+    assert abs(score["alone"] - c) < 1e-12 and abs(score["hub"] - hub) < 1e-8
+    assert abs(sum(score.values()) - 1) < 1e-9
+
+
+def test_graph_without_links_ranks_all_alike(spark):
+    links = spark.createDataFrame([("a", "t1"), ("b", "t2")], "nconst string, tconst string")
+    assert {tuple(r) for r in pagerank(links).collect()} == {("a", 0.5), ("b", 0.5)}
