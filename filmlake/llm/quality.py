@@ -130,17 +130,22 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, trees: int = 12, depth: int
         Rule(r.bounds, float(w)) for r, w in zip(rules, model.coefficients.toArray()) if w))
 
 
-def learn(docs: DataFrame, labels: DataFrame, **settings) -> RuleEnsemble:
+def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, **settings) -> RuleEnsemble:
     """Learn from the documents that ``labels`` (doc_id, quality) marks.
 
-    A third of the ids, by hash, is held out. A document whose labels disagree is left out.
+    A third of the ids, by hash, is held out. A document whose labels disagree is left out. At most
+    ``max_rows`` ids are chosen, by another hash, before any text is read, so only theirs are measured.
     """
     small_batches(docs)
     marked = (labels.where("doc_id is not null").groupBy("doc_id")
               .agg(F.min("quality").alias("label"), F.max("quality").alias("_most"))
               .where("label = _most").where(~remainder_is("doc_id", 3, 1)))
-    texts = docs.select("doc_id", statistics(text_bytes()).alias("measured"))
-    return fit(texts.join(marked, "doc_id").select("measured", "label"), **settings)
+    chosen = store(marked.join(docs.select("doc_id"), "doc_id", "left_semi").select("doc_id", "label")
+                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "chosen")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen.df), "doc_id")
+    model = fit(texts.select(statistics(text_bytes()).alias("measured"), "label"), max_rows, **settings)
+    chosen.drop()
+    return model
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble, into: str | None = None) -> DataFrame:
