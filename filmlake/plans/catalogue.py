@@ -26,14 +26,33 @@ TOP_MOVIE_COLUMNS = ("titleId", "titleType", "startYear", "primaryTitle", "avera
 GENRE_YEAR_COLUMNS = ("startYear", "genres", "averageRating", "numVotes", "numTitles")
 
 
-def artists(name_basics: DataFrame, max_year: int | None = None) -> DataFrame:
-    """Artist dimension: one row per input row, name trimmed, impossible years nulled."""
+def artists(name_basics: DataFrame, max_year: int | None = None, *others: str) -> DataFrame:
+    """Artist dimension: one row per input row, name trimmed, impossible years nulled; ``others``
+    are columns to keep beside it."""
     return name_basics.select(
         F.col("nconst").alias("artistId"),
         trim_blank("primaryName").alias("primaryName"),
         clean_year("birthYear", max_year).cast("int").alias("birthYear"),
         clean_year("deathYear", max_year).cast("int").alias("deathYear"),
-    )
+        *others)
+
+
+def consolidated_artists(name_basics: DataFrame, max_year: int | None = None) -> DataFrame:
+    """One row per artist id, whatever the people feed says more than once.
+
+    Of the cleaned name and years, the value that most of a person's different rows hold wins, the
+    smallest on a tie; ``conflicts`` names those columns that hold more than one value. Professions
+    and known-for titles are gathered from all rows, sorted.
+    """
+    cleaned = ARTIST_COLUMNS[1:]
+    rows = name_basics.distinct()
+    facts = artists(rows.withColumn("_lists", F.struct("primaryProfession", "knownForTitles")), max_year, "_lists")
+    pieces = lambda field: F.array_sort(F.array_distinct(F.filter(
+        F.flatten(F.collect_set(F.split(F.col(f"_lists.{field}"), ",", -1))), lambda piece: piece != "")))
+    return facts.groupBy("artistId").agg(
+        *[F.mode(c, True).alias(c) for c in cleaned],
+        pieces("primaryProfession").alias("professions"), pieces("knownForTitles").alias("known_for"),
+        F.array_compact(F.array(*[F.when(F.min(c) != F.max(c), F.lit(c)) for c in cleaned])).alias("conflicts"))
 
 
 def artist_professions(name_basics: DataFrame) -> DataFrame:

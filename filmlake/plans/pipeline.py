@@ -30,7 +30,8 @@ ALL_TABLES = ARTIST_TABLES + TITLE_TABLES + RATING_TABLES + SUMMARY_TABLES
 # Partition column of each partitioned stored table.
 PARTITIONS = {"artists": ("birthYear",), "titles": ("startYear",),
               "top_5_movies_by_year": ("startYear",), "titles_genres_ratings": ("startYear",),
-              "current_top_movies": ("startYear",)}
+              "current_top_movies": ("startYear",), "artists_ratings_by_year": ("startYear",),
+              "segment_trends": ("startYear",)}
 
 GATE_MODES = ("enforce", "report")
 # Verdict column of the join-completeness report each rule reads: "count" compares

@@ -10,7 +10,10 @@ from filmlake.functions.text import normalise_title
 from filmlake.operators.edits import one_edit_pairs
 from filmlake.operators.ranking import top_k_overall
 from filmlake.plans import catalogue as cat
+from filmlake.plans import pipeline as pl
+from filmlake.plans.segments import artist_year_ratings
 from filmlake.sources.feeds import read_landed
+from filmlake.storage.fs import fresh_dir
 from filmlake.storage.scratch import store
 
 from filmlake.queries.catalogue import (ARTIST_KNOWN_FOR_TITLES_SQL, ARTIST_PROFESSIONS_SQL,
@@ -32,6 +35,21 @@ def artist_known_for_rating(spark: SparkSession, base: str) -> DataFrame:
         F.sum("numVotes").cast("bigint").alias("votes"))
 
 
+def artists_ratings_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Store mean rating, votes and rated titles per start year and credited artist, and return them."""
+    dest = fresh_dir(spark, "artist-years")
+    pl.write_table(artist_year_ratings(*(read_landed(spark, base, t) for t in (
+        "title_basics", "title_ratings", "title_principals"))), dest, "artists_ratings_by_year")
+    return pl.read_table(spark, dest, "artists_ratings_by_year")
+
+
+def consolidate_artists(spark: SparkSession, base: str, max_year: int | None = None) -> DataFrame:
+    """Store one record per artist, with repeated and conflicting rows reconciled, and return them."""
+    dest = fresh_dir(spark, "one-per-artist")
+    pl.write_table(cat.consolidated_artists(read_landed(spark, base, "name_basics"), max_year), dest, "artist_records")
+    return pl.read_table(spark, dest, "artist_records")
+
+
 def duplicate_artist_candidates(spark: SparkSession, base: str, max_year: int | None = None) -> DataFrame:
     """Pairs of artist ids that look like one person entered twice.
 
@@ -143,6 +161,44 @@ def performer_age_by_decade(spark: SparkSession, base: str, max_year: int | None
         F.min("age").cast("int").alias("min_age"), F.max("age").cast("int").alias("max_age"))
 
 
+ARTISTS_RATINGS_BY_YEAR_SQL = f"""
+WITH r AS ({LOAD_RATINGS_SQL}), c AS (SELECT DISTINCT nconst, tconst FROM title_principals)
+SELECT t.startYear, c.nconst AS artistId,
+       CAST(sum(CAST(r.averageRating AS DECIMAL(38,4))) AS DOUBLE) / nullif(count(r.averageRating), 0) AS averageRating,
+       CAST(sum(r.numVotes) AS BIGINT) AS numVotes, count(DISTINCT t.tconst) AS numTitles
+FROM c JOIN title_basics t ON c.tconst = t.tconst JOIN r ON r.titleId = t.tconst
+GROUP BY t.startYear, c.nconst
+"""
+
+CONSOLIDATE_ARTISTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM name_basics),
+p AS (
+  SELECT nconst, nullif(trim(primaryName, ' ' || chr(9)), '') AS name,
+         CASE WHEN birthYear BETWEEN 1000 AND {max_year} THEN birthYear END AS birth,
+         CASE WHEN deathYear BETWEEN 1000 AND {max_year} THEN deathYear END AS death,
+         string_split(primaryProfession, ',') AS professions, string_split(knownForTitles, ',') AS known_for
+  FROM d),
+names AS (SELECT nconst, name, row_number() OVER (PARTITION BY nconst ORDER BY count(*) DESC, name) AS n
+          FROM p WHERE name IS NOT NULL GROUP BY ALL),
+births AS (SELECT nconst, birth, row_number() OVER (PARTITION BY nconst ORDER BY count(*) DESC, birth) AS n
+           FROM p WHERE birth IS NOT NULL GROUP BY ALL),
+deaths AS (SELECT nconst, death, row_number() OVER (PARTITION BY nconst ORDER BY count(*) DESC, death) AS n
+           FROM p WHERE death IS NOT NULL GROUP BY ALL),
+g AS (
+  SELECT nconst,
+         list_sort(list_distinct(list_filter(flatten(coalesce(list(professions) FILTER (professions IS NOT NULL), [])), lambda x: x <> ''))) AS professions,
+         list_sort(list_distinct(list_filter(flatten(coalesce(list(known_for) FILTER (known_for IS NOT NULL), [])), lambda x: x <> ''))) AS known_for,
+         list_filter([CASE WHEN count(DISTINCT name) > 1 THEN 'primaryName' END,
+                      CASE WHEN count(DISTINCT birth) > 1 THEN 'birthYear' END,
+                      CASE WHEN count(DISTINCT death) > 1 THEN 'deathYear' END], lambda x: x IS NOT NULL) AS conflicts
+  FROM p GROUP BY nconst)
+SELECT g.nconst AS artistId, names.name AS primaryName, births.birth AS birthYear, deaths.death AS deathYear,
+       g.professions, g.known_for, g.conflicts
+FROM g LEFT JOIN names ON names.nconst = g.nconst AND names.n = 1
+       LEFT JOIN births ON births.nconst = g.nconst AND births.n = 1
+       LEFT JOIN deaths ON deaths.nconst = g.nconst AND deaths.n = 1
+"""
+
 ARTIST_KNOWN_FOR_RATING_SQL = f"""
 WITH p AS (SELECT DISTINCT * FROM ({ARTIST_KNOWN_FOR_TITLES_SQL})), r AS ({LOAD_RATINGS_SQL})
 SELECT p.artistId, count(DISTINCT p.knownForTitles) AS rated_titles,

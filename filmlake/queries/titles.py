@@ -88,6 +88,28 @@ def retitled_titles(spark: SparkSession, base: str) -> DataFrame:
     return kept.select("tconst", "primaryTitle", "originalTitle")
 
 
+def retitled_release_regions(spark: SparkSession, base: str) -> DataFrame:
+    """In how many regions each retitled title ran under its new, its original or another name.
+
+    Names are compared like those of :func:`retitled_titles`. A region with several names can count
+    more than once; a title without regional names has zeros.
+    """
+    plain = [normalise_title(c).alias(c) for c in ("primaryTitle", "originalTitle")]
+    # Regional names are normalised once each, and only those of retitled titles.
+    retitled = retitled_titles(spark, base).select("tconst", *plain)
+    releases = read_landed(spark, base, "title_akas").select(
+        F.col("titleId").alias("tconst"), "title", F.upper(trim_blank("region")).alias("region")).where(
+        F.col("title").isNotNull() & F.col("region").isNotNull()).join(retitled.select("tconst"), "tconst", "left_semi")
+    named = retitled.join(releases.select("tconst", "region", normalise_title("title").alias("name")), "tconst", "left")
+    new, original = (F.col("name") == F.col(c) for c in ("primaryTitle", "originalTitle"))
+    per_region = named.groupBy("tconst", "region").agg(
+        F.max(new).alias("new"), F.max(original).alias("original"), F.max(~new & ~original).alias("other"))
+    return per_region.groupBy("tconst").agg(
+        F.count("region").alias("regions"), F.count_if("new").alias("primary_regions"),
+        F.count_if("original").alias("original_regions"), F.count_if("other").alias("other_regions")).withColumn(
+        "confirmed", F.col("primary_regions") > 0)
+
+
 def titles_without_year(spark: SparkSession, base: str) -> DataFrame:
     """Titles with no start year: the rows stored in the NULL-year partition."""
     return (read_landed(spark, base, "title_basics").where(F.col("startYear").isNull())
