@@ -179,21 +179,22 @@ p AS (
          string_split(primaryProfession, ',') AS professions, string_split(knownForTitles, ',') AS known_for
   FROM d),
 names AS (SELECT nconst, name, row_number() OVER (PARTITION BY nconst ORDER BY count(*) DESC, name) AS n
-          FROM p WHERE name IS NOT NULL GROUP BY ALL),
+          FROM p WHERE name IS NOT NULL GROUP BY nconst, name),
 births AS (SELECT nconst, birth, row_number() OVER (PARTITION BY nconst ORDER BY count(*) DESC, birth) AS n
-           FROM p WHERE birth IS NOT NULL GROUP BY ALL),
+           FROM p WHERE birth IS NOT NULL GROUP BY nconst, birth),
 deaths AS (SELECT nconst, death, row_number() OVER (PARTITION BY nconst ORDER BY count(*) DESC, death) AS n
-           FROM p WHERE death IS NOT NULL GROUP BY ALL),
+           FROM p WHERE death IS NOT NULL GROUP BY nconst, death),
 g AS (
-  SELECT nconst,
-         list_sort(list_distinct(list_filter(flatten(coalesce(list(professions) FILTER (professions IS NOT NULL), [])), lambda x: x <> ''))) AS professions,
-         list_sort(list_distinct(list_filter(flatten(coalesce(list(known_for) FILTER (known_for IS NOT NULL), [])), lambda x: x <> ''))) AS known_for,
-         list_filter([CASE WHEN count(DISTINCT name) > 1 THEN 'primaryName' END,
-                      CASE WHEN count(DISTINCT birth) > 1 THEN 'birthYear' END,
-                      CASE WHEN count(DISTINCT death) > 1 THEN 'deathYear' END], lambda x: x IS NOT NULL) AS conflicts
+  SELECT nconst, flatten(coalesce(list(professions) FILTER (professions IS NOT NULL), [])) AS professions,
+         flatten(coalesce(list(known_for) FILTER (known_for IS NOT NULL), [])) AS known_for,
+         [CASE WHEN count(DISTINCT name) > 1 THEN 'primaryName' END,
+          CASE WHEN count(DISTINCT birth) > 1 THEN 'birthYear' END,
+          CASE WHEN count(DISTINCT death) > 1 THEN 'deathYear' END] AS conflicts
   FROM p GROUP BY nconst)
 SELECT g.nconst AS artistId, names.name AS primaryName, births.birth AS birthYear, deaths.death AS deathYear,
-       g.professions, g.known_for, g.conflicts
+       list_sort(list_distinct(list_filter(g.professions, lambda x: x <> ''))) AS professions,
+       list_sort(list_distinct(list_filter(g.known_for, lambda x: x <> ''))) AS known_for,
+       list_filter(g.conflicts, lambda x: x IS NOT NULL) AS conflicts
 FROM g LEFT JOIN names ON names.nconst = g.nconst AND names.n = 1
        LEFT JOIN births ON births.nconst = g.nconst AND births.n = 1
        LEFT JOIN deaths ON deaths.nconst = g.nconst AND deaths.n = 1
