@@ -10,11 +10,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.columns import trim_blank
 from filmlake.storage.fs import work_root
+from filmlake.storage.scratch import store
 
 
 def rating_labels(title_basics: DataFrame, title_ratings: DataFrame) -> DataFrame:
@@ -75,11 +76,39 @@ def predict_ratings(title_basics: DataFrame, title_ratings: DataFrame, reg: floa
     data = title_features(title_basics).join(rating_labels(title_basics, title_ratings), "tconst")
     train = data.where(~is_held_out())
     test = data.where(is_held_out())
-    model = rating_model_pipeline(reg).fit(train)
-    scored = model.transform(test)
-    return scored.select("tconst", F.col("label").alias("actual"),
-                         F.least(F.greatest(F.col("raw_prediction"), F.lit(1.0)), F.lit(10.0))
-                         .alias("predicted"))
+    scored = rating_model_pipeline(reg).fit(train).transform(test)
+    return scored.select("tconst", F.col("label").alias("actual"), _as_rating("raw_prediction").alias("predicted"))
+
+
+def _as_rating(c: str) -> Column:
+    """A prediction, moved into the range of ratings."""
+    return F.least(F.greatest(F.col(c), F.lit(1.0)), F.lit(10.0))
+
+
+def first_ratings(title_basics: DataFrame, rating_archive: DataFrame) -> DataFrame:
+    """The first rating that the monthly dumps hold of each title: (tconst, month, label)."""
+    first = (rating_archive.where(F.col("averageRating").isNotNull()).groupBy("tconst")
+             .agg(F.min(F.struct("dump_date", "averageRating")).alias("r"))
+             .select("tconst", F.col("r.dump_date").alias("month"), F.col("r.averageRating").alias("label")))
+    return title_basics.select("tconst").join(first, "tconst")
+
+
+def rating_drift(title_basics: DataFrame, rating_archive: DataFrame, reg: float = 0.1) -> DataFrame:
+    """How well a rating model fitted once, on the earliest dump, predicts titles first rated later.
+
+    One row per month with held-out titles: how many, the model's root mean squared error, and that
+    of always predicting the training titles' mean. A growing error says that it is time to refit.
+    Titles of the earliest month with an id that ends in 0 are held out too, for comparison.
+    """
+    in_training = ((F.col("month") == rating_archive.select(F.min("dump_date")).scalar()) & ~is_held_out())
+    data = store(title_features(title_basics).join(first_ratings(title_basics, rating_archive), "tconst")
+                 .withColumn("in_training", in_training), "first-ratings").df
+    train, held_out = data.where("in_training"), data.where("not in_training")
+    error = lambda guess: F.sqrt(F.avg((guess - F.col("label")) ** 2))
+    return (rating_model_pipeline(reg).fit(train).transform(held_out)
+            .withColumn("mean_label", train.select(F.avg("label")).scalar()).groupBy("month")
+            .agg(F.count(F.lit(1)).alias("titles"), error(_as_rating("raw_prediction")).alias("rmse"),
+                 error(F.col("mean_label")).alias("baseline_rmse")))
 
 
 def held_out_error(title_basics: DataFrame, title_ratings: DataFrame,

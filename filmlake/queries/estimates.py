@@ -51,6 +51,11 @@ def predict_title_rating(spark: SparkSession, base: str, reg: float = 0.1) -> Da
     return preds
 
 
+def rating_model_drift(spark: SparkSession, base: str, reg: float = 0.1) -> DataFrame:
+    """Per monthly ratings dump, the error of a model fitted on the first one, to tell when to refit it."""
+    return models.rating_drift(read_landed(spark, base, "title_basics"), read_landed(spark, base, "rating_archive"), reg)
+
+
 def cluster_artists_by_genre(spark: SparkSession, base: str, k: int = 8, seed: int = 7) -> DataFrame:
     """K-means groups of people by the genre mix of their credited titles, for similar-artist browsing."""
     return models.cluster_artists(read_landed(spark, base, "title_principals"),
