@@ -10,6 +10,7 @@ from filmlake.operators.quality import GateFailed, bad_year_report, join_complet
 from filmlake.plans import catalogue as cat
 from filmlake.plans import pipeline as pl
 from filmlake.sources.feeds import schema_of, read_tsv
+from filmlake.storage import fs
 
 # Feeds made up for the test: a quote, padding, a year below 1000 and a dangling id.
 NAME_FEED = """nconst|primaryName|birthYear|deathYear|primaryProfession|knownForTitles
@@ -136,6 +137,19 @@ def test_failed_gate_writes_nothing(spark, feeds, tmp_out):
     assert not os.path.exists(dest) or set(os.listdir(dest)) <= {"_gates"}
 
 
+def test_report_mode_records_both_gates_and_loads(spark, feeds, tmp_out):
+    dest = os.path.join(tmp_out, "wh")
+    people = feeds.name_basics.unionByName(spark.range(21).select(
+        F.format_string("nm9%02d", "id").alias("nconst"), F.lit(17).alias("birthYear")), allowMissingColumns=True)
+    bad = pl.Feeds(people, feeds.title_basics, feeds.title_ratings)
+    with pytest.raises(GateFailed):
+        pl.refresh_all(spark, bad, dest, max_year=2019)
+    rows = {r.table: r.rows for r in pl.refresh_all(spark, bad, dest, max_year=2019, gate="report").collect()}
+    assert set(rows) == set(pl.ALL_TABLES) and rows["artists"] == 4 + 21
+    years = fs.read_json(spark, os.path.join(dest, "_gates", "bad_year_gate.json"))
+    assert {c: (y["below"], y["passed"]) for c, y in years.items()} == {"birthYear": (22, False), "deathYear": (1, True)}
+
+
 def test_refresh_twice_adds_versions(spark, feeds, tmp_out):
     dest = os.path.join(tmp_out, "wh")
     first = {r.table: (r.version, r.rows) for r in pl.refresh_all(spark, feeds, dest, max_year=2019).collect()}
