@@ -144,8 +144,9 @@ def test_report_mode_records_both_gates_and_loads(spark, feeds, tmp_out):
     bad = pl.Feeds(people, feeds.title_basics, feeds.title_ratings)
     with pytest.raises(GateFailed):
         pl.refresh_all(spark, bad, dest, max_year=2019)
-    rows = {r.table: r.rows for r in pl.refresh_all(spark, bad, dest, max_year=2019, gate="report").collect()}
-    assert set(rows) == set(pl.ALL_TABLES) and rows["artists"] == 4 + 21
+    for refresh in (pl.refresh_all, pl.resume_refresh):
+        rows = {r.table: r.rows for r in refresh(spark, bad, dest, max_year=2019, gate="report").collect()}
+        assert set(rows) == set(pl.ALL_TABLES) and rows["artists"] == 4 + 21
     years = fs.read_json(spark, os.path.join(dest, "_gates", "bad_year_gate.json"))
     assert {c: (y["below"], y["passed"]) for c, y in years.items()} == {"birthYear": (22, False), "deathYear": (1, True)}
 
