@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.operators.quality import bad_year_report
 from filmlake.plans import catalogue as cat
 from filmlake.plans import pipeline as pl
 from filmlake.sources import lines as ln
@@ -53,11 +52,9 @@ def refresh_from_files(spark: SparkSession, source: str, warehouse: str, max_yea
     feeds = pl.Feeds(*[ln.parsed_records(classified[f].df, f).drop("file_name", "line_no")
                        for f in ("name.basics", "title.basics", "title.ratings")])
     join = pl.check_join(cat.ratings(feeds.title_ratings), cat.titles(feeds.title_basics), gate)
-    if gate == "enforce":
-        pl.check_bad_years(feeds.name_basics, limit)
-    years = bad_year_report(feeds.name_basics, limit=limit).collect()
+    years = pl.check_bad_years(feeds.name_basics, limit, gate)
     pl.record_gate(spark, warehouse, "join_completeness_gate", join)
-    pl.record_gate(spark, warehouse, "bad_year_gate", {r["column"]: r.asDict() for r in years})
+    pl.record_gate(spark, warehouse, "bad_year_gate", years)
     commits = pl.write_all(spark, feeds, warehouse, max_year, k)
     bad = [ln.quarantined(c.df) for c in classified.values()]
     commits.append((QUARANTINE_TABLE, pl.write_table(bad[0].unionByName(bad[1]).unionByName(bad[2]),
