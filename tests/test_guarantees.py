@@ -9,6 +9,7 @@ from filmlake.operators.graph import connected_components, count_pieces, hop_dis
 from filmlake.operators.ranking import rank_by_counting, rank_within
 from filmlake.plans.models import artist_genre_mix
 from filmlake.queries import credits
+from filmlake.storage import fs
 from tests.conftest import assert_same_rows, sf_dir
 
 
@@ -82,3 +83,10 @@ def test_busy_person_and_people_alone_have_their_distance_and_rank(spark):
 def test_graph_without_links_ranks_all_alike(spark):
     links = spark.createDataFrame([("a", "t1"), ("b", "t2")], "nconst string, tconst string")
     assert {tuple(r) for r in pagerank(links).collect()} == {("a", 0.5), ("b", 0.5)}
+
+
+def test_pagerank_keeps_only_its_last_round(spark):
+    links = spark.createDataFrame([(f"p{i + j}", f"t{i}") for i in range(40) for j in (0, 1)], "nconst STRING, tconst STRING")
+    before = set(fs.list_dirs(spark, fs.work_root(spark)))
+    assert abs(sum(r.score for r in pagerank(links).collect()) - 1) < 1e-9
+    assert len(set(fs.list_dirs(spark, fs.work_root(spark))) - before) <= 4
