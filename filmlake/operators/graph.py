@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from filmlake.session import working_partitions
 from filmlake.storage.fs import work_root
-from filmlake.storage.scratch import Stored, freeing_shuffles, store
+from filmlake.storage.scratch import Stored, freeing_shuffles, in_small_tasks, store
 
 #: Pieces of links that an even partition holds, for people whose links are cut.
 PIECES_EACH = 32
@@ -119,16 +119,17 @@ def connected_components(links: DataFrame, node: str = "nconst", via: str = "tco
     value. Each via value links its nodes to its smallest one, which keeps the edges as few
     as the links. Returns (node, component, size).
     """
-    pairs = links.select(F.col(node).alias("a"), F.col(via).alias("v")).distinct()
-    centre = store(pairs.groupBy("v").agg(F.min("a").alias("b")), "centres").df
-    found = components_of_edges(pairs.where("v is not null").join(centre, "v").select("a", "b"))
-    labels = (pairs.where("a is not null").select("a").distinct()
-              .join(found, F.col("a") == F.col("node"), "left")
-              .select("a", F.coalesce("component", "a").alias("component")))
-    labels = store(labels, "components").df
-    sizes = store(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "sizes").df
-    return labels.join(sizes, "component").select(
-        F.col("a").alias(node), "component", F.col("size").cast("bigint"))
+    with in_small_tasks(links.sparkSession, links.count()):
+        pairs = links.select(F.col(node).alias("a"), F.col(via).alias("v")).distinct()
+        centre = store(pairs.groupBy("v").agg(F.min("a").alias("b")), "centres").df
+        found = components_of_edges(pairs.where("v is not null").join(centre, "v").select("a", "b"))
+        labels = (pairs.where("a is not null").select("a").distinct()
+                  .join(found, F.col("a") == F.col("node"), "left")
+                  .select("a", F.coalesce("component", "a").alias("component")))
+        labels = store(labels, "components").df
+        sizes = store(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "sizes").df
+        return store(labels.join(sizes, "component").select(
+            F.col("a").alias(node), "component", F.col("size").cast("bigint")), "sized-components").df
 
 
 def hop_distances(links: DataFrame, source: str, node: str = "nconst", via: str = "tconst") -> DataFrame:

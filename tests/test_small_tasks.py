@@ -2,7 +2,7 @@
 
 import pytest
 
-from filmlake.operators import sharing
+from filmlake.operators import graph, sharing
 from filmlake.storage import scratch
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -18,7 +18,7 @@ def partitions_of_steps(monkeypatch):
         return scratch.store(df, label)
 
     monkeypatch.setattr(scratch, "ROWS_EACH", 20)
-    for module in (sharing,):
+    for module in (graph, sharing):
         monkeypatch.setattr(module, "store", noting)
     return seen
 
@@ -35,6 +35,13 @@ def test_related_items(spark, partitions_of_steps):
     assert set(partitions_of_steps) == {20} and spark.conf.get(PARTITIONS) == before
 
 
+def test_components(spark, partitions_of_steps):
+    before = spark.conf.get(PARTITIONS)
+    found = graph.connected_components(_links(spark, "nconst", "tconst"))
+    assert {r["size"] for r in found.collect()} == {2}
+    assert set(partitions_of_steps) == {20} and spark.conf.get(PARTITIONS) == before
+
+
 def test_settings_return_after_a_failure(spark):
     before = spark.conf.get(PARTITIONS)
     with pytest.raises(ValueError), scratch.in_small_tasks(spark, 10**9):
