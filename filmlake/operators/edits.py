@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.storage.scratch import store
+
 
 def one_left_out(text: str | Column) -> Column:
     """Hashes of a string and of all its forms with one character left out, without repeats."""
@@ -20,19 +22,29 @@ def one_left_out(text: str | Column) -> Column:
         F.array().cast("array<bigint>"))))
 
 
-def one_edit_pairs(names: DataFrame, key: str, text: str, within: str) -> DataFrame:
+def one_edit_pairs(names: DataFrame, key: str, text: str, within: str, few: int = 50) -> DataFrame:
     """Pairs of keys, ``a`` < ``b``, that share a value of ``within`` and have texts at most one edit apart.
 
     ``names`` may give a key several texts and several values; each of its texts goes with each
     of its values. Returns for each pair the least ``distance`` (0 or 1) and the number
     ``shared`` of distinct values that they share. Strings only meet under one value of ``within``,
-    so neither a common text nor a common value alone brings rows together.
+    so neither a common text nor a common value alone brings rows together: those of a value with at
+    most ``few`` rows are compared at once, while under other values only those with a common form are.
     """
-    listed = (names.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(within).alias("w")).distinct()
-              .select("k", "t", "w", F.explode(one_left_out("t")).alias("form")))
-    x, y = listed.alias("x"), listed.alias("y")
-    met = x.join(y, (F.col("x.w") == F.col("y.w")) & (F.col("x.form") == F.col("y.form")) & (F.col("x.k") < F.col("y.k")))
-    distance = F.levenshtein("x.t", "y.t", 1)  # -1 beyond 1: left out at different places
-    return (met.select(F.col("x.k").alias("a"), F.col("y.k").alias("b"), F.col("x.w").alias("w"), distance.alias("distance"))
-            .where("distance >= 0").groupBy("a", "b")
-            .agg(F.min("distance").alias("distance"), F.count_distinct("w").alias("shared")))
+    rows = names.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(within).alias("w"))
+    crowded = store(rows.groupBy("w").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > few).select("w"), "crowded").df
+    near = (_met(rows.join(crowded, "w", "left_anti"), "w")
+            .unionByName(_met(rows.join(crowded, "w", "left_semi").distinct().withColumn("form", F.explode(one_left_out("t"))),
+                              "w", "form")))
+    return near.groupBy("a", "b").agg(F.min("distance").alias("distance"), F.count_distinct("w").alias("shared"))
+
+
+def _met(rows: DataFrame, *shared: str) -> DataFrame:
+    """Pairs of rows with equal values in ``shared`` whose texts are at most one edit apart."""
+    x, y = rows.alias("x"), rows.alias("y")
+    meet = F.col("x.k") < F.col("y.k")
+    for c in shared:
+        meet = meet & (F.col(f"x.{c}") == F.col(f"y.{c}"))
+    distance = F.levenshtein("x.t", "y.t", 1)  # -1 beyond 1
+    return x.join(y, meet & (distance >= 0)).select(
+        F.col("x.k").alias("a"), F.col("y.k").alias("b"), F.col("x.w").alias("w"), distance.alias("distance"))

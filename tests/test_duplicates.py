@@ -77,3 +77,17 @@ def test_no_cross_join(spark):
     df = spark.createDataFrame([("a", "x", "t")], "k STRING, n STRING, w STRING")
     plan = one_edit_pairs(df, "k", "n", "w")._jdf.queryExecution().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("few", [0, 3, 1000])
+def test_pairs_under_values_with_few_or_many_rows(spark, few):
+    rng = random.Random(5)
+    rows = [(f"k{rng.randrange(60):02}", "".join(rng.choices("ab", k=rng.randrange(5))), f"w{int(rng.random() ** 2 * 40)}")
+            for _ in range(200)]
+    want = {}
+    for (a, x, v), (b, y, w) in combinations(sorted(rows), 2):
+        if a != b and v == w and _distance(x, y) < 2:
+            least, values = want.get((a, b), (2, set()))
+            want[a, b] = min(least, _distance(x, y)), values | {w}
+    got = one_edit_pairs(spark.createDataFrame(rows, "k STRING, t STRING, w STRING"), "k", "t", "w", few).collect()
+    assert sorted(tuple(r) for r in got) == sorted((a, b, d, len(ws)) for (a, b), (d, ws) in want.items())
