@@ -3,7 +3,9 @@
 import pytest
 
 from filmlake.operators import graph, sharing
+from filmlake.queries import credits
 from filmlake.storage import scratch
+from tests.conftest import sf_dir
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -18,7 +20,7 @@ def partitions_of_steps(monkeypatch):
         return scratch.store(df, label)
 
     monkeypatch.setattr(scratch, "ROWS_EACH", 20)
-    for module in (graph, sharing):
+    for module in (graph, sharing, credits):
         monkeypatch.setattr(module, "store", noting)
     return seen
 
@@ -42,6 +44,13 @@ def test_components(spark, partitions_of_steps):
     assert set(partitions_of_steps) == {20} and spark.conf.get(PARTITIONS) == before
 
 
+def test_credits_by_decade(spark, partitions_of_steps):
+    base = sf_dir("sf0.001")
+    rows = spark.read.parquet(f"{base}/title_principals.parquet").count()
+    credits.credit_category_by_decade(spark, base).collect()
+    assert partitions_of_steps == [-(-rows // 20)]
+
+
 def test_settings_return_after_a_failure(spark):
     before = spark.conf.get(PARTITIONS)
     with pytest.raises(ValueError), scratch.in_small_tasks(spark, 10**9):
