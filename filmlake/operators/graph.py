@@ -139,18 +139,18 @@ def hop_distances(links: DataFrame, source: str, node: str = "nconst", via: str
     nodes, dropping nodes already reached. Returns (node, distance).
     """
     edges = links.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
-    edges = _checkpoint(count_pieces(edges, "n"))
+    edges = count_pieces(store(edges, "links").df, "n")
     by_node, by_via = in_pieces(edges, "n", "v"), _laid_out_by(edges, "v")
-    frontier = _checkpoint(edges.where(F.col("n") == source).select("n", "pieces").distinct())
+    frontier = store(edges.where(F.col("n") == source).select("n", "pieces").distinct(), "frontier").df
     reached = frontier.select("n", F.lit(0).alias("distance"))
     for d in count(1):
         vias = by_node.join(_for_each_piece(frontier), ["n", "piece"], "left_semi").select("v").distinct()
         nxt = (by_via.join(vias, "v", "left_semi").select("n", "pieces").distinct()
                .join(reached.select("n"), "n", "left_anti"))
-        nxt = _checkpoint(nxt)
+        nxt = store(nxt, "frontier").df
         if nxt.limit(1).count() == 0:
             break
-        reached = _checkpoint(reached.unionByName(nxt.select("n", F.lit(d).alias("distance"))))
+        reached = store(reached.unionByName(nxt.select("n", F.lit(d).alias("distance"))), "reached").df
         frontier = nxt
     by_node.unpersist()
     by_via.unpersist()
